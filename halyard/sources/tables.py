@@ -37,8 +37,8 @@ def work_root(spark: SparkSession) -> str:
             )
         # In local mode driver and executors share one machine, so a private
         # folder made for this session is shared storage.
-        root = tempfile.mkdtemp(prefix="halyard-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="halyard-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
