@@ -20,12 +20,16 @@ INLINE_LEXICON_WORDS = 5_000
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     """One row per ``post_id``: its earliest-received copy.
 
-    A grouped ``min_by`` combines partially before the shuffle on post id.
+    Copies received at the same instant are ordered so that one with text
+    wins over one without, then by text, so the choice never depends on
+    input order.  A grouped ``min_by`` combines partially before the shuffle
+    on post id.
     """
     payload = F.struct(*[F.col(c) for c in POST_COLUMNS])
+    order = F.struct("received_at", F.col("text").isNull(), "text", "ts", "user_id")
     return (
         posts.groupBy("post_id")
-        .agg(F.min_by(payload, F.struct("received_at", "ts", "user_id", "text")).alias("p"))
+        .agg(F.min_by(payload, order).alias("p"))
         .select(*[F.col(f"p.{c}").alias(c) for c in POST_COLUMNS])
     )
 
