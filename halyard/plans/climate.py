@@ -85,7 +85,8 @@ def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means (k=10) over station positions; the fitted model is saved for later assignment."""
     stations = cl.located_stations(parsed_stations(spark, data_dir))
     model, assigned = models.cluster_stations(stations, STATION_CLUSTERS)
-    model.write().overwrite().save(posixpath.join(job_folder(spark, "station_clustering", data_dir), "model"))
+    if model is not None:
+        model.write().overwrite().save(posixpath.join(job_folder(spark, "station_clustering", data_dir), "model"))
     return assigned.select("sid", "lat", "lon", "cluster")
 
 

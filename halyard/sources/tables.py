@@ -43,10 +43,13 @@ def work_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for ``job`` run over ``inputs``.
+    """A stable output folder for ``job`` run over ``inputs`` in this application.
 
-    The same job over the same inputs always maps to the same folder, which is
-    what makes reruns idempotent (they replace or merge into their own output).
+    Within one Spark application the same job over the same inputs maps to
+    the same folder, which is what makes reruns idempotent (they replace or
+    merge into their own output, and streams resume from their checkpoint).
+    A new application starts from a fresh folder.
     """
     key = hashlib.sha1("|".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return posixpath.join(work_root(spark), "halyard", job, key)
+    app = spark.sparkContext.applicationId
+    return posixpath.join(work_root(spark), "halyard", app, job, key)
