@@ -28,11 +28,12 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     Purely per row (no shuffle).  ``events`` and ``distinct_event_ids`` are
     NULL for a file that is not a valid document.
     """
-    valid, wrappers = parse_documents(F.col("body"))
-    ids = F.flatten(F.transform(wrappers, lambda w: F.transform(w["event_data"], lambda e: e["event_id"])))
-    return feed.select(
+    parsed = parse_documents(feed)
+    valid = F.col("valid")
+    ids = F.flatten(F.transform(F.col("wrappers"), lambda w: F.transform(w["event_data"], lambda e: e["event_id"])))
+    return parsed.select(
         "file_name",
-        valid.alias("valid"),
+        valid,
         F.when(valid, F.size(ids).cast("bigint")).alias("events"),
         F.when(valid, F.size(F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))).cast("bigint")).alias(
             "distinct_event_ids"
@@ -45,11 +46,14 @@ def unwrap_events(feed: DataFrame) -> DataFrame:
 
     Adds ``wrapper_pos`` and ``event_pos`` (document order) next to
     ``file_name`` so that later deliveries can be told from earlier ones.
-    Invalid documents contribute nothing.
+    Invalid documents contribute nothing.  The outer explode keeps Spark from
+    inferring a pre-filter on the parsed column, which would parse each
+    document a second time.
     """
-    _, wrappers = parse_documents(F.col("body"))
     return (
-        feed.select("file_name", F.posexplode(wrappers).alias("wrapper_pos", "wrapper"))
+        parse_documents(feed)
+        .select("file_name", F.posexplode_outer("wrappers").alias("wrapper_pos", "wrapper"))
+        .where(F.col("wrapper").isNotNull())
         .select("file_name", "wrapper_pos", F.posexplode("wrapper.event_data").alias("event_pos", "e"))
         .select(
             "file_name",
@@ -73,6 +77,29 @@ def flatten_schedule(events: DataFrame) -> DataFrame:
     )
 
 
+def _side_entries(events: DataFrame) -> DataFrame:
+    """Confirmed and waitlist entries of each event from one generator pass.
+
+    ``side`` is ``'c'`` or ``'w'``; waitlist entries have a NULL address.
+    """
+    confirmed = F.transform(
+        F.coalesce(F.col("reserved.confirmed"), F.array()),
+        lambda c: F.struct(
+            F.lit("c").alias("side"), c["city"].alias("city"), c["address"].alias("address"), c["slots"].alias("slots")
+        ),
+    )
+    waitlist = F.transform(
+        F.coalesce(F.col("reserved.waitlist"), F.array()),
+        lambda w: F.struct(
+            F.lit("w").alias("side"),
+            w["city"].alias("city"),
+            F.lit(None).cast("string").alias("address"),
+            w["slots"].alias("slots"),
+        ),
+    )
+    return events.select("event_id", F.inline(F.concat(confirmed, waitlist)))
+
+
 def _confirmed_entries(events: DataFrame) -> DataFrame:
     return events.select("event_id", F.inline("reserved.confirmed"))
 
@@ -117,15 +144,9 @@ def flatten_reservations(events: DataFrame, keep: str = "all") -> DataFrame:
     """
     if keep not in ("all", "confirmed", "waitlist"):
         raise ValueError(f"keep must be 'all', 'confirmed' or 'waitlist', not {keep!r}")
-    confirmed = _confirmed_entries(events).select(
-        "event_id", "city", F.lit("c").alias("side"), "address", "slots"
-    )
-    waitlist = _waitlist_entries(events).select(
-        "event_id", "city", F.lit("w").alias("side"), F.lit(None).cast("string").alias("address"), "slots"
-    )
     is_c, is_w = F.col("side") == "c", F.col("side") == "w"
     grouped = (
-        confirmed.unionByName(waitlist)
+        _side_entries(events)
         .groupBy("event_id", "city", F.when(F.col("city").isNull(), F.col("side")).alias("null_side"))
         .agg(
             F.max(is_c).alias("has_c"),
@@ -171,19 +192,13 @@ def city_slot_totals(latest: DataFrame) -> DataFrame:
     The grouping key is the city alone, which can be heavily skewed; partial
     aggregation combines each city's rows on the map side before the shuffle.
     """
-    c = latest.select("event_id", F.inline("reserved.confirmed")).select(
-        "event_id", "city", F.col("slots").alias("c_slots"), F.lit(None).cast("bigint").alias("w_slots")
-    )
-    w = latest.select("event_id", F.inline("reserved.waitlist")).select(
-        "event_id", "city", F.lit(None).cast("bigint").alias("c_slots"), F.col("slots").alias("w_slots")
-    )
     return (
-        c.unionByName(w)
+        _side_entries(latest)
         .where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(
-            F.coalesce(F.sum("c_slots"), F.lit(0)).cast("bigint").alias("confirmed_slots"),
-            F.coalesce(F.sum("w_slots"), F.lit(0)).cast("bigint").alias("waitlist_slots"),
+            F.coalesce(F.sum(F.when(F.col("side") == "c", F.col("slots"))), F.lit(0)).alias("confirmed_slots"),
+            F.coalesce(F.sum(F.when(F.col("side") == "w", F.col("slots"))), F.lit(0)).alias("waitlist_slots"),
             F.count_distinct("event_id").alias("events"),
         )
     )

@@ -86,27 +86,34 @@ NESTED_EVENT = T.StructType(
 )
 
 
-def parse_documents(body: Column) -> tuple[Column, Column]:
-    """``(valid, wrappers)`` for a column of JSON document text.
-
-    ``valid`` is true when the text is well-formed JSON and is either an object
-    with an ``event_data`` list or an array of such objects.  ``wrappers`` is
-    the array of wrapper objects of a valid document and NULL otherwise.  The
-    form is taken from the first non-blank character, because a permissive
-    array parse would also accept a bare object.
+def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``valid`` and ``wrappers`` to a DataFrame of JSON document text.
+
+    ``valid`` is true when the text parses and is either an object with an
+    ``event_data`` list or an array of such objects; ``wrappers`` holds the
+    wrapper objects of a valid document and is NULL otherwise.  The form is
+    read from the first non-blank character and each document is parsed
+    once, with the schema of its form; a malformed document parses to NULL
+    fields in permissive mode and so comes out invalid.
     """
-    first = F.regexp_extract(body, r"^\s*(\S)", 1)
-    obj = F.from_json(body, WRAPPER)
-    arr = F.from_json(body, T.ArrayType(WRAPPER))
-    obj_ok = (first == "{") & F.json_object_keys(body).isNotNull() & obj["event_data"].isNotNull()
-    arr_ok = (
-        (first == "[")
-        & F.json_array_length(body).isNotNull()
-        & F.forall(arr, lambda w: w.isNotNull() & w["event_data"].isNotNull())
+    text = F.col(body)
+    first = F.regexp_extract(text, r"^\s*(\S)", 1)
+    parsed = docs.withColumns(
+        {
+            "_obj": F.when(first == "{", F.from_json(text, WRAPPER)),
+            "_arr": F.when(first == "[", F.from_json(text, T.ArrayType(WRAPPER))),
+        }
     )
-    valid = F.coalesce(obj_ok | arr_ok, F.lit(False))
-    wrappers = F.when(obj_ok, F.array(obj)).when(arr_ok, arr)
-    return valid, wrappers
+    obj_ok = F.col("_obj.event_data").isNotNull()
+    arr_ok = F.col("_arr").isNotNull() & F.forall(
+        F.col("_arr"), lambda w: w.isNotNull() & w["event_data"].isNotNull()
+    )
+    return parsed.withColumns(
+        {
+            "valid": F.coalesce(obj_ok | arr_ok, F.lit(False)),
+            "wrappers": F.when(obj_ok, F.array(F.col("_obj"))).when(arr_ok, F.col("_arr")),
+        }
+    ).drop("_obj", "_arr")
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
