@@ -53,3 +53,38 @@ def approx_top_hashtags_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_window_counts(spark: SparkSession, data_dir: str, length: str, time_col: str = "ts") -> DataFrame:
     """Batch form of the windowed tag counts, over the whole table."""
     return po.window_counts(po.extract_hashtags(posts(spark, data_dir), time_col), length, "5 seconds", time_col)
+
+
+# Reference SQL (DuckDB dialect, tables as views named after the inputs) stating
+# what the batch post jobs return; the test suite compares each job against it.
+_POSTS_SQL = """
+SELECT post_id, ts, received_at, user_id, text FROM posts
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at, text IS NULL, text) = 1
+"""
+
+EXTRACT_HASHTAGS_SQL = f"""
+SELECT post_id, ts, CAST(position AS INTEGER) AS position, tag FROM (
+  SELECT post_id, ts, unnest(toks) AS tag, unnest(range(len(toks))) AS position
+  FROM (SELECT post_id, ts, string_split(coalesce(text, ''), ' ') AS toks FROM ({_POSTS_SQL})))
+WHERE starts_with(tag, '#')
+"""
+
+INDIA_POSTS_SQL = f"""
+SELECT * FROM ({_POSTS_SQL})
+WHERE regexp_matches(text, '(?i)(^|[^\\p{{L}}\\p{{N}}])india([^\\p{{L}}\\p{{N}}]|$)')
+"""
+
+POST_LATENESS_REPORT_SQL = f"""
+SELECT to_timestamp(floor(epoch(ts) / 60) * 60) AS minute_start, count(*) AS posts,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 10000000) AS late_posts,
+       max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_delay_s
+FROM ({_POSTS_SQL}) GROUP BY 1
+"""
+
+APPROX_TOP_HASHTAGS_HOURLY_SQL = f"""
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, tag, n FROM (
+  SELECT hour_start, tag, n, row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, tag) AS rank
+  FROM (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, tag, count(*) AS n
+        FROM ({EXTRACT_HASHTAGS_SQL}) GROUP BY 1, 2))
+WHERE rank <= 10
+"""

@@ -153,3 +153,20 @@ def test_late_rows_and_open_windows(spark):
     assert got[15] == [("#", 1, 2), ("#b", 1, 2)]
     tags = {t for v in got.values() for t, _, _ in v}
     assert "#late" not in tags and "#z" not in tags
+
+
+SQL_CASES = [
+    ("extract_hashtags", jobs.EXTRACT_HASHTAGS_SQL),
+    ("india_posts", jobs.INDIA_POSTS_SQL),
+    ("post_lateness_report", jobs.POST_LATENESS_REPORT_SQL),
+    ("approx_top_hashtags_hourly", jobs.APPROX_TOP_HASHTAGS_HOURLY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", SQL_CASES)
+def test_against_sql(spark, scale, name, sql):
+    from tests.oracle import assert_same, duck
+
+    d = data_dir(scale)
+    assert_same(getattr(jobs, name)(spark, d), duck(d), sql, digits=5)
