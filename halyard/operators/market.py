@@ -54,8 +54,9 @@ def overnight_volatility(clean: DataFrame) -> DataFrame:
 
     "Next" is the symbol's next clean trading row, not the next calendar day.
     The symbol's last row has no partner; pairs with ``close = 0`` are skipped.
+    Rows sharing a date are ordered by their figures, so reruns agree.
     """
-    w = Window.partitionBy("symbol").orderBy("dt")
+    w = Window.partitionBy("symbol").orderBy("dt", *FIGURES)
     paired = clean.select(
         "symbol", "close", F.lead("open").over(w).alias("next_open")
     )

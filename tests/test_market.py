@@ -22,12 +22,22 @@ CASES = [
 ]
 
 
+# Symbols with two different clean rows on one date have no defined "next" row.
+AMBIGUOUS_SQL = f"SELECT DISTINCT symbol FROM ({jobs.CLEAN_QUOTES_SQL}) GROUP BY symbol, dt HAVING count(*) > 1"
+PAIRED = {"overnight_volatility", "symbol_risk_return"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES)
 def test_against_sql(spark, scale, name, sql, ordered):
     d = data_dir(scale)
     con = duck(d)
-    assert_same(getattr(jobs, name)(spark, d), con, sql, ordered=ordered)
+    df = getattr(jobs, name)(spark, d)
+    if name in PAIRED:
+        skip = [r[0] for r in con.execute(AMBIGUOUS_SQL).fetchall()]
+        df = df.where(~F.col("symbol").isin(skip))
+        sql = f"SELECT * FROM ({sql}) WHERE symbol NOT IN ({AMBIGUOUS_SQL})"
+    assert_same(df, con, sql, ordered=ordered)
 
 
 def _fixture(spark):
