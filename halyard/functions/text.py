@@ -50,10 +50,20 @@ def score_with_map(sentence: Column, lexicon_map: Column) -> Column:
     )
 
 
-def label(score: Column, has_sentence: Column) -> Column:
-    """Label for a score clamped to -2..2; NULL when there is no sentence."""
+def label(score: Column, has_sentence: Column, compat: bool = False) -> Column:
+    """Label for a score clamped to -2..2.
+
+    Text without a sentence gets NULL, or ``Very Negative`` with
+    ``compat=True`` as the original job printed it.
+    """
     clamped = F.least(F.greatest(score, F.lit(-2)), F.lit(2))
-    return F.when(has_sentence, F.element_at(F.array(*[F.lit(x) for x in LABELS]), (clamped + 3).cast("int")))
+    named = F.element_at(F.array(*[F.lit(x) for x in LABELS]), (clamped + 3).cast("int"))
+    return F.when(has_sentence, named).otherwise(F.lit(LABELS[0]) if compat else F.lit(None).cast("string"))
+
+
+def class_label(cls: Column) -> Column:
+    """Label for a class index 0..4 (Very Negative .. Very Positive); NULL otherwise."""
+    return F.when(cls.between(0, 4), F.element_at(F.array(*[F.lit(x) for x in LABELS]), (cls + 1).cast("int")))
 
 
 def epoch_floor(ts: Column, seconds: int) -> Column:

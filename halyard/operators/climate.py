@@ -232,6 +232,34 @@ def seasonal_features(obs: DataFrame) -> DataFrame:
     return _with_features(obs.select("sid", "date", "measure", "value"))
 
 
+def select_observations(obs: DataFrame, measure: str | None = None, cluster: int | None = None) -> DataFrame:
+    """Observations of one measure and/or one cluster (equality filters, pushed to the scan)."""
+    out = obs
+    if measure is not None:
+        out = out.where(F.col("measure") == measure)
+    if cluster is not None:
+        out = out.where(F.col("cluster") == cluster)
+    return out
+
+
+def train_test_split(
+    df: DataFrame, fraction: float = 0.8, seed: int = 10190, keys: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into about ``fraction`` training and the rest test rows.
+
+    With ``keys`` the split is a hash of the key columns (see
+    :func:`halyard.functions.seasonal.hash_bucket`), reproducible by any
+    engine and independent of partitioning; without keys it is Spark's
+    seeded ``randomSplit``.
+    """
+    if keys:
+        bucket = fs.hash_bucket(*[F.col(k).cast("string") for k in keys])
+        train = bucket >= F.lit(round(100 * (1 - fraction)))
+        return df.where(train), df.where(~train)
+    first, second = df.randomSplit([fraction, 1 - fraction], seed=seed)
+    return first, second
+
+
 def split_observations(obs: DataFrame) -> DataFrame:
     """Mark about 20% of rows as test rows by a hash of ``sid|date|measure``."""
     return obs.select(
@@ -243,6 +271,11 @@ def split_observations(obs: DataFrame) -> DataFrame:
     )
 
 
+def daily_mean(obs: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Mean value and row count per date (and per ``keys``) over the given observations."""
+    return obs.groupBy(*keys, "date").agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("rows"))
+
+
 def station_monthly_climate(obs: DataFrame) -> DataFrame:
     """Per station and month: mean high, mean low, total precipitation, days reported.
 

@@ -115,25 +115,32 @@ def period_return(clean: DataFrame, start, end, lenient: bool = False) -> DataFr
     )
 
 
-def monthly_returns(clean: DataFrame) -> DataFrame:
+def monthly_returns(clean: DataFrame, compat: bool = False) -> DataFrame:
     """Per symbol and calendar month (``yyyy-MM``): first open to last close.
 
     One grouped aggregate: the earliest row's open (largest open on a tied
     date) and the latest row's close (largest close on a tied date).  A month
     with one row uses it for both legs.
+
+    ``compat=True`` reproduces the original report: the month key is ``MM``
+    (equal months of different years merge) and a one-row month's profit is
+    its whole close.
     """
-    month = F.date_format(F.col("dt"), "yyyy-MM")
+    month = F.date_format(F.col("dt"), "MM" if compat else "yyyy-MM")
     first = F.min(F.struct(F.col("dt"), (-F.col("open")).alias("neg_open")))
     last = F.max(F.struct(F.col("dt"), F.col("close")))
     agg = clean.groupBy(month.alias("month"), "symbol").agg(
-        first.alias("first"), last.alias("last")
+        first.alias("first"), last.alias("last"), F.count(F.lit(1)).alias("rows")
     )
     base = -F.col("first.neg_open") + F.lit(0.0)
+    profit = F.col("last.close") - base
+    if compat:
+        profit = F.when(F.col("rows") == 1, F.col("last.close")).otherwise(profit)
     return agg.select(
         "month",
         "symbol",
         base.alias("base_price"),
-        (F.col("last.close") - base).alias("profit"),
+        profit.alias("profit"),
     ).withColumn("profit_pct", _pct(F.col("profit"), F.col("base_price")))
 
 

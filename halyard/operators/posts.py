@@ -7,6 +7,9 @@ by :mod:`halyard.streaming`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +69,11 @@ def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_WORDS) -> Column
 
 
 def score_sentiment(
-    posts: DataFrame, lexicon: DataFrame, limit: int = INLINE_LEXICON_WORDS, key: str = "post_id"
+    posts: DataFrame,
+    lexicon: DataFrame,
+    limit: int = INLINE_LEXICON_WORDS,
+    key: str = "post_id",
+    compat: bool = False,
 ) -> DataFrame:
     """Add ``sentiment``: the label of the post's last sentence.
 
@@ -74,12 +81,13 @@ def score_sentiment(
     words, clamped to -2..2.  Small lexicons are inlined as a map (a per-row
     expression that also works on streams); large ones are joined on the word
     and summed back per post (``key`` must then be unique per row).
+    ``compat=True`` labels text without a sentence Very Negative instead of NULL.
     """
     sentence = tx.last_sentence(F.col("text"))
     mapping = lexicon_map(lexicon, limit)
     if mapping is not None:
         return posts.withColumn(
-            "sentiment", tx.label(tx.score_with_map(sentence, mapping), sentence.isNotNull())
+            "sentiment", tx.label(tx.score_with_map(sentence, mapping), sentence.isNotNull(), compat)
         )
     keyed = posts.withColumn("_sentence", sentence)
     scored = (
@@ -92,12 +100,35 @@ def score_sentiment(
         keyed.join(scored, key, "left")
         .withColumn(
             "sentiment",
-            tx.label(F.coalesce(F.col("_score"), F.lit(0)), F.col("_sentence").isNotNull()),
+            tx.label(F.coalesce(F.col("_score"), F.lit(0)), F.col("_sentence").isNotNull(), compat),
         )
         .drop("_sentence", "_score")
     )
 
 
+def score_with_model(posts: DataFrame, scorer_factory) -> DataFrame:
+    """Add ``sentiment`` from a sentence model applied to each post's last sentence.
+
+    ``scorer_factory()`` is called once per task and returns a function from
+    a pandas Series of sentences to a Series of class indices 0..4 (Very
+    Negative .. Very Positive).  Sentences travel to Python in Arrow batches
+    (an iterator Pandas UDF), so a model is loaded once per task, not per row.
+    Posts without a sentence get NULL.
+    """
+    @F.pandas_udf("int")
+    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        score = scorer_factory()
+        for sentences in batches:
+            out = pd.Series([None] * len(sentences), dtype="Int32")
+            present = sentences.notna()
+            if present.any():
+                out[present] = pd.Series(score(sentences[present]), index=sentences[present].index).astype("Int32")
+            yield out
+
+    sentence = tx.last_sentence(F.col("text"))
+    return posts.withColumn("sentiment", tx.class_label(classify(sentence)))
+
+
 def window_counts(tags: DataFrame, length: str, slide: str = "5 seconds", time_col: str = "ts") -> DataFrame:
     """Occurrences of each tag in half-open, epoch-aligned sliding windows of ``time_col``."""
     return (

@@ -178,9 +178,7 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compared_rows(spark, data_dir).groupBy("cluster", "date").agg(
-        F.avg("value").alias("value"), F.count(F.lit(1)).alias("rows")
-    )
+    return cl.daily_mean(compared_rows(spark, data_dir), keys=("cluster",))
 
 
 def daily_cluster_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,17 @@ folder of post files; see :mod:`halyard.streaming.posts`.
 
 from __future__ import annotations
 
+import posixpath
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halyard.functions import seasonal as fs
+from halyard.functions import text as tx
 from halyard.operators import posts as po
-from halyard.sources.tables import read_table
+from halyard.operators import sentiment_model as sm
+from halyard.sources.tables import job_folder, read_table
 
 TRENDING_TOP = 10
 
@@ -50,6 +57,36 @@ def approx_top_hashtags_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.hourly_top_tags(posts(spark, data_dir), TRENDING_TOP)
 
 
+def labelled_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with their last sentence, lexicon class (0..4) and a keyed train/test flag."""
+    scored = po.score_sentiment(posts(spark, data_dir), lexicon(spark, data_dir))
+    cls = F.array_position(F.array(*[F.lit(x) for x in tx.LABELS]), F.col("sentiment")) - 1
+    return sm.with_last_sentence(scored).select(
+        "post_id",
+        "ts",
+        "text",
+        "sentence",
+        F.when(F.col("sentiment").isNotNull(), cls).alias("label"),
+        fs.is_test_row(F.col("post_id").cast("string")).alias("is_test"),
+    )
+
+
+def sentiment_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every post with a sentence model; the last sentence decides.
+
+    The model is fitted on the training split of the posts, with the lexicon
+    labels of their last sentences as targets, saved, loaded back and applied
+    to every post.  A different pretrained model can replace it through
+    :func:`halyard.operators.posts.score_with_model`.
+    """
+    labelled = labelled_sentences(spark, data_dir).cache()
+    model_path = posixpath.join(job_folder(spark, "sentiment_model", data_dir), "model")
+    sm.train(labelled.where(~F.col("is_test"))).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
+    out = sm.apply(model, posts(spark, data_dir)).select("post_id", "ts", "sentiment", "confidence")
+    return out
+
+
 def hashtag_window_counts(spark: SparkSession, data_dir: str, length: str, time_col: str = "ts") -> DataFrame:
     """Batch form of the windowed tag counts, over the whole table."""
     return po.window_counts(po.extract_hashtags(posts(spark, data_dir), time_col), length, "5 seconds", time_col)

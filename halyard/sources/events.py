@@ -127,6 +127,15 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_json_document(spark: SparkSession, path: str, schema: T.StructType | None = WRAPPER) -> DataFrame:
+    """Multi-line JSON files: a wrapper object, or a top-level array giving one row per element.
+
+    Pass ``schema=None`` to infer the schema (an extra pass over the files).
+    """
+    reader = spark.read.option("multiLine", True)
+    return (reader.schema(schema) if schema is not None else reader).json(path)
+
+
 def read_flat_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat schedule CSV export with an all-text schema (no type inference)."""
     return spark.read.schema(FLAT_SCHEDULE).option("header", True).csv(path)

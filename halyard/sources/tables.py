@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import tempfile
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +22,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Headered CSV; with no ``schema`` the column types are inferred (one extra pass)."""
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).csv(path)
+
+
+def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
+    """Make DataFrames queryable from ``spark.sql`` under the given names."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+
+
+def combine(frames: Sequence[DataFrame], distinct: bool = False) -> DataFrame:
+    """Union of frames by column name; ``distinct=True`` gives SQL ``UNION`` semantics."""
+    if not frames:
+        raise ValueError("combine needs at least one DataFrame")
+    out = reduce(lambda a, b: a.unionByName(b), frames)
+    return out.distinct() if distinct else out
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs, taken from ``spark.checkpoint.dir``.
 

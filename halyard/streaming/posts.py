@@ -121,8 +121,7 @@ class PostStreamJob:
         until = until or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         marker = self.spark.createDataFrame([(None, until, until, None, None)], POST_SCHEMA)
         marker.write.mode("append").parquet(self.control)
-        self.run_available()
-        # A second pass lets the advanced watermark evict the last open windows.
+        # The marker batch moves the watermark; the run then evicts the closed windows.
         self.run_available()
 
     def result(self, schema: T.StructType) -> DataFrame:

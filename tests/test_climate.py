@@ -164,3 +164,16 @@ def test_quantiles_within_rank_bound(spark):
         for q, est in ((0.1, g.tmax_p10), (0.5, g.tmax_p50), (0.9, g.tmax_p90)):
             ranks = [i + 1 for i, x in enumerate(r.v) if x == est]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_split_and_selection(spark):
+    d = data_dir("sf0.01")
+    obs = jobs.clustered(spark, d)
+    train, test = cl.train_test_split(obs, keys=["sid", "date", "measure"])
+    flagged = cl.split_observations(obs).where("is_test").count()
+    assert test.count() == flagged and train.count() + flagged == obs.count()
+    assert 0.1 < flagged / obs.count() < 0.3
+    r_train, r_test = cl.train_test_split(obs, seed=1)
+    assert r_train.count() + r_test.count() == obs.count()
+    tmax = cl.select_observations(obs, measure="TMAX")
+    assert tmax.where("measure <> 'TMAX'").count() == 0

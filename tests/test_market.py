@@ -126,3 +126,23 @@ def test_csv_round_trip(spark, scratch_dir):
     # Loading every file twice leaves the clean table unchanged.
     twice = back.unionByName(read_quote_folder(spark, folder))
     assert market.clean_quotes(twice).count() == market.clean_quotes(quotes).count()
+
+
+def test_monthly_compat(spark):
+    monthly = market.monthly_returns(market.clean_quotes(_fixture(spark)), compat=True)
+    pct = {(r.symbol, r.month): r.profit_pct for r in monthly.collect()}
+    assert pct[("BBB", "12")] == pytest.approx(125.0)
+    assert pct[("CCC", "12")] == pytest.approx(110.0)
+    assert pct[("DDD", "01")] == pytest.approx(50.0)
+    assert pct[("AAA", "01")] == pytest.approx(20.0)
+
+
+def test_combine_and_views(spark):
+    from halyard.sources.tables import combine, register_views
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
+    b = spark.createDataFrame([("x", 1), ("y", 2)], "v string, k int")
+    assert combine([a, b]).count() == 4
+    assert combine([a, b], distinct=True).count() == 2
+    register_views(spark, {"combined_view": combine([a, b])})
+    assert spark.sql("SELECT count(*) AS n FROM combined_view").first().n == 4

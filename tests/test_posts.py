@@ -170,3 +170,34 @@ def test_against_sql(spark, scale, name, sql):
 
     d = data_dir(scale)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql, digits=5)
+
+
+def test_sentence_model_held_out_accuracy(spark):
+    d = data_dir("sf0.01")
+    out = jobs.sentiment_model_scoring(spark, d)
+    lab = jobs.labelled_sentences(spark, d).where("is_test AND label IS NOT NULL")
+    names = F.array(*[F.lit(x) for x in LABELS])
+    joined = out.join(lab.select("post_id", F.element_at(names, (F.col("label") + 1).cast("int")).alias("want")),
+                      "post_id")
+    acc = joined.select(F.avg((F.col("sentiment") == F.col("want")).cast("double"))).first()[0]
+    assert acc > 0.7
+    assert out.count() == jobs.posts(spark, d).count()
+    assert out.where("sentiment IS NULL AND confidence IS NOT NULL").count() == 0
+
+
+def test_model_scorer_hook(spark):
+    # Made-up scorer: class = number of exclamation marks, capped at 4.
+    def factory():
+        return lambda s: s.str.count("!").clip(upper=4)
+
+    df = spark.createDataFrame([(1, "calm. loud!!!"), (2, ""), (3, "quiet")], "post_id long, text string")
+    got = {r.post_id: r.sentiment for r in po.score_with_model(df, factory).collect()}
+    # The last sentence of "calm. loud!!!" is " loud" (marks end it), so it scores 0.
+    assert got == {1: "Very Negative", 2: None, 3: "Very Negative"}
+
+
+def test_sentiment_compat_labels_empty_text(spark):
+    lex = spark.createDataFrame([("good", 1)], "word string, score int")
+    df = spark.createDataFrame([(1, ""), (2, "good")], "post_id long, text string")
+    got = {r.post_id: r.sentiment for r in po.score_sentiment(df, lex, compat=True).collect()}
+    assert got == {1: "Very Negative", 2: "Positive"}
