@@ -54,7 +54,7 @@ def label(score: Column, has_sentence: Column, compat: bool = False) -> Column:
     """Label for a score clamped to -2..2.
 
     Text without a sentence gets NULL, or ``Very Negative`` with
-    ``compat=True`` as the original job printed it.
+    ``compat=True`` (legacy form).
     """
     clamped = F.least(F.greatest(score, F.lit(-2)), F.lit(2))
     named = F.element_at(F.array(*[F.lit(x) for x in LABELS]), (clamped + 3).cast("int"))

@@ -139,8 +139,8 @@ def flatten_reservations(events: DataFrame, keep: str = "all") -> DataFrame:
     One grouped pass over the union of both sides replaces two aggregates and
     a full outer join.  A NULL city forms a group per side and never pairs.
     ``keep`` selects which pairs to return: ``'all'`` (either side present),
-    ``'confirmed'`` (cities with confirmed entries, as the original join was
-    written) or ``'waitlist'`` (cities with waitlist entries).
+    ``'confirmed'`` (cities with confirmed entries, the legacy
+    export) or ``'waitlist'`` (cities with waitlist entries).
     """
     if keep not in ("all", "confirmed", "waitlist"):
         raise ValueError(f"keep must be 'all', 'confirmed' or 'waitlist', not {keep!r}")
@@ -264,7 +264,7 @@ def nest_reservations(flat: DataFrame, how: str = "full") -> DataFrame:
     """Confirmed and waitlist lists per event in one ``reserved`` struct.
 
     ``how='full'`` keeps events with only one side (the missing list is
-    empty); ``how='inner'`` keeps only events with both, as the original did.
+    empty); ``how='inner'`` keeps only events with both (legacy form).
     """
     joined = nest_confirmed(flat).join(nest_waitlist(flat), "event_id", how)
     return joined.select(

@@ -95,8 +95,8 @@ def period_return(clean: DataFrame, start, end, lenient: bool = False) -> DataFr
     """Profit and percent return from the open on ``start`` to the close on ``end``.
 
     By default a symbol needs rows on both dates.  ``lenient=True`` keeps a
-    symbol with either date and counts the missing leg as 0, as the original
-    report did (no start row: base 0 and NULL percent; no end row: -100%).
+    symbol with either date and counts the missing leg as 0, the legacy
+    report form (no start row: base 0 and NULL percent; no end row: -100%).
     """
     legs = period_legs(clean, start, end)
     if lenient:
@@ -122,7 +122,7 @@ def monthly_returns(clean: DataFrame, compat: bool = False) -> DataFrame:
     date) and the latest row's close (largest close on a tied date).  A month
     with one row uses it for both legs.
 
-    ``compat=True`` reproduces the original report: the month key is ``MM``
+    ``compat=True`` gives the legacy report form: the month key is ``MM``
     (equal months of different years merge) and a one-row month's profit is
     its whole close.
     """

@@ -224,7 +224,7 @@ def climate_zoning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB dialect, tables as views named after the inputs) stating
+# Expected-result SQL (DuckDB dialect, tables as views named after the inputs) stating
 # what the climate jobs return; the test suite compares each job against it.
 _TRIM = "' ' || chr(9)"
 

@@ -78,7 +78,7 @@ def approx_daily_range_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return market.daily_range_quantiles(clean(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views named after the inputs) stating
+# Expected-result SQL (DuckDB dialect, tables as views named after the inputs) stating
 # what the market jobs return; the test suite compares each job against it.
 CLEAN_QUOTES_SQL = """
 SELECT DISTINCT symbol, dt, open, high, low, close, adj_close, volume FROM quotes

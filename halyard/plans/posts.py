@@ -92,7 +92,7 @@ def hashtag_window_counts(spark: SparkSession, data_dir: str, length: str, time_
     return po.window_counts(po.extract_hashtags(posts(spark, data_dir), time_col), length, "5 seconds", time_col)
 
 
-# Reference SQL (DuckDB dialect, tables as views named after the inputs) stating
+# Expected-result SQL (DuckDB dialect, tables as views named after the inputs) stating
 # what the batch post jobs return; the test suite compares each job against it.
 _POSTS_SQL = """
 SELECT post_id, ts, received_at, user_id, text FROM posts
