@@ -301,3 +301,42 @@ def strict_events(nested: DataFrame) -> DataFrame:
     return nested.where(
         (F.size("reserved.confirmed") > 0) & (F.size("reserved.waitlist") > 0) & (F.size("schedule") > 0)
     )
+
+
+def cost_value(cost: Column) -> Column:
+    """Cost text as a number: ``120``, ``0120`` and ``120,00`` read as 120; empty or ``TBD`` is NULL."""
+    return F.regexp_replace(F.btrim(cost), ",", ".").try_cast("double")
+
+
+def schedule_date(text: Column) -> Column:
+    """Schedule date text in ``yyyy-MM-dd`` or ``dd/MM/yyyy``; NULL when neither parses."""
+    t = F.btrim(text)
+    return F.coalesce(
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
+        F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "dd/MM/yyyy")),
+    )
+
+
+def city_key(city: Column) -> Column:
+    """City text folded for grouping: trimmed and lower-cased."""
+    return F.lower(F.btrim(city))
+
+
+def schedule_cost_by_city(flat: DataFrame) -> DataFrame:
+    """Per normalised city: schedule entries, entries with a readable cost, mean cost, date range.
+
+    Cities that differ only in case or surrounding blanks are one city.  The
+    grouping key can be heavily skewed; every aggregate combines partially.
+    """
+    rows = flat.where(F.col("city").isNotNull()).select(
+        city_key(F.col("city")).alias("city_key"),
+        cost_value(F.col("cost")).alias("cost_value"),
+        schedule_date(F.col("date")).alias("day"),
+    )
+    return rows.where(F.col("city_key") != "").groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count("cost_value").alias("priced_entries"),
+        F.avg("cost_value").alias("mean_cost"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+    )

@@ -186,6 +186,26 @@ def symbol_risk_return(clean: DataFrame, start, end) -> DataFrame:
     )
 
 
+def max_drawdown(clean: DataFrame) -> DataFrame:
+    """Largest fall of each symbol's close below its running peak, in percent.
+
+    ``max_drawdown_pct`` is the most negative ``100 * (close - peak) / peak``
+    over the symbol's rows in date order (0 when the close never falls),
+    ``trough_dt`` the earliest date reaching it.  A running maximum over a
+    symbol-partitioned window, then one grouped minimum.
+    """
+    w = Window.partitionBy("symbol").orderBy("dt", *FIGURES).rowsBetween(Window.unboundedPreceding, 0)
+    drawn = clean.select("symbol", "dt", "close", F.max("close").over(w).alias("peak"))
+    dd = _pct(F.col("close") - F.col("peak"), F.col("peak"))
+    return (
+        drawn.select("symbol", "dt", dd.alias("dd"))
+        .where(F.col("dd").isNotNull())
+        .groupBy("symbol")
+        .agg(F.min(F.struct("dd", "dt")).alias("m"))
+        .select("symbol", (F.col("m.dd") + F.lit(0.0)).alias("max_drawdown_pct"), F.col("m.dt").alias("trough_dt"))
+    )
+
+
 def quote_validation_report(quotes: DataFrame) -> DataFrame:
     """Per-symbol quality counts for raw quotes before cleaning.
 

@@ -170,5 +170,27 @@ def event_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("event_id", "file_name", "reserved", "schedule")
 
 
+def schedule_cost_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.schedule_cost_by_city(schedule_rows(spark, data_dir))
+
+
 def city_slot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.city_slot_totals(ev.latest_events(elements(spark, data_dir)))
+
+
+# Expected-result SQL (DuckDB dialect, tables as views named after the inputs).
+SCHEDULE_COST_BY_CITY_SQL = """
+SELECT city_key, count(*) AS entries, count(cost_value) AS priced_entries, avg(cost_value) AS mean_cost,
+       min(day) AS first_date, max(day) AS last_date
+FROM (
+  SELECT lower(trim(city)) AS city_key,
+         TRY_CAST(replace(trim(cost), ',', '.') AS DOUBLE) AS cost_value,
+         coalesce(
+           CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) END,
+           CASE WHEN regexp_full_match(trim(date), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                THEN CAST(try_strptime(trim(date), '%d/%m/%Y') AS DATE) END) AS day
+  FROM schedule_rows WHERE city IS NOT NULL)
+WHERE city_key <> ''
+GROUP BY city_key
+"""

@@ -78,6 +78,10 @@ def approx_daily_range_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return market.daily_range_quantiles(clean(spark, data_dir))
 
 
+def symbol_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.max_drawdown(clean(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect, tables as views named after the inputs) stating
 # what the market jobs return; the test suite compares each job against it.
 CLEAN_QUOTES_SQL = """
@@ -173,3 +177,13 @@ SELECT symbol, CAST(sum(copies) AS BIGINT) AS raw_rows,
        max(dt) FILTER (WHERE NOT incomplete) AS last_dt
 FROM g GROUP BY symbol
 """
+
+SYMBOL_MAX_DRAWDOWN_SQL = f"""
+WITH c AS ({CLEAN_QUOTES_SQL}),
+p AS (SELECT symbol, dt, close,
+             max(close) OVER (PARTITION BY symbol ORDER BY dt, open, high, low, close, adj_close, volume
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM c),
+d AS (SELECT symbol, dt, CASE WHEN peak <> 0 THEN 100.0 * (close - peak) / peak END AS dd FROM p)
+SELECT symbol, min(dd) + 0.0 AS max_drawdown_pct, arg_min(dt, (dd, dt)) AS trough_dt
+FROM d WHERE dd IS NOT NULL GROUP BY symbol
+"""

@@ -27,7 +27,7 @@ def write_json_array(
     df: DataFrame,
     path: str,
     key: str | None = None,
-    rows_per_shard: int = 200_000,
+    rows_per_shard: int = 50_000,
 ) -> int:
     """Write rows as JSON arrays, one valid ``[...]`` document per shard file.
 

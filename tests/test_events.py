@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from halyard.operators import events as ev
 from halyard.plans import events as jobs
@@ -233,3 +234,21 @@ def test_fixture_document(spark):
     flat = {(r.event_id, r.confirmed_city or r.waitlist_city): (r.total_confirmed_slots, r.total_waitlist_slots)
             for r in ev.flatten_reservations(els).collect()}
     assert flat == {("e1", "Oslo"): (5, 7), ("e1", "Lima"): (4, None), ("e1", "Kyiv"): (None, 8), ("e2", "Lima"): (9, None)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_schedule_cost_by_city_against_sql(spark, scale):
+    from tests.oracle import assert_same, duck
+
+    d = data_dir(scale)
+    assert_same(jobs.schedule_cost_by_city(spark, d), duck(d), jobs.SCHEDULE_COST_BY_CITY_SQL)
+
+
+def test_cost_and_date_text(spark):
+    # Made-up cost and date spellings seen in delivered schedules.
+    rows = [("120", "2024-05-01"), ("0120", "01/05/2024"), ("120,00", "2024-5-1"), ("", "31/02/2024"), ("TBD", None)]
+    df = spark.createDataFrame(rows, "cost string, date string")
+    got = df.select(ev.cost_value(F.col("cost")).alias("c"), ev.schedule_date(F.col("date")).alias("d")).collect()
+    import datetime as dt
+    assert [r.c for r in got] == [120.0, 120.0, 120.0, None, None]
+    assert [r.d for r in got] == [dt.date(2024, 5, 1), dt.date(2024, 5, 1), None, None, None]

@@ -19,12 +19,13 @@ CASES = [
     ("top_monthly_returns", jobs.TOP_MONTHLY_RETURNS_SQL, True),
     ("symbol_risk_return", jobs.SYMBOL_RISK_RETURN_SQL, True),
     ("quote_validation_report", jobs.QUOTE_VALIDATION_REPORT_SQL, False),
+    ("symbol_max_drawdown", jobs.SYMBOL_MAX_DRAWDOWN_SQL, False),
 ]
 
 
 # Symbols with two different clean rows on one date have no defined "next" row.
 AMBIGUOUS_SQL = f"SELECT DISTINCT symbol FROM ({jobs.CLEAN_QUOTES_SQL}) GROUP BY symbol, dt HAVING count(*) > 1"
-PAIRED = {"overnight_volatility", "symbol_risk_return"}
+PAIRED = {"overnight_volatility", "symbol_risk_return", "symbol_max_drawdown"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
