@@ -92,7 +92,7 @@ def flatten_feed_to_files(spark: SparkSession, documents: DataFrame, out_dir: st
     reservations = ev.flatten_reservations(parsed, keep="all")
     write_json_lines(reservations, paths["reservations_jsonl"])
     written = spark.read.schema(FLAT_RESERVATION).json(paths["reservations_jsonl"])
-    write_json_array(written, paths["reservations_array"], key="event_id")
+    write_json_array(written, paths["reservations_array"])
     return paths
 
 

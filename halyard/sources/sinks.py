@@ -32,8 +32,9 @@ def write_json_array(
     """Write rows as JSON arrays, one valid ``[...]`` document per shard file.
 
     Rows are spread over ``ceil(rows / rows_per_shard)`` shards by a hash of
-    ``key`` (or of the whole row), so no task assembles more than about
-    ``rows_per_shard`` rows.  Each shard lands in its own ``shard=<n>/`` folder
+    the whole row, so no task assembles more than about ``rows_per_shard``
+    rows.  Passing ``key`` keeps each key's rows in one shard instead, which
+    is only balanced when no key holds a large share of the rows.  Each shard lands in its own ``shard=<n>/`` folder
     as one file.  An empty input gives a single ``[]`` document.  Returns the
     number of shards written.
     """
