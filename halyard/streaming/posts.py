@@ -9,6 +9,10 @@ window is emitted once when it closes, and write every micro-batch to its own
 output instead of adding to it.  The checkpoint makes a restart resume where
 the last committed batch ended.
 
+Stateful operators keep their partition count in the checkpoint; jobs start
+with one state partition per core of the cluster (``defaultParallelism``)
+unless told otherwise, instead of the session's batch shuffle setting.
+
 A bounded replay can close all remaining windows with :func:`close_windows`,
 which drops an end-of-input marker into the job's own control folder; the
 marker moves the watermark but is never counted.
@@ -38,6 +42,22 @@ POST_SCHEMA = T.StructType(
 )
 DEFAULT_LATENESS = "3 hours"
 END_MARKER = "_end_of_input"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
+    """Start a streaming query whose shuffles and state use ``partitions`` partitions.
+
+    The query keeps its own copy of the session settings, so the session's
+    value is restored right after the start.
+    """
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
 class PostStreamJob:
@@ -59,6 +79,7 @@ class PostStreamJob:
         lateness: str = DEFAULT_LATENESS,
         output_mode: str = "append",
         files_per_batch: int = 1,
+        state_partitions: int | None = None,
     ):
         self.spark = spark
         self.landing = landing
@@ -69,6 +90,7 @@ class PostStreamJob:
         self.lateness = lateness
         self.output_mode = output_mode
         self.files_per_batch = files_per_batch
+        self.state_partitions = state_partitions
         self.control = posixpath.join(work_dir, "control")
         self.checkpoint = posixpath.join(work_dir, "checkpoint")
         self.output = posixpath.join(work_dir, "output")
@@ -102,15 +124,14 @@ class PostStreamJob:
     def run_available(self) -> None:
         """Process every file that has arrived, then stop (checkpointed)."""
         self._ensure_control()
-        query = (
+        writer = (
             self.build(self._source())
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write_batch)
             .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+        start_with_partitions(self.spark, writer, self.state_partitions).awaitTermination()
 
     def close_windows(self, until: _dt.datetime | None = None) -> None:
         """Declare that no more posts older than ``until`` (default: now) will arrive.
@@ -270,14 +291,13 @@ def ingest_posts(spark: SparkSession, landing: str, work_dir: str, lookback: str
                 raise
         fresh.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
 
-    query = (
+    writer = (
         spark.readStream.schema(POST_SCHEMA)
         .option("maxFilesPerTrigger", 1)
         .parquet(landing)
         .writeStream.option("checkpointLocation", posixpath.join(work_dir, "checkpoint"))
         .foreachBatch(write)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_with_partitions(spark, writer, None).awaitTermination()
     return spark.read.schema(POST_SCHEMA).parquet(table).select(*POST_SCHEMA.fieldNames())
