@@ -71,13 +71,16 @@ def event_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.validate_feed(feed(spark, data_dir))
 
 
-def flatten_feed_to_files(spark: SparkSession, documents: DataFrame, out_dir: str) -> dict[str, str]:
+def flatten_feed_to_files(
+    spark: SparkSession, documents: DataFrame, out_dir: str, mode: str = "errorifexists"
+) -> dict[str, str]:
     """Convert delivered documents to flat files below ``out_dir``.
 
     Writes ``schedule/`` (CSV with header), ``reservations_jsonl/`` (JSON
     lines), ``reservations_array/`` (JSON array shards, ``[]`` when empty) and
     ``quarantine/`` (names of files that are not valid documents).  Parsed
     elements are materialised once so the four outputs share one parse.
+    ``mode="overwrite"`` replaces the output of an earlier run.
     """
     validation = ev.validate_feed(documents)
     parsed = ev.unwrap_events(documents).checkpoint()
@@ -87,19 +90,19 @@ def flatten_feed_to_files(spark: SparkSession, documents: DataFrame, out_dir: st
         "reservations_array": posixpath.join(out_dir, "reservations_array"),
         "quarantine": posixpath.join(out_dir, "quarantine"),
     }
-    write_json_lines(validation.where(~F.col("valid")).select("file_name"), paths["quarantine"])
-    write_csv(ev.flatten_schedule(parsed), paths["schedule"])
+    write_json_lines(validation.where(~F.col("valid")).select("file_name"), paths["quarantine"], mode=mode)
+    write_csv(ev.flatten_schedule(parsed), paths["schedule"], mode=mode)
     reservations = ev.flatten_reservations(parsed, keep="all")
-    write_json_lines(reservations, paths["reservations_jsonl"])
+    write_json_lines(reservations, paths["reservations_jsonl"], mode=mode)
     written = spark.read.schema(FLAT_RESERVATION).json(paths["reservations_jsonl"])
-    write_json_array(written, paths["reservations_array"])
+    write_json_array(written, paths["reservations_array"], mode=mode)
     return paths
 
 
 def event_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion job: flat files out, flat reservations returned."""
     out = job_folder(spark, "event_feed_flatten", data_dir)
-    paths = flatten_feed_to_files(spark, feed(spark, data_dir), out)
+    paths = flatten_feed_to_files(spark, feed(spark, data_dir), out, mode="overwrite")
     return spark.read.schema(FLAT_RESERVATION).json(paths["reservations_jsonl"])
 
 
@@ -128,7 +131,7 @@ def nested_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_nest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild nested documents and write one JSON document per event."""
     out = posixpath.join(job_folder(spark, "event_nest_job", data_dir), "documents")
-    write_json_lines(nested_events(spark, data_dir), out)
+    write_json_lines(nested_events(spark, data_dir), out, mode="overwrite")
     return spark.read.schema(NESTED_EVENT).json(out)
 
 

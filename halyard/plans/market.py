@@ -22,20 +22,21 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.clean_quotes(read_table(spark, data_dir, "quotes"))
 
 
-def ingest_quote_files(spark: SparkSession, csv_folder: str, table: str) -> DataFrame:
+def ingest_quote_files(spark: SparkSession, csv_folder: str, table: str, mode: str = "errorifexists") -> DataFrame:
     """Load per-symbol CSV files, clean them and write the quote table.
 
     Returns the written table read back, so later queries start from the
-    materialised Parquet instead of re-parsing text.
+    materialised Parquet instead of re-parsing text.  ``mode="overwrite"``
+    replaces the table of an earlier run.
     """
     raw = read_quote_folder(spark, csv_folder)
-    market.clean_quotes(raw).write.mode("overwrite").parquet(table)
+    market.clean_quotes(raw).write.mode(mode).parquet(table)
     return spark.read.parquet(table)
 
 
 def quote_ingest_from_folder(spark: SparkSession, csv_folder: str) -> DataFrame:
     table = posixpath.join(job_folder(spark, "quote_ingest", csv_folder), "quotes_clean")
-    return ingest_quote_files(spark, csv_folder, table)
+    return ingest_quote_files(spark, csv_folder, table, mode="overwrite")
 
 
 def intraday_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

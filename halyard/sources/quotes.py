@@ -81,7 +81,7 @@ def read_quote_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame
     return _typed(df, F.coalesce(lookup[path_col], by_suffix))
 
 
-def write_quote_folder(quotes: DataFrame, folder: str) -> None:
+def write_quote_folder(quotes: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write a quote table as per-symbol CSV files (``symbol=<SYMBOL>/``)."""
     (
         quotes.select(
@@ -94,7 +94,7 @@ def write_quote_folder(quotes: DataFrame, folder: str) -> None:
             F.col("adj_close").alias("Adj Close"),
             F.col("volume").alias("Volume"),
         )
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("symbol")
         .option("header", True)
         .option("nullValue", "null")

@@ -1,6 +1,7 @@
 """File sinks: CSV, JSON lines, and sharded JSON arrays.
 
-All sinks overwrite their target, so rerunning a job replaces its output.
+Sinks refuse to write over an existing target unless ``mode="overwrite"`` is
+passed; jobs pass it for the folders they own, so a rerun replaces its output.
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Headered CSV; ``single_file`` funnels the output through one task."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode(mode).option("header", True).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_json_lines(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """One JSON object per line."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").json(path)
+    out.write.mode(mode).json(path)
 
 
 def write_json_array(
@@ -28,6 +29,7 @@ def write_json_array(
     path: str,
     key: str | None = None,
     rows_per_shard: int = 50_000,
+    mode: str = "errorifexists",
 ) -> int:
     """Write rows as JSON arrays, one valid ``[...]`` document per shard file.
 
@@ -41,7 +43,7 @@ def write_json_array(
     rows = df.count()
     spark = df.sparkSession
     if rows == 0:
-        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode(mode).text(path)
         return 0
     shards = max(1, math.ceil(rows / rows_per_shard))
     hashed = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in df.columns])
@@ -50,5 +52,5 @@ def write_json_array(
         .groupBy("shard")
         .agg(F.concat(F.lit("["), F.array_join(F.collect_list("j"), ",\n"), F.lit("]")).alias("value"))
     )
-    docs.write.mode("overwrite").partitionBy("shard").text(path)
+    docs.write.mode(mode).partitionBy("shard").text(path)
     return shards

@@ -200,8 +200,10 @@ def test_flatten_job_files(spark, scratch_dir):
     assert sched.count() == jobs.flatten_schedule(spark, d).count()
     bad = {r.file_name for r in spark.read.json(paths["quarantine"]).collect()}
     assert bad == {f for f, w in _docs(d) if w is None}
-    # Rerun replaces the earlier output.
-    jobs.flatten_feed_to_files(spark, docs, f"{scratch_dir}/flat")
+    # A plain rerun refuses to write over the output; an overwrite run replaces it.
+    with pytest.raises(Exception):
+        jobs.flatten_feed_to_files(spark, docs, f"{scratch_dir}/flat")
+    jobs.flatten_feed_to_files(spark, docs, f"{scratch_dir}/flat", mode="overwrite")
     assert read_flat_reservations_json(spark, paths["reservations_array"]).count() == expect.count()
 
 
