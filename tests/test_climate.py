@@ -177,3 +177,13 @@ def test_split_and_selection(spark):
     assert r_train.count() + r_test.count() == obs.count()
     tmax = cl.select_observations(obs, measure="TMAX")
     assert tmax.where("measure <> 'TMAX'").count() == 0
+
+
+def test_new_stations_use_saved_centres(spark, scratch_dir):
+    d = data_dir("sf0.01")
+    stations = cl.located_stations(jobs.parsed_stations(spark, d))
+    model, assigned = models.cluster_stations(stations, k=4)
+    path = f"{scratch_dir}/station_model"
+    model.write().overwrite().save(path)
+    again = {r.sid: r.cluster for r in models.assign_stations(path, stations).collect()}
+    assert again == {r.sid: r.cluster for r in assigned.collect()}
