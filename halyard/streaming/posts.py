@@ -112,8 +112,16 @@ class PostStreamJob:
         return deduped.where(~F.col(END_MARKER)).drop(END_MARKER)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.per_batch(batch) if self.per_batch else batch
-        out.write.mode("overwrite").parquet(posixpath.join(self.output, f"batch={batch_id}"))
+        target = posixpath.join(self.output, f"batch={batch_id}")
+        if self.per_batch is None:
+            batch.write.mode("overwrite").parquet(target)
+            return
+        # The reshaping may read the batch more than once; keep it instead of recomputing it.
+        batch.persist()
+        try:
+            self.per_batch(batch).write.mode("overwrite").parquet(target)
+        finally:
+            batch.unpersist()
 
     def _ensure_control(self) -> None:
         try:
