@@ -49,20 +49,39 @@ def intraday_volatility(clean: DataFrame) -> DataFrame:
     )
 
 
+def _bucket() -> Column:
+    """Month of a quote row: the unit that splits one symbol's history across tasks."""
+    return F.date_format(F.col("dt"), "yyyy-MM")
+
+
+def _row_order() -> list[Column]:
+    """Order of a symbol's rows: by date, rows sharing a date by their figures."""
+    return [F.col("dt"), *[F.col(c) for c in FIGURES]]
+
+
 def overnight_volatility(clean: DataFrame) -> DataFrame:
     """Mean of ``100 * |close - next open| / close`` per symbol, largest first.
 
     "Next" is the symbol's next clean trading row, not the next calendar day.
     The symbol's last row has no partner; pairs with ``close = 0`` are skipped.
     Rows sharing a date are ordered by their figures, so reruns agree.
+
+    A symbol's history is split by month: ``lead`` runs within each
+    (symbol, month) and the last row of a month takes the open of the first
+    row of the symbol's next month, found from one row per month.  So even a
+    symbol holding most of the rows is spread over many tasks.
     """
-    w = Window.partitionBy("symbol").orderBy("dt", *FIGURES)
-    paired = clean.select(
-        "symbol", "close", F.lead("open").over(w).alias("next_open")
-    )
-    gap = _pct(F.abs(F.col("close") - F.col("next_open")), F.col("close"))
+    rows = clean.withColumn("bucket", _bucket())
+    within = Window.partitionBy("symbol", "bucket").orderBy(*_row_order())
+    paired = rows.select("symbol", "bucket", "close", F.lead("open").over(within).alias("next_open"))
+    firsts = rows.groupBy("symbol", "bucket").agg(F.min(F.struct(*_row_order())).alias("first"))
+    by_month = Window.partitionBy("symbol").orderBy("bucket")
+    carry = firsts.select("symbol", "bucket", F.lead("first.open").over(by_month).alias("carry_open"))
+    joined = paired.join(carry, ["symbol", "bucket"])
+    next_open = F.coalesce(F.col("next_open"), F.col("carry_open"))
+    gap = _pct(F.abs(F.col("close") - next_open), F.col("close"))
     return (
-        paired.groupBy("symbol")
+        joined.groupBy("symbol")
         .agg(F.avg(gap).alias("volatility_pct"))
         .orderBy(F.col("volatility_pct").desc_nulls_last(), "symbol")
     )
@@ -191,14 +210,24 @@ def max_drawdown(clean: DataFrame) -> DataFrame:
 
     ``max_drawdown_pct`` is the most negative ``100 * (close - peak) / peak``
     over the symbol's rows in date order (0 when the close never falls),
-    ``trough_dt`` the earliest date reaching it.  A running maximum over a
-    symbol-partitioned window, then one grouped minimum.
+    ``trough_dt`` the earliest date reaching it.  The running peak is a
+    running maximum within each (symbol, month), raised by the peak of all
+    earlier months from a per-symbol series of one row per month, so no task
+    holds a whole symbol.
     """
-    w = Window.partitionBy("symbol").orderBy("dt", *FIGURES).rowsBetween(Window.unboundedPreceding, 0)
-    drawn = clean.select("symbol", "dt", "close", F.max("close").over(w).alias("peak"))
-    dd = _pct(F.col("close") - F.col("peak"), F.col("peak"))
+    rows = clean.withColumn("bucket", _bucket())
+    within = Window.partitionBy("symbol", "bucket").orderBy(*_row_order()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    running = rows.select("symbol", "bucket", "dt", "close", F.max("close").over(within).alias("month_peak"))
+    month_max = rows.groupBy("symbol", "bucket").agg(F.max("close").alias("m"))
+    before = Window.partitionBy("symbol").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = month_max.select("symbol", "bucket", F.max("m").over(before).alias("earlier_peak"))
+    peak = F.greatest(F.col("month_peak"), F.col("earlier_peak"))
+    dd = _pct(F.col("close") - peak, peak)
     return (
-        drawn.select("symbol", "dt", dd.alias("dd"))
+        running.join(carry, ["symbol", "bucket"])
+        .select("symbol", "dt", dd.alias("dd"))
         .where(F.col("dd").isNotNull())
         .groupBy("symbol")
         .agg(F.min(F.struct("dd", "dt")).alias("m"))
