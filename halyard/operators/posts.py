@@ -162,12 +162,14 @@ def distinct_tags(counts: DataFrame) -> DataFrame:
 def sentiment_by_hashtag(scored: DataFrame) -> DataFrame:
     """Per tag and label: distinct posts carrying the tag with that label.
 
-    Distinct (tag, post) pairs are formed first, so the count needs no
-    separate distinct pass.
+    Each scored post contributes each of its distinct tags once
+    (``array_distinct`` within the row), so the count needs neither a join
+    back to the posts nor a distinct pass; the grouped count combines on the
+    map side, which keeps a tag used by a large share of posts cheap.
     """
-    tags = extract_hashtags(scored).select("post_id", "tag").dropDuplicates()
+    tags = F.array_distinct(F.filter(tx.tokens(F.col("text")), lambda t: t.startswith("#")))
     return (
-        tags.join(scored.select("post_id", "sentiment"), "post_id")
+        scored.select(F.explode(tags).alias("tag"), "sentiment")
         .groupBy("tag", "sentiment")
         .agg(F.count(F.lit(1)).alias("posts"))
     )

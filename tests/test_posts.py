@@ -201,3 +201,16 @@ def test_sentiment_compat_labels_empty_text(spark):
     df = spark.createDataFrame([(1, ""), (2, "good")], "post_id long, text string")
     got = {r.post_id: r.sentiment for r in po.score_sentiment(df, lex, compat=True).collect()}
     assert got == {1: "Very Negative", 2: "Positive"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sentiment_by_hashtag(spark, scale):
+    d = data_dir(scale)
+    posts, lex = _posts(d), _lexicon(d)
+    want = {}
+    for p in posts.values():
+        label = _sentiment(p["text"], lex)
+        for tag in {t for _, t in _tags(p["text"])}:
+            want[(tag, label)] = want.get((tag, label), 0) + 1
+    got = {(r.tag, r.sentiment): r.posts for r in jobs.sentiment_by_hashtag(spark, d).collect()}
+    assert got == want
