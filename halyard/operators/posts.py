@@ -141,15 +141,18 @@ def window_counts(tags: DataFrame, length: str, slide: str = "5 seconds", time_c
 def top_tags(counts: DataFrame, k: int = 10, key: str = "window_start", extra: tuple[str, ...] = ("window_end",)) -> DataFrame:
     """The ``k`` most frequent tags per window (count desc, tag asc), with the window's tag count.
 
-    The ``row_number`` filter plans as a group limit applied on the map side
-    before the shuffle, so at most ``k`` rows per window and task move; the
-    per-window tag count is a partially aggregated count joined back on the
-    window key (both sides are a few rows per window).
+    One shuffle by window: each row is one distinct tag of a window, so a
+    window's rows are bounded by its tag vocabulary, not by its posts, and the
+    sort behind the ranking spills if it must.
     """
     w = Window.partitionBy(key).orderBy(F.col("n").desc(), F.col("tag"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    totals = counts.groupBy(key).agg(F.count(F.lit(1)).alias("window_tags"))
-    return ranked.join(totals, key).select(key, *extra, "rank", "tag", "n", "window_tags")
+    whole = Window.partitionBy(key)
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .withColumn("window_tags", F.count(F.lit(1)).over(whole))
+        .where(F.col("rank") <= k)
+        .select(key, *extra, "rank", "tag", "n", "window_tags")
+    )
 
 
 def distinct_tags(counts: DataFrame) -> DataFrame:
