@@ -125,3 +125,28 @@ SELECT hour_start, CAST(rank AS INTEGER) AS rank, tag, n FROM (
         FROM ({EXTRACT_HASHTAGS_SQL}) GROUP BY 1, 2))
 WHERE rank <= 10
 """
+
+# Last-sentence lexicon sentiment per post (labels listed from score -2 to 2).
+POST_SENTIMENT_LABELLED_SQL = rf"""
+WITH p AS ({_POSTS_SQL}),
+s AS (SELECT *, list_filter(string_split_regex(coalesce(text, ''), '[.!?]+'),
+                            lambda x: regexp_matches(x, '[\p{{L}}\p{{N}}]')) AS sents FROM p),
+w AS (SELECT post_id, unnest(regexp_extract_all(lower(sents[-1]), '[\p{{L}}\p{{N}}]+')) AS word
+      FROM s WHERE len(sents) > 0),
+sc AS (SELECT w.post_id, sum(coalesce(l.score, 0)) AS score FROM w LEFT JOIN lexicon l USING (word)
+       GROUP BY w.post_id)
+SELECT s.post_id, s.ts, s.received_at, s.user_id, s.text,
+       CASE WHEN len(s.sents) > 0
+            THEN ['Very Negative', 'Negative', 'Neutral', 'Positive', 'Very Positive']
+                 [CAST(greatest(-2, least(2, coalesce(sc.score, 0))) AS INTEGER) + 3] END AS sentiment
+FROM s LEFT JOIN sc USING (post_id)
+"""
+
+POST_SENTIMENT_SQL = f"SELECT post_id, ts, sentiment FROM ({POST_SENTIMENT_LABELLED_SQL})"
+
+SENTIMENT_BY_HASHTAG_SQL = f"""
+SELECT tag, sentiment, count(*) AS posts FROM (
+  SELECT DISTINCT post_id, sentiment, unnest(string_split(coalesce(text, ''), ' ')) AS tag
+  FROM ({POST_SENTIMENT_LABELLED_SQL}))
+WHERE starts_with(tag, '#') GROUP BY tag, sentiment
+"""

@@ -160,6 +160,8 @@ SQL_CASES = [
     ("india_posts", jobs.INDIA_POSTS_SQL),
     ("post_lateness_report", jobs.POST_LATENESS_REPORT_SQL),
     ("approx_top_hashtags_hourly", jobs.APPROX_TOP_HASHTAGS_HOURLY_SQL),
+    ("post_sentiment", jobs.POST_SENTIMENT_SQL),
+    ("sentiment_by_hashtag", jobs.SENTIMENT_BY_HASHTAG_SQL),
 ]
 
 
