@@ -9,6 +9,8 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,12 +147,47 @@ def _with_features(df: DataFrame) -> DataFrame:
     return df.withColumns(fs.seasonal_columns(F.col("date")))
 
 
-def _eligible_temperature_rows(clustered: DataFrame, min_temp: int, min_precip: int) -> DataFrame:
-    eligible = eligible_clusters(clustered, min_temp, min_precip).select("cluster")
-    return (
-        clustered.where(F.col("measure").isin(*TEMPERATURE_MEASURES))
-        .join(eligible, "cluster", "left_semi")
-    )
+def _per_measure_fits(
+    clustered: DataFrame,
+    x1: Callable[[DataFrame], Column],
+    x2: Callable[[DataFrame], Column],
+    ok: Callable[[str], Column],
+    names: tuple[str, str],
+    min_temp: int,
+    min_precip: int,
+    extra: Callable[[Column], dict[str, Column]] = lambda on: {},
+) -> DataFrame:
+    """Two-feature OLS for TMAX and TMIN of every eligible cluster in one ``groupBy('cluster')``.
+
+    Each measure's moments see only its own rows (inputs are NULL elsewhere);
+    eligibility counts come from the same aggregate, and ``inline`` turns the
+    two measures into rows, so the whole fit is a single shuffle.  ``extra``
+    adds per-measure aggregates, named with the measure's prefix.
+    """
+    df = _with_features(clustered)
+    aggs = list(_count_aggregates())
+    for m in TEMPERATURE_MEASURES:
+        on = F.col("measure") == m
+        prefix = f"fit_{m.lower()}_"
+        aggs += fs.ols_moments(
+            F.when(on, F.col("value")), F.when(on, x1(df)), F.when(on, x2(df)), prefix=prefix
+        )
+        aggs += [c.alias(f"{prefix}{name}") for name, c in extra(on).items()]
+    agg = df.groupBy("cluster").agg(*aggs).where(_eligible(min_temp, min_precip))
+    fits = []
+    for m in TEMPERATURE_MEASURES:
+        prefix = f"fit_{m.lower()}_"
+        intercept, a, b = fs.ols_coefficients(ok(prefix), prefix=prefix)
+        fits.append(
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.col(f"{prefix}rows").alias("rows"),
+                intercept.alias("intercept"),
+                a.alias(names[0]),
+                b.alias(names[1]),
+            )
+        )
+    return agg.select("cluster", F.inline(F.array(*fits)))
 
 
 def seasonal_fit_harmonic(clustered: DataFrame, min_temp: int = 20, min_precip: int = 3) -> DataFrame:
@@ -159,20 +196,16 @@ def seasonal_fit_harmonic(clustered: DataFrame, min_temp: int = 20, min_precip:
     Closed-form OLS from one grouped aggregate; NULL when the (sin, cos)
     covariance determinant shows a singular fit (e.g. one or two dates).
     """
-    rows = _with_features(_eligible_temperature_rows(clustered, min_temp, min_precip))
-    moments = rows.groupBy("cluster", "measure").agg(
-        *fs.ols_moments(F.col("value"), F.col("sin_doy"), F.col("cos_doy"))
-    )
-    intercept, a, b = fs.ols_coefficients(fs.harmonic_ok())
-    return moments.select(
-        "cluster",
-        "measure",
-        "rows",
-        intercept.alias("intercept"),
-        a.alias("coef_sin"),
-        b.alias("coef_cos"),
-        F.hypot(a, b).alias("amplitude"),
+    fits = _per_measure_fits(
+        clustered,
+        lambda df: F.col("sin_doy"),
+        lambda df: F.col("cos_doy"),
+        fs.harmonic_ok,
+        ("coef_sin", "coef_cos"),
+        min_temp,
+        min_precip,
     )
+    return fits.withColumn("amplitude", F.hypot("coef_sin", "coef_cos"))
 
 
 def seasonal_amplitude(clustered: DataFrame, min_temp: int = 20, min_precip: int = 3) -> DataFrame:
@@ -186,20 +219,15 @@ def seasonal_fit_quadratic(clustered: DataFrame, min_temp: int = 20, min_precip:
     NULL coefficients when fewer than three distinct days of year occur.  The
     distinct days are collected as a set, bounded by 366 per group.
     """
-    rows = _with_features(_eligible_temperature_rows(clustered, min_temp, min_precip))
-    x1, x2 = F.col("doy").cast("double"), F.col("doy_sq").cast("double")
-    moments = rows.groupBy("cluster", "measure").agg(
-        *fs.ols_moments(F.col("value"), x1, x2),
-        F.size(F.collect_set("doy")).alias("distinct_days"),
-    )
-    intercept, a, b = fs.ols_coefficients(F.col("distinct_days") >= 3)
-    return moments.select(
-        "cluster",
-        "measure",
-        "rows",
-        intercept.alias("intercept"),
-        a.alias("coef_doy"),
-        b.alias("coef_doy_sq"),
+    return _per_measure_fits(
+        clustered,
+        lambda df: F.col("doy").cast("double"),
+        lambda df: F.col("doy_sq").cast("double"),
+        lambda prefix: F.col(f"{prefix}days") >= 3,
+        ("coef_doy", "coef_doy_sq"),
+        min_temp,
+        min_precip,
+        extra=lambda on: {"days": F.size(F.collect_set(F.when(on, F.col("doy"))))},
     )
 
 
