@@ -122,7 +122,8 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is one multi-line document; reading it as text keeps malformed
     files as rows that can be reported instead of failing the scan.
     """
-    return spark.read.option("wholetext", True).text(path).select(
+    # text() has its own wholetext argument, which takes precedence over an option.
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
     )
 

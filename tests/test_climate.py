@@ -187,3 +187,19 @@ def test_new_stations_use_saved_centres(spark, scratch_dir):
     model.write().overwrite().save(path)
     again = {r.sid: r.cluster for r in models.assign_stations(path, stations).collect()}
     assert again == {r.sid: r.cluster for r in assigned.collect()}
+
+
+def test_observation_csv_tolerates_surplus_fields(spark, scratch_dir):
+    from halyard.sources.stations import parse_observations, read_observation_csv
+
+    # Made-up records: flags and time after the value, one record with extra fields, one bad date.
+    text = "ZZ000000001,19000101,TMAX,125,,,X,0700\nZZ000000001,19000229,TMIN,-5\nZZ000000002,19000102,PRCP,0,T,,X,0800,extra\n"
+    path = f"{scratch_dir}/obs.csv"
+    with open(path, "w") as fh:
+        fh.write(text)
+    rows = parse_observations(read_observation_csv(spark, path)).collect()
+    assert [tuple(r) for r in rows] == [
+        ("ZZ000000001", dt.date(1900, 1, 1), "TMAX", 125.0),
+        ("ZZ000000001", None, "TMIN", -5.0),
+        ("ZZ000000002", dt.date(1900, 1, 2), "PRCP", 0.0),
+    ]

@@ -254,3 +254,23 @@ def test_cost_and_date_text(spark):
     import datetime as dt
     assert [r.c for r in got] == [120.0, 120.0, 120.0, None, None]
     assert [r.d for r in got] == [dt.date(2024, 5, 1), dt.date(2024, 5, 1), None, None, None]
+
+
+def test_feed_read_from_delivered_files(spark, scratch_dir):
+    import os
+
+    from halyard.sources.events import read_feed_files
+
+    d = data_dir("sf0.1")
+    folder = f"{scratch_dir}/feed_files"
+    os.makedirs(folder, exist_ok=True)
+    bodies = {}
+    for r in pq.read_table(f"{d}/event_feed.parquet").to_pylist():
+        name = r["file_name"].replace("/", "_")
+        bodies[name] = r["body"]
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(r["body"])
+    docs = read_feed_files(spark, folder)
+    got = {os.path.basename(r.file_name): (r.valid, r.events) for r in ev.validate_feed(docs).collect()}
+    want = {r.file_name.replace("/", "_"): (r.valid, r.events) for r in jobs.event_feed_validation(spark, d).collect()}
+    assert got == want
