@@ -43,21 +43,33 @@ POST_SCHEMA = T.StructType(
 DEFAULT_LATENESS = "3 hours"
 END_MARKER = "_end_of_input"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keeps operator state in RocksDB on local disk instead of on the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
-    """Start a streaming query whose shuffles and state use ``partitions`` partitions.
+def start_with_partitions(
+    spark: SparkSession, writer, partitions: int | None, state_store: str = ROCKSDB_PROVIDER
+):
+    """Start a streaming query with ``partitions`` state partitions and the given state store.
 
-    The query keeps its own copy of the session settings, so the session's
-    value is restored right after the start.
+    Both settings are fixed in the query's checkpoint at its first start.  The
+    query keeps its own copy of the session settings, so the session's values
+    are restored right after the start.
     """
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(n))
+    settings = {_SHUFFLE_PARTITIONS: str(n), _STATE_PROVIDER: state_store}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 class PostStreamJob:
@@ -65,7 +77,9 @@ class PostStreamJob:
 
     ``build`` turns the de-duplicated post stream into the stream to write;
     ``per_batch`` (optional) reshapes each emitted micro-batch before it is
-    written, e.g. to rank the rows of closed windows.
+    written, e.g. to rank the rows of closed windows.  State lives in RocksDB
+    by default (bounded memory); small feeds may pass the heap-based provider
+    class as ``state_store``.
     """
 
     def __init__(
@@ -80,6 +94,7 @@ class PostStreamJob:
         output_mode: str = "append",
         files_per_batch: int = 1,
         state_partitions: int | None = None,
+        state_store: str = ROCKSDB_PROVIDER,
     ):
         self.spark = spark
         self.landing = landing
@@ -91,6 +106,7 @@ class PostStreamJob:
         self.output_mode = output_mode
         self.files_per_batch = files_per_batch
         self.state_partitions = state_partitions
+        self.state_store = state_store
         self.control = posixpath.join(work_dir, "control")
         self.checkpoint = posixpath.join(work_dir, "checkpoint")
         self.output = posixpath.join(work_dir, "output")
@@ -131,7 +147,7 @@ class PostStreamJob:
             .foreachBatch(self._write_batch)
             .trigger(availableNow=True)
         )
-        start_with_partitions(self.spark, writer, self.state_partitions).awaitTermination()
+        start_with_partitions(self.spark, writer, self.state_partitions, self.state_store).awaitTermination()
 
     def close_windows(self, until: _dt.datetime | None = None) -> None:
         """Declare that no more posts older than ``until`` (default: now) will arrive.
