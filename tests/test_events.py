@@ -274,3 +274,54 @@ def test_feed_read_from_delivered_files(spark, scratch_dir):
     got = {os.path.basename(r.file_name): (r.valid, r.events) for r in ev.validate_feed(docs).collect()}
     want = {r.file_name.replace("/", "_"): (r.valid, r.events) for r in jobs.event_feed_validation(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_unwrap_and_per_city_groups(spark, scale):
+    d = data_dir(scale)
+    want_unwrap = sorted((f, e.get("event_id"), json.dumps(e.get("reserved"), sort_keys=True),
+                          json.dumps(e.get("schedule"), sort_keys=True)) for f, _, _, e in _elements(d))
+
+    def as_json(v):
+        if v is None:
+            return "null"
+        return json.dumps(v.asDict(recursive=True) if hasattr(v, "asDict") else
+                          {k: [x.asDict() for x in lst] for k, lst in v.items()}, sort_keys=True)
+
+    got_unwrap = sorted((r.file_name, r.event_id, as_json(r.reserved), as_json(r.schedule))
+                        for r in jobs.event_unwrap(spark, d).collect())
+    assert got_unwrap == want_unwrap
+    c, w = _groups(d, "confirmed"), _groups(d, "waitlist")
+    want_c = {k: (sorted(((x.get("address"), x.get("slots")) for x in v), key=_detail_key), _sum(x.get("slots") for x in v))
+              for k, v in c.items()}
+    got_c = {(r.event_id, r.city): ([(x.address, x.slots) for x in r.details], r.total_confirmed_slots)
+             for r in jobs.confirmed_by_city(spark, d).collect()}
+    assert got_c == want_c
+    want_w = {k: _sum(x.get("slots") for x in v) for k, v in w.items()}
+    assert {(r.event_id, r.city): r.total_waitlist_slots for r in jobs.waitlist_by_city(spark, d).collect()} == want_w
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_nest_parts(spark, scale):
+    d = data_dir(scale)
+    res, sch = _flat(d)
+    sched = defaultdict(lambda: defaultdict(list))
+    for r in sch:
+        if r["event_id"] is not None and r["city"]:
+            sched[r["event_id"]][r["city"]].append((r["date"], r["cost"]))
+    want_s = {e: {c: [(co, da) for da, co in sorted(v, key=_nkey)] for c, v in m.items()} for e, m in sched.items()}
+    got_s = {r.event_id: {k: [tuple(x) for x in v] for k, v in r.schedule.items()}
+             for r in jobs.nest_schedule(spark, d).collect()}
+    assert got_s == want_s
+    conf, wait = defaultdict(list), defaultdict(list)
+    for r in res:
+        if r["event_id"] is None:
+            continue
+        if r["confirmed_city"]:
+            conf[r["event_id"]] += [(r["confirmed_city"], x["address"], x["slots"]) for x in r["details"] or []]
+        if r["waitlist_city"]:
+            wait[r["event_id"]].append((r["waitlist_city"], r["total_waitlist_slots"]))
+    got_c = {r.event_id: [tuple(x) for x in r.confirmed] for r in jobs.nest_confirmed(spark, d).collect()}
+    assert got_c == {k: sorted(v, key=_nkey) for k, v in conf.items() if v}
+    got_w = {r.event_id: [tuple(x) for x in r.waitlist] for r in jobs.nest_waitlist(spark, d).collect()}
+    assert got_w == {k: sorted(v, key=_nkey) for k, v in wait.items()}
