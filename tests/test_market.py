@@ -147,3 +147,14 @@ def test_combine_and_views(spark):
     assert combine([a, b], distinct=True).count() == 2
     register_views(spark, {"combined_view": combine([a, b])})
     assert spark.sql("SELECT count(*) AS n FROM combined_view").first().n == 4
+
+
+def test_command_line_runner(spark, scratch_dir):
+    from halyard import cli
+
+    assert "market.best_symbol_per_month" in cli.jobs() and "posts.post_sentiment" in cli.jobs()
+    out = f"{scratch_dir}/cli_best"
+    cli.main(["best_symbol_per_month", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == jobs.best_symbol_per_month(spark, data_dir("sf0.001")).count()
+    with pytest.raises(Exception):
+        cli.main(["best_symbol_per_month", data_dir("sf0.001"), out])
