@@ -103,6 +103,7 @@ def test_station_line_edge_cases(spark):
 
 
 def _planted(spark, fn, days):
+    # Made-up observations following a known curve, for coefficient recovery.
     rows = []
     for d in days:
         date = dt.date(2023, 1, 1) + dt.timedelta(days=d - 1)
@@ -131,6 +132,7 @@ def test_planted_harmonic_and_quadratic(spark):
 
 
 def test_eligibility_thresholds(spark):
+    # Made-up clusters with row counts at and just under each threshold.
     rows = []
     for cluster, (a, b, c) in enumerate([(20, 20, 3), (19, 20, 3), (20, 19, 3), (20, 20, 2)]):
         for m, n in (("TMAX", a), ("TMIN", b), ("PRCP", c)):
@@ -141,6 +143,7 @@ def test_eligibility_thresholds(spark):
 
 
 def test_regression_metrics_by_hand(spark):
+    # Made-up labels 1..4 against predictions 1, 2, 3, 6.
     pred = spark.createDataFrame(
         [(1, 1.0, 1.0, 1.0), (1, 2.0, 2.0, 2.0), (1, 3.0, 3.0, 3.0), (1, 4.0, 6.0, 6.0)],
         "cluster int, value double, pq double, ph double",

@@ -141,6 +141,7 @@ def test_monthly_compat(spark):
 def test_combine_and_views(spark):
     from halyard.sources.tables import combine, register_views
 
+    # Made-up frames with the same columns in different order.
     a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
     b = spark.createDataFrame([("x", 1), ("y", 2)], "v string, k int")
     assert combine([a, b]).count() == 4

@@ -199,6 +199,7 @@ def test_model_scorer_hook(spark):
 
 
 def test_sentiment_compat_labels_empty_text(spark):
+    # Made-up one-word lexicon and posts.
     lex = spark.createDataFrame([("good", 1)], "word string, score int")
     df = spark.createDataFrame([(1, ""), (2, "good")], "post_id long, text string")
     got = {r.post_id: r.sentiment for r in po.score_sentiment(df, lex, compat=True).collect()}
