@@ -154,8 +154,9 @@ class PostStreamJob:
 
         Writes a marker row into the job's control folder and processes it, so
         every window ending before ``until`` minus the lateness is emitted.
+        A naive ``until`` is read in the session time zone.
         """
-        until = until or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        until = until or _dt.datetime.now(_dt.timezone.utc)
         marker = self.spark.createDataFrame([(None, until, until, None, None)], POST_SCHEMA)
         marker.write.mode("append").parquet(self.control)
         # The marker batch moves the watermark; the run then evicts the closed windows.
