@@ -338,7 +338,8 @@ LEFT JOIN ({SEASONAL_AMPLITUDE_SQL}) n ON n.cluster = p.cluster AND n.measure =
 """
 
 SEASONAL_FEATURES_SQL = f"""
-SELECT sid, date, measure, value, dayofyear(date) AS doy, dayofyear(date) * dayofyear(date) AS doy_sq,
+SELECT sid, date, measure, value, CAST(dayofyear(date) AS INTEGER) AS doy,
+       CAST(dayofyear(date) * dayofyear(date) AS INTEGER) AS doy_sq,
        sin(2 * pi() * dayofyear(date) / 365) AS sin_doy, cos(2 * pi() * dayofyear(date) / 365) AS cos_doy
 FROM ({_CLEAN_OBS})
 """
