@@ -197,3 +197,47 @@ FROM (
 WHERE city_key <> ''
 GROUP BY city_key
 """
+
+# Feed documents in DuckDB: valid documents and their wrapper objects.
+_DOCUMENTS_SQL = """
+SELECT file_name, wrappers,
+       wrappers IS NOT NULL
+       AND len(wrappers) = len(list_filter(wrappers, lambda x: json_type(x) = 'OBJECT'
+                                           AND json_type(x -> 'event_data') = 'ARRAY')) AS valid
+FROM (SELECT file_name,
+             CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' THEN [CAST(body AS JSON)]
+                  WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+                  THEN CAST(CAST(body AS JSON) AS JSON[]) END AS wrappers
+      FROM event_feed)
+"""
+
+_ELEMENTS_SQL = f"""
+SELECT file_name, unnest(CAST(wr -> 'event_data' AS JSON[])) AS ev
+FROM (SELECT file_name, unnest(wrappers) AS wr FROM ({_DOCUMENTS_SQL}) WHERE valid)
+"""
+
+EVENT_FEED_VALIDATION_SQL = f"""
+SELECT file_name, coalesce(valid, false) AS valid,
+       CASE WHEN valid THEN CAST(list_sum(list_transform(wrappers, lambda x: json_array_length(x -> 'event_data')))
+                                 AS BIGINT) END AS events,
+       CASE WHEN valid THEN CAST(len(list_distinct(list_filter(flatten(list_transform(wrappers,
+            lambda x: list_transform(CAST(x -> 'event_data' AS JSON[]), lambda e: e ->> 'event_id'))),
+            lambda i: i IS NOT NULL))) AS BIGINT) END AS distinct_event_ids
+FROM ({_DOCUMENTS_SQL})
+"""
+
+FLATTEN_SCHEDULE_SQL = f"""
+SELECT event_id, city, entry ->> 'cost' AS cost, entry ->> 'date' AS date FROM (
+  SELECT event_id, city,
+         unnest(CAST(json_extract(sched, '/' || replace(replace(city, '~', '~0'), '/', '~1')) AS JSON[])) AS entry
+  FROM (SELECT ev ->> 'event_id' AS event_id, ev -> 'schedule' AS sched,
+               unnest(json_keys(ev -> 'schedule')) AS city
+        FROM ({_ELEMENTS_SQL}) WHERE json_type(ev -> 'schedule') = 'OBJECT'))
+"""
+
+WAITLIST_BY_CITY_SQL = f"""
+SELECT event_id, city, CAST(sum(slots) AS BIGINT) AS total_waitlist_slots FROM (
+  SELECT ev ->> 'event_id' AS event_id, wl ->> 'city' AS city, CAST(wl ->> 'slots' AS BIGINT) AS slots
+  FROM (SELECT ev, unnest(CAST(ev -> 'reserved' -> 'waitlist' AS JSON[])) AS wl FROM ({_ELEMENTS_SQL})))
+GROUP BY event_id, city
+"""

@@ -325,3 +325,12 @@ def test_nest_parts(spark, scale):
     assert got_c == {k: sorted(v, key=_nkey) for k, v in conf.items() if v}
     got_w = {r.event_id: [tuple(x) for x in r.waitlist] for r in jobs.nest_waitlist(spark, d).collect()}
     assert got_w == {k: sorted(v, key=_nkey) for k, v in wait.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
+@pytest.mark.parametrize("name", ["event_feed_validation", "flatten_schedule", "waitlist_by_city"])
+def test_feed_queries_against_sql(spark, scale, name):
+    from tests.oracle import assert_same, duck
+
+    d = data_dir(scale)
+    assert_same(getattr(jobs, name)(spark, d), duck(d), getattr(jobs, f"{name.upper()}_SQL"))
