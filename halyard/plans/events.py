@@ -241,3 +241,57 @@ SELECT event_id, city, CAST(sum(slots) AS BIGINT) AS total_waitlist_slots FROM (
   FROM (SELECT ev, unnest(CAST(ev -> 'reserved' -> 'waitlist' AS JSON[])) AS wl FROM ({_ELEMENTS_SQL})))
 GROUP BY event_id, city
 """
+
+_SIDE_ENTRIES_SQL = f"""
+SELECT ev ->> 'event_id' AS event_id, 'c' AS side, x ->> 'city' AS city, x ->> 'address' AS address,
+       CAST(x ->> 'slots' AS BIGINT) AS slots
+FROM (SELECT ev, unnest(CAST(ev -> 'reserved' -> 'confirmed' AS JSON[])) AS x FROM ({_ELEMENTS_SQL}))
+UNION ALL
+SELECT ev ->> 'event_id', 'w', x ->> 'city', NULL, CAST(x ->> 'slots' AS BIGINT)
+FROM (SELECT ev, unnest(CAST(ev -> 'reserved' -> 'waitlist' AS JSON[])) AS x FROM ({_ELEMENTS_SQL}))
+"""
+
+CONFIRMED_BY_CITY_SQL = f"""
+SELECT event_id, city,
+       list({{'address': address, 'slots': slots}} ORDER BY address NULLS FIRST, slots NULLS FIRST) AS details,
+       CAST(sum(slots) AS BIGINT) AS total_confirmed_slots
+FROM ({_SIDE_ENTRIES_SQL}) WHERE side = 'c' GROUP BY event_id, city
+"""
+
+FLATTEN_RESERVATIONS_SQL = f"""
+SELECT event_id,
+       CASE WHEN has_c THEN city END AS confirmed_city,
+       CASE WHEN has_c THEN details END AS details,
+       total_confirmed_slots,
+       CASE WHEN has_w THEN city END AS waitlist_city,
+       total_waitlist_slots
+FROM (
+  SELECT event_id, city, bool_or(side = 'c') AS has_c, bool_or(side = 'w') AS has_w,
+         list({{'address': address, 'slots': slots}} ORDER BY address NULLS FIRST, slots NULLS FIRST)
+           FILTER (WHERE side = 'c') AS details,
+         CAST(sum(slots) FILTER (WHERE side = 'c') AS BIGINT) AS total_confirmed_slots,
+         CAST(sum(slots) FILTER (WHERE side = 'w') AS BIGINT) AS total_waitlist_slots
+  FROM ({_SIDE_ENTRIES_SQL})
+  GROUP BY event_id, city, CASE WHEN city IS NULL THEN side END)
+"""
+
+FLATTEN_RESERVATIONS_CONFIRMED_SIDE_SQL = f"SELECT * FROM ({FLATTEN_RESERVATIONS_SQL}) WHERE confirmed_city IS NOT NULL"
+FLATTEN_RESERVATIONS_WAITLIST_SIDE_SQL = f"SELECT * FROM ({FLATTEN_RESERVATIONS_SQL}) WHERE waitlist_city IS NOT NULL"
+
+_LATEST_SQL = f"""
+SELECT ev FROM (
+  SELECT file_name, wpos, generate_subscripts(CAST(wr -> 'event_data' AS JSON[]), 1) AS epos,
+         unnest(CAST(wr -> 'event_data' AS JSON[])) AS ev
+  FROM (SELECT file_name, generate_subscripts(wrappers, 1) AS wpos, unnest(wrappers) AS wr
+        FROM ({_DOCUMENTS_SQL}) WHERE valid))
+WHERE ev ->> 'event_id' IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ev ->> 'event_id' ORDER BY file_name DESC, wpos DESC, epos DESC) = 1
+"""
+
+CITY_SLOT_TOTALS_SQL = f"""
+SELECT city, CAST(coalesce(sum(slots) FILTER (WHERE side = 'c'), 0) AS BIGINT) AS confirmed_slots,
+       CAST(coalesce(sum(slots) FILTER (WHERE side = 'w'), 0) AS BIGINT) AS waitlist_slots,
+       count(DISTINCT event_id) AS events
+FROM ({_SIDE_ENTRIES_SQL.replace(_ELEMENTS_SQL, _LATEST_SQL)})
+WHERE city IS NOT NULL GROUP BY city
+"""

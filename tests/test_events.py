@@ -328,7 +328,9 @@ def test_nest_parts(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
-@pytest.mark.parametrize("name", ["event_feed_validation", "flatten_schedule", "waitlist_by_city"])
+@pytest.mark.parametrize("name", ["event_feed_validation", "flatten_schedule", "waitlist_by_city", "confirmed_by_city",
+                                  "flatten_reservations", "flatten_reservations_confirmed_side",
+                                  "flatten_reservations_waitlist_side", "city_slot_totals"])
 def test_feed_queries_against_sql(spark, scale, name):
     from tests.oracle import assert_same, duck
 
