@@ -66,13 +66,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of every text of a string column; ``lower`` folds A-Z."""
+def split_words(column: pa.Array, lower: bool = False, separator: np.ndarray = SEPARATOR) -> Words:
+    """Find and hash the words of every text of a string column; ``lower`` folds A-Z, ``separator`` marks the bytes between words."""
     data, offsets = text_bytes(column)
     if lower:
         data = LOWER[data]
     inside = np.empty(len(data) + 1, bool)
-    np.logical_not(SEPARATOR[data], out=inside[:-1])
+    np.logical_not(separator[data], out=inside[:-1])
     inside[-1] = False
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -84,10 +84,10 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     closes[cuts] = True
     stops = np.flatnonzero(closes)
     ends = stops[np.searchsorted(stops, starts, side="right")]
-    return Words(data, starts, ends, _hash_ranges(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, hash_ranges(data, starts, ends), np.searchsorted(starts, offsets))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash ``data[start:end]`` of each word by differences of a running polynomial sum."""
     out = np.empty(len(starts), np.uint64)
     at = 0
