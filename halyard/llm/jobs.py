@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm import bpe, fingerprints, html, toxicity
+from halyard.llm import bpe, fingerprints, html, near_duplicates, sharding, toxicity
 from halyard.sources.tables import read_table
 
 
@@ -53,3 +53,23 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document before and after half of it is replaced, in hexadecimal."""
     compared = fingerprints.compare_with_next(_documents(spark, data_dir))
     return compared.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Every document in its place of a uniform shuffle over shards of equal row counts."""
+    placed = sharding.shuffle_into_shards(_documents(spark, data_dir), shards)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and whether the document is the one that stays."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
