@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm import bpe, fingerprints, html, near_duplicates, sharding, toxicity
+from halyard.llm import bpe, fingerprints, html, near_duplicates, repeated_phrases, sharding, toxicity
 from halyard.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> D
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether the document is the one that stays."""
     return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the rest."""
+    rest = repeated_phrases.remove_repeated_passages(_documents(spark, data_dir))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -6,15 +6,16 @@ values that each node picks, so that similar classes meet in small nodes, where
 all of them are compared.  Links found by the sketches are confirmed on the full
 shingle sets.
 
-A node that stays large is mostly one group of near copies.  Its members are
-compared with one of them, drawn at random; once all are connected the node is
-settled, and otherwise it branches again.  What is still open after the last
-level is compared in full with whatever it is not connected to yet.
+Members of a node are first compared with one of them, drawn at random, which
+connects most near copies at once; only pairs that are not connected yet are
+compared after that.  A node that stays large is mostly one group of near copies:
+if only a few members stand outside the group, they are compared with all others,
+and otherwise the node branches again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 
 from halyard.llm.words import mix, shingles, slices, split_words
 
-#: Minwise values of a sketch, trees, and values that each node picks.
-VALUES, TREES, PICKS = 64, 6, 2
+#: Minwise values of a sketch, and trees, each of which starts from one of them.
+VALUES, ROOTS = 64, 12
+#: Paths on which a large node branches, and values that each of them follows.  Of two texts
+#: of similarity 0.75, one path keeps 42 % together, so one node 80 % and all roots nearly all.
+PATHS, STEPS = 3, 3
 #: Members of a node that are compared all with all.
 SMALL = 40
 LEVELS = 8
@@ -92,7 +96,7 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _branch(members: DataFrame, level: int) -> DataFrame:
-    """The child nodes of each member (node, id, values): (node, id, bits), with a 4-bit form of the sketch."""
+    """The child nodes of each member (node, id, team, values): (node, id, team, bits), with a 4-bit form of the sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,15 +106,18 @@ def _branch(members: DataFrame, level: int) -> DataFrame:
             nodes = batch.column("node").to_numpy().astype(np.uint64)
             low = (values & 15).astype(np.uint8)
             bits = _fixed(low[:, ::2] << 4 | low[:, 1::2])
-            for pick in range(PICKS * TREES if level == 0 else PICKS):
-                draw = mix(nodes + np.uint64(level))
-                at = ((draw + np.uint64(5 * pick)) % np.uint64(VALUES)).astype(np.int64)
-                # Below the roots a node picks 4/3 values on average, so that only pairs of similarity 0.75 or more hold out.
-                took = np.flatnonzero((draw >> np.uint64(40)) % np.uint64(3) == 0) if level and pick else np.arange(len(values))
-                child = mix(mix(nodes[took] + np.uint64(pick + 1)) + values[took, at[took]]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(child), batch.column("id").take(pa.array(took)), bits.take(pa.array(took))], names=["node", "id", "bits"])
+            draw = mix(nodes + np.uint64(level))
+            rows = np.arange(len(values))
+            for path in range(ROOTS if level == 0 else PATHS):
+                child = nodes + np.uint64(path + 1)
+                for step in range(1 if level == 0 else STEPS):
+                    at = (draw + np.uint64(5 * (path * STEPS + step))) % np.uint64(VALUES)  # other values for each path
+                    child = mix(mix(child) + values[rows, at.astype(np.int64)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(child.astype(np.int64)), batch.column("id"), batch.column("team"), bits], names=["node", "id", "team", "bits"]
+                )
 
-    return members.mapInArrow(run, "node bigint, id binary, bits binary")
+    return members.mapInArrow(run, "node bigint, id binary, team bigint, bits binary")
 
 
 def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -121,18 +128,19 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _likely_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among the members listed for each small node."""
+    """Likely pairs of different teams among the members listed for each small node."""
     for whole in batches:
         for at in range(0, len(whole), 2000):
             lists = whole.column("members").slice(at, 2000)
             flat = lists.flatten()
-            ids, bits = flat.field("id"), _matrix(flat.field("bits"), np.uint8)
+            ids, bits, team = flat.field("id"), _matrix(flat.field("bits"), np.uint8), flat.field("team").to_numpy()
             node = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             left, right = [], []
             for step in range(1, SMALL):
                 a = np.flatnonzero(node[:-step] == node[step:])
                 if not len(a):
                     break
+                a = a[team[a] != team[a + step]]
                 a = a[_likeness(bits[a], bits[a + step]) >= LIKELY]
                 left.append(a)
                 right.append(a + step)
@@ -151,8 +159,8 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 _PAIR = "a binary, b binary"
 
 
-def _confirm(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough; ``texts`` gives one text (id, text) for each class in them."""
+def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough, by the text (id, text) of each class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,9 +170,8 @@ def _confirm(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], size: in
                 union = np.array([len(a) + len(b) for a, b in zip(*sets, strict=True)]) - common
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().checkpoint()
-    text = texts(distinct)
-    with_texts = distinct.join(text.toDF("a", "a_text"), "a").join(text.toDF("b", "b_text"), "b")
+    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    with_texts = distinct.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
     return with_texts.mapInArrow(run, _PAIR).checkpoint()
 
 
@@ -204,40 +211,63 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
         .select("id", "values", "least_id", "row.*").checkpoint()
     )
 
-    def texts(pairs: DataFrame) -> DataFrame:
-        """One text for each class in a pair."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id").select("id", "doc_id", "text_key").alias("w")
-        rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").alias("d")
-        same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
-        return rows.join(wanted, same_row).groupBy("w.id").agg(F.first("text").alias("text"))
-
-    links = None
-    active = classes.select(F.lit(0).cast("bigint").alias("node"), "id", "values")
-    for level in range(LEVELS):
+    def place(active: DataFrame, level: int) -> DataFrame:
+        """Members by node, each with the size of the node and a random member that leads it."""
         members = _branch(active, level)
-        nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "id"), "id", "bits")).alias("lead")).where("size > 1")
-        placed = members.join(nodes, "node").checkpoint()
+        lead = F.min(F.struct(F.xxhash64("node", "id"), "id", "team", "bits")).alias("lead")
+        nodes = members.groupBy("node").agg(F.count("*").alias("size"), lead).where("size > 1")
+        return members.join(nodes, "node").checkpoint()
+
+    def to_leads(placed: DataFrame) -> DataFrame:
+        pairs = placed.where("team != lead.team").select(F.col("lead.id").alias("a"), F.col("lead.bits").alias("a_bits"), F.col("id").alias("b"), F.col("bits").alias("b_bits"))
+        return pairs.mapInArrow(_likely_pairs, _PAIR)
+
+    def among_few(placed: DataFrame) -> DataFrame:
+        lists = placed.where(F.col("size") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("id", "team", "bits")).alias("members"))
+        return lists.select("members").mapInArrow(_likely_in_lists, _PAIR)
+
+    def with_teams(members: DataFrame, components: DataFrame) -> DataFrame:
+        """Members with a hash of the component they belong to so far."""
+        return members.drop("team").join(components, "id", "left").withColumn("team", F.xxhash64(F.coalesce("component", "id"))).drop("component")
+
+    placed = place(classes.select(F.lit(0).cast("bigint").alias("node"), "id", F.xxhash64("id").alias("team"), "values"), 0)
+    # One text for each class that may have a link: later pairs are all among these.
+    likely = to_leads(placed).unionByName(among_few(placed)).where("a != b").distinct().checkpoint()
+    wanted = (
+        likely.select(F.explode(F.array("a", "b")).alias("id"))
+        .unionByName(placed.where(F.col("size") > SMALL).select("id")).distinct()
+        .join(classes, "id").select("id", "doc_id", "text_key").alias("w")
+    )
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").alias("d")
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
+    texts = rows.join(wanted, same_row).select("w.id", "text").dropDuplicates(["id"]).checkpoint()
+
+    links = _confirm(to_leads(placed), texts, size, percent)
+    components = connected_components(links)
+    for level in range(LEVELS + 1):
+        if level:
+            placed = place(active, level)
+            links = links.unionByName(_confirm(to_leads(placed), texts, size, percent))
+            components = connected_components(links)
+        placed = with_teams(placed, components).checkpoint()
+        pairs = among_few(placed)
         large = placed.where(F.col("size") > SMALL)
-        lists = placed.where(F.col("size") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("id", "bits")).alias("members"))
-        stars = large.select(F.col("lead.id").alias("a"), F.col("lead.bits").alias("a_bits"), F.col("id").alias("b"), F.col("bits").alias("b_bits"))
-        likely = lists.select("members").mapInArrow(_likely_in_lists, _PAIR).unionByName(stars.mapInArrow(_likely_pairs, _PAIR))
-        found = _confirm(likely, texts, size, percent)
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        if large.isEmpty():
-            break
-        group = F.coalesce("component", "id")
-        large = large.select("node", "id", "bits").join(components, "id", "left").withColumn("component", group)
-        unsettled = large.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("node")
-        rest = large.join(unsettled, "node", "leftsemi").checkpoint()
-        if rest.isEmpty():
+        teams = large.where("id = lead.id").groupBy("node").agg(F.first("team").alias("lead_team"))
+        large = large.join(teams, "node")
+        outside = F.col("team") != F.col("lead_team")
+        strays = large.where(outside).groupBy("node").agg(F.count("*").alias("strays"))
+        large = large.join(strays, "node").checkpoint()  # a node without strays is settled
+        few = large if level == LEVELS else large.where(F.col("strays") <= SMALL)
+        stray = few.where(outside).select("node", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("team").alias("a_team"))
+        met = stray.join(few.select("node", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "team"), "node").where("a_team != team")
+        pairs = pairs.unionByName(met.select("a", "a_bits", "b", "b_bits").mapInArrow(_likely_pairs, _PAIR))
+        links = links.unionByName(_confirm(pairs, texts, size, percent))
+        rest = large.where(F.col("strays") > SMALL)
+        if level == LEVELS or rest.isEmpty():
             break
-        active = rest.select("node", "id").join(classes, "id").select("node", "id", "values")
-    else:
-        other = rest.select("node", F.col("id").alias("b"), F.col("bits").alias("b_bits"), F.col("component").alias("other"))
-        pairs = rest.withColumnsRenamed({"id": "a", "bits": "a_bits"}).join(other, "node").where("component < other")
-        links = links.unionByName(_confirm(pairs.select("a", "a_bits", "b", "b_bits").mapInArrow(_likely_pairs, _PAIR), texts, size, percent))
         components = connected_components(links)
+        active = with_teams(rest.select("node", "id"), components).join(classes, "id").select("node", "id", "team", "values")
+    components = connected_components(links)
 
     grouped = classes.select("id", "least_id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -137,3 +137,55 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20, rows: int =
         to = min(at + rows, max(at + 1, int(np.searchsorted(ends, done + limit, side="right"))))
         yield batch.slice(at, to - at)
         at = to
+
+
+def single_spaced(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts with a blank after each, as bytes, and the offset at which each word begins."""
+    words = split_words(column)
+    sizes = words.ends - words.starts + 1
+    begins = np.cumsum(sizes) - sizes
+    source = np.arange(int(sizes.sum())) + np.repeat(words.starts - begins, sizes)
+    data = np.append(words.data, np.uint8(0x20))[source]
+    data[begins + sizes - 1] = 0x20
+    return data, begins
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` values, across text borders as well."""
+    n = len(hashes)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * powers(_BASE, n), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * powers(pow(_BASE, -1, 2**64), n - size + 1))
+
+
+def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (np.minimum or np.maximum) over every run of ``size`` values."""
+    width = 1
+    while width * 2 <= size:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    return pick(values[: len(values) - (size - width)], values[size - width :])
+
+
+def minimisers(words: Words, phrase: int, window: int) -> np.ndarray:
+    """Indexes of the words where a phrase begins that has the least hash of a whole window of words of its text.
+
+    Windows with equal words choose equal phrases, wherever they stand.
+    """
+    n = len(words.hashes)
+    if n < window:
+        return np.zeros(0, np.int64)
+    hashes = run_hashes(words.hashes, phrase) | np.uint64(1)
+    span = window - phrase + 1
+    least = sliding(hashes, span, np.minimum)  # of the window that begins at each word
+    least[~whole_windows(words, window)[: len(least)]] = 0
+    padded = np.concatenate([np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)])
+    return np.flatnonzero(sliding(padded, span, np.maximum)[: len(hashes)] == hashes)
+
+
+def whole_windows(words: Words, window: int) -> np.ndarray:
+    """Mask of the words from which a window stays inside its text."""
+    left = np.repeat(words.first[1:], words.counts) - np.arange(len(words.hashes))
+    return left >= window
