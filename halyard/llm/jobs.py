@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm import bpe, fingerprints, html, near_duplicates, repeated_phrases, sharding, toxicity
+from halyard.llm import bpe, fingerprints, html, near_duplicates, repeated_phrases, sharding, suffixes, toxicity
 from halyard.sources.tables import read_table
 
 
@@ -79,3 +79,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the rest."""
     rest = repeated_phrases.remove_repeated_passages(_documents(spark, data_dir))
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with another one."""
+    return suffixes.shared_passages(_documents(spark, data_dir))

@@ -21,12 +21,13 @@ from halyard.llm.words import minimisers, run_hashes, single_spaced, split_words
 PHRASE = 8
 
 
-def _column(table: pa.Table, name: str) -> pa.Array:
-    column = table.column(name).cast(pa.large_string() if name != "window" else pa.int64()).combine_chunks()
+def text_column(table: pa.Table, name: str) -> pa.Array:
+    """A string column of a table in one piece."""
+    column = table.column(name).cast(pa.large_string()).combine_chunks()
     return column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
 
 
-def _recurring(counted: DataFrame, key: str) -> DataFrame:
+def recurring_keys(counted: DataFrame, key: str) -> DataFrame:
     """Keys that occur at least twice over all shards, for each shard that has them."""
     total = F.sum("n").over(Window.partitionBy(key))  # a key has one row for each shard at most
     return counted.withColumn("total", total).where("total > 1").select("_shard", key)
@@ -52,9 +53,9 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
     sharded = df.select(*kept, F.pmod(F.xxhash64(*kept), F.lit(shards)).alias("_shard"))
 
     def phrases(table: pa.Table) -> pa.Table:
-        words = split_words(_column(table, text))
+        words = split_words(text_column(table, text))
         chosen = minimisers(words, PHRASE, window)
-        data, begins = single_spaced(_column(table, text))
+        data, begins = single_spaced(text_column(table, text))
         raw, ends = data.tobytes(), np.append(begins, len(data))[chosen + PHRASE].tolist()
         found = pa.array([raw[a:b] for a, b in zip(begins[chosen].tolist(), ends, strict=True)], pa.binary())
         counts = found.value_counts()
@@ -71,8 +72,8 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
         for phrase in recurring.column("phrase").to_pylist():
             automaton.add_word(" " + phrase.decode("latin-1"))  # one character for each byte
         automaton.make_automaton()
-        words = split_words(_column(texts, text))
-        data, begins = single_spaced(_column(texts, text))
+        words = split_words(text_column(texts, text))
+        data, begins = single_spaced(text_column(texts, text))
         ends = np.fromiter((end for end, _ in automaton.iter(" " + data.tobytes().decode("latin-1"))), np.int64)
         after = np.searchsorted(begins, ends)  # the word after the phrase
         marks = np.zeros(len(begins) + 1, np.int64)
@@ -86,7 +87,7 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
     schema = T.StructType([sharded.schema[c] for c in kept if c != text]).add(text, T.StringType()).add("n_words", T.LongType()).add("n_removed", T.LongType())
 
     def remove(texts: pa.Table, recurring: pa.Table) -> pa.Table:
-        column = _column(texts, text)
+        column = text_column(texts, text)
         words = split_words(column)
         n = len(words.hashes)
         marks = np.zeros(n + 1, np.int64)
@@ -106,5 +107,5 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
 
     by_shard = sharded.groupBy("_shard")
     counted = by_shard.applyInArrow(phrases, "_shard bigint, phrase binary, n bigint")
-    located = by_shard.cogroup(_recurring(counted, "phrase").groupBy("_shard")).applyInArrow(windows, "_shard bigint, window bigint, n bigint")
-    return by_shard.cogroup(_recurring(located, "window").groupBy("_shard")).applyInArrow(remove, schema).select(*kept, "n_words", "n_removed")
+    located = by_shard.cogroup(recurring_keys(counted, "phrase").groupBy("_shard")).applyInArrow(windows, "_shard bigint, window bigint, n bigint")
+    return by_shard.cogroup(recurring_keys(located, "window").groupBy("_shard")).applyInArrow(remove, schema).select(*kept, "n_words", "n_removed")
