@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm import bpe, fingerprints, html, near_duplicates, repeated_phrases, sharding, suffixes, toxicity
+from halyard.llm import bpe, decontamination, fingerprints, html, near_duplicates, repeated_phrases, sharding, suffixes, toxicity
 from halyard.sources.tables import read_table
 
 
@@ -84,3 +84,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that a document shares with another one."""
     return suffixes.shared_passages(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that stands in it, perhaps with other values."""
+    found = decontamination.find_benchmark_items(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "matched", "exact")
