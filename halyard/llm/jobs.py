@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm import bpe, decontamination, fingerprints, html, near_duplicates, repeated_phrases, sharding, suffixes, toxicity
+from halyard.llm import bpe, decontamination, fingerprints, html, near_duplicates, personal_data, repeated_phrases, sharding, suffixes, toxicity
 from halyard.sources.tables import read_table
 
 
@@ -72,7 +72,7 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> D
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether the document is the one that stays."""
-    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir)).drop("text_key")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item that stands in it, perhaps with other values."""
     found = decontamination.find_benchmark_items(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "item_id", "matched", "exact")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of e-mail and IP addresses, card and phone numbers in every document, and their places."""
+    found = personal_data.find_personal_data(_documents(spark, data_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

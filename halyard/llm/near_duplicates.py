@@ -199,8 +199,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     Words are runs without blanks or line breaks, A-Z folded.  Two texts are
     linked if their sets of ``size``-word shingles have a Jaccard similarity of
     ``percent`` or more; a text with fewer words is one shingle, and one without
-    words (null, empty, blank) is linked with nothing.  Result: doc_id,
-    n_shingles, component_id (the smallest doc_id reachable over links) and kept
+    words (null, empty, blank) is linked with nothing.  Result: doc_id, text_key
+    (a hash that tells texts with one id apart), n_shingles, component_id (the smallest doc_id reachable over links) and kept
     (whether that is the row's own).  Repeated rows are equal texts; a null id
     has the group of its text and is kept only without a group that has an id.
     """
@@ -274,7 +274,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     named = grouped.join(least, "component").select("id", "component_id")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        sketches.select("doc_id", "n_shingles", "id").join(named, "id", "left")
-        .select("doc_id", "n_shingles", component_id.alias("component_id"))
+        sketches.select("doc_id", "text_key", "n_shingles", "id").join(named, "id", "left")
+        .select("doc_id", "text_key", "n_shingles", component_id.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
