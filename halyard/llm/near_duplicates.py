@@ -31,7 +31,7 @@ VALUES, ROOTS = 64, 12
 PATHS, STEPS = 3, 3
 #: Members of a node that are compared all with all.
 SMALL = 40
-LEVELS = 8
+LEVELS = 5
 #: Similarity by sketch from which a pair is confirmed: over four standard errors below a true 0.75.
 LIKELY = 0.5
 
@@ -182,7 +182,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     label, so long chains shrink by half; tables are checkpointed every round.
     """
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = edges.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component")).checkpoint()
+    labels = edges.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component"))
     while True:
         heard = edges.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("heard"))
         lower = labels.join(heard, "id").select("id", F.col("component").alias("old"), F.least("component", "heard").alias("component"))
@@ -243,30 +243,28 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     texts = rows.join(wanted, same_row).select("w.id", "text").dropDuplicates(["id"]).checkpoint()
 
     links = _confirm(to_leads(placed), texts, size, percent)
-    components = connected_components(links)
-    for level in range(LEVELS + 1):
-        if level:
-            placed = place(active, level)
-            links = links.unionByName(_confirm(to_leads(placed), texts, size, percent))
-            components = connected_components(links)
-        placed = with_teams(placed, components).checkpoint()
-        pairs = among_few(placed)
+    for level in range(1, LEVELS + 1):
+        components = connected_components(links)
+        placed = with_teams(placed, components)
         large = placed.where(F.col("size") > SMALL)
         teams = large.where("id = lead.id").groupBy("node").agg(F.first("team").alias("lead_team"))
         large = large.join(teams, "node")
         outside = F.col("team") != F.col("lead_team")
         strays = large.where(outside).groupBy("node").agg(F.count("*").alias("strays"))
         large = large.join(strays, "node").checkpoint()  # a node without strays is settled
-        few = large if level == LEVELS else large.where(F.col("strays") <= SMALL)
+        is_few = (F.col("strays") <= SMALL) | (F.col("size") <= 5 * SMALL) | F.lit(level == LEVELS)
+        few = large.where(is_few)
         stray = few.where(outside).select("node", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("team").alias("a_team"))
         met = stray.join(few.select("node", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "team"), "node").where("a_team != team")
-        pairs = pairs.unionByName(met.select("a", "a_bits", "b", "b_bits").mapInArrow(_likely_pairs, _PAIR))
-        links = links.unionByName(_confirm(pairs, texts, size, percent))
-        rest = large.where(F.col("strays") > SMALL)
-        if level == LEVELS or rest.isEmpty():
+        pairs = among_few(placed).unionByName(met.select("a", "a_bits", "b", "b_bits").mapInArrow(_likely_pairs, _PAIR))
+        rest = large.where(~is_few).select("node", "id", "team")
+        done = rest.isEmpty()
+        if not done:
+            placed = place(rest.join(classes, "id").select("node", "id", "team", "values"), level)
+            pairs = pairs.unionByName(to_leads(placed))
+        links = links.unionByName(_confirm(pairs, texts, size, percent)).checkpoint()
+        if done:
             break
-        components = connected_components(links)
-        active = with_teams(rest.select("node", "id"), components).join(classes, "id").select("node", "id", "team", "values")
     components = connected_components(links)
 
     grouped = classes.select("id", "least_id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
