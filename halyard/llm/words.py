@@ -115,7 +115,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     out = np.zeros(n, np.uint64)
     scale = powers(int(_STEP), size)
     for j in range(size):
-        out[: n - j] += h[j:] * scale[j]
+        out[: max(n - j, 0)] += h[j:] * scale[j]
     keep = np.ones(n, bool)
     for j in range(1, size):  # positions with fewer than ``size`` words left in their text
         last = words.first[1:] - j
