@@ -7,6 +7,8 @@ worker in the loop.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,10 @@ def tokens(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), " ", -1)
 
 
-def mentions_word(text: Column, word: str) -> Column:
-    """True when ``word`` occurs in any letter case with no letter or digit on either side."""
-    pattern = rf"(?i)(?<![\p{{L}}\p{{N}}]){word}(?![\p{{L}}\p{{N}}])"
+def mentions_word(text: Column, *words: str) -> Column:
+    """True when one of ``words`` occurs, in any letter case, with no letter or digit on either side."""
+    choice = "|".join(map(re.escape, words))
+    pattern = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{choice})(?![\p{{L}}\p{{N}}])"
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 

@@ -50,9 +50,9 @@ def extract_hashtags(posts: DataFrame, time_col: str = "ts") -> DataFrame:
     )
 
 
-def filter_keyword(posts: DataFrame, word: str = "india") -> DataFrame:
-    """Posts mentioning ``word`` as a whole word, in any letter case."""
-    return posts.where(tx.mentions_word(F.col("text"), word))
+def filter_keyword(posts: DataFrame, *words: str) -> DataFrame:
+    """Posts mentioning one of ``words`` (by default India) as a whole word, in any letter case."""
+    return posts.where(tx.mentions_word(F.col("text"), *(words or ("india",))))
 
 
 def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_WORDS) -> Column | None:

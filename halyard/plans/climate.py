@@ -17,7 +17,7 @@ from halyard.functions import seasonal as fs
 from halyard.operators import climate as cl
 from halyard.operators import models
 from halyard.sources.stations import OBSERVATION_SCHEMA, parse_observations, parse_station_lines
-from halyard.sources.tables import job_folder, read_table, table_path
+from halyard.sources.tables import job_folder, read_table, table_path, work_root
 
 STATION_CLUSTERS = 10
 CLIMATE_ZONES = 5
@@ -116,6 +116,7 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_root(spark)  # checkpoints need its folder
     features = cl.cluster_features(clustered(spark, data_dir)).checkpoint()
     return models.climate_zones(features, cl.FEATURE_COLUMNS, CLIMATE_ZONES)
 
@@ -206,17 +207,18 @@ def zone_stations(
 ) -> DataFrame:
     """Cluster stations, profile and fit each cluster, zone the clusters, zone each station.
 
-    Stations in clusters without enough data for a zone drop out.
+    Stations in clusters without enough data for a zone have a NULL zone.
     """
+    work_root(stations.sparkSession)  # checkpoints need its folder
     _, assigned = models.cluster_stations(stations, station_k)
     assigned = assigned.checkpoint()
     features = cl.cluster_features(cl.attach_clusters(obs, assigned)).checkpoint()
     zones = models.climate_zones(features, cl.FEATURE_COLUMNS, zone_k)
-    return assigned.join(F.broadcast(zones), "cluster").select("sid", "lat", "lon", "cluster", "zone")
+    return assigned.join(zones, "cluster", "left").select("sid", "lat", "lon", "cluster", "zone")
 
 
 def climate_zoning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: station clusters to climate zones, one row per station with a zone."""
+    """End to end: station clusters to climate zones, one row per located station."""
     stations = cl.located_stations(parsed_stations(spark, data_dir))
     result = zone_stations(stations, observations(spark, data_dir))
     out = posixpath.join(job_folder(spark, "climate_zoning_job", data_dir), "station_zones")
@@ -233,7 +235,7 @@ SELECT trim(substring(line, 1, 11), {_TRIM}) AS sid,
        TRY_CAST(nullif(trim(substring(line, 13, 8), {_TRIM}), '') AS DOUBLE) AS lat,
        TRY_CAST(nullif(trim(substring(line, 22, 9), {_TRIM}), '') AS DOUBLE) AS lon,
        TRY_CAST(nullif(trim(substring(line, 32, 6), {_TRIM}), '') AS DOUBLE) AS elev,
-       nullif(trim(substring(line, 42, 1048576), {_TRIM}), '') AS name
+       nullif(trim(substring(line, 42), {_TRIM}), '') AS name
 FROM station_lines
 """
 

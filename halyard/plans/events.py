@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halyard.operators import events as ev
 from halyard.sources.events import FLAT_RESERVATION, FLAT_SCHEDULE, NESTED_EVENT
 from halyard.sources.sinks import write_csv, write_json_array, write_json_lines
-from halyard.sources.tables import job_folder, read_table, table_path
+from halyard.sources.tables import job_folder, read_table, table_path, work_root
 
 UNWRAP_COLUMNS = ["file_name", "event_id", "reserved", "schedule"]
 
@@ -82,6 +82,7 @@ def flatten_feed_to_files(
     elements are materialised once so the four outputs share one parse.
     ``mode="overwrite"`` replaces the output of an earlier run.
     """
+    work_root(documents.sparkSession)  # checkpoints need its folder
     validation = ev.validate_feed(documents)
     parsed = ev.unwrap_events(documents).checkpoint()
     paths = {

@@ -8,10 +8,14 @@ schema never grows with the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from halyard.sources.sinks import CSV_OPTIONS
+
 CONFIRMED_ENTRY = T.StructType(
     [
         T.StructField("address", T.StringType()),
@@ -96,12 +100,22 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     once, with the schema of its form; a malformed document parses to NULL
     fields in permissive mode and so comes out invalid.
     """
-    text = F.col(body)
-    first = F.regexp_extract(text, r"^\s*(\S)", 1)
+    first = F.regexp_extract(body, r"^\s*(\S)", 1)
+    # The parser stops at the end of the first value.  Text after it would hide
+    # the closing field, which so proves that the document is one value.  No
+    # document can name that field itself.
+    end = f"end-{uuid.uuid4().hex}"
+    whole = F.concat(F.lit('{"document":'), F.col(body), F.lit(f',"{end}":true}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def parse(kind: T.DataType) -> Column:
+        value = F.from_json(whole, T.StructType().add("document", kind).add(end, T.BooleanType()), strict)
+        return F.when(value[end], value["document"])
+
     parsed = docs.withColumns(
         {
-            "_obj": F.when(first == "{", F.from_json(text, WRAPPER)),
-            "_arr": F.when(first == "[", F.from_json(text, T.ArrayType(WRAPPER))),
+            "_obj": F.when(first == "{", parse(WRAPPER)),
+            "_arr": F.when(first == "[", parse(T.ArrayType(WRAPPER))),
         }
     )
     obj_ok = F.col("_obj.event_data").isNotNull()
@@ -139,7 +153,7 @@ def read_json_document(spark: SparkSession, path: str, schema: T.StructType | No
 
 def read_flat_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat schedule CSV export with an all-text schema (no type inference)."""
-    return spark.read.schema(FLAT_SCHEDULE).option("header", True).csv(path)
+    return spark.read.schema(FLAT_SCHEDULE).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def read_flat_reservations_json(spark: SparkSession, path: str) -> DataFrame:

@@ -12,10 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: For writing and reading alike: blanks stay, quotes are doubled, and NULL is \\N, apart from empty text.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "nullValue": "\\N",
+}
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Headered CSV; ``single_file`` funnels the output through one task."""
+    """Headered CSV that ``CSV_OPTIONS`` read back as it was; ``single_file`` funnels the output through one task."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:

@@ -30,6 +30,10 @@ OBSERVATION_SCHEMA = T.StructType(
 )
 
 
+# Casts also read "NaN" and "12.5D", which are no numbers in a station list.
+NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+
+
 def _field(line: Column, start: int, length: int) -> Column:
     return F.btrim(F.substring(line, start, length), F.lit(" \t"))
 
@@ -38,14 +42,15 @@ def parse_station_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Fixed-width station lines to ``sid, lat, lon, elev, name``.
 
     Fields are cut by position and trimmed of blanks and tabs.  Numbers that
-    are absent, empty or malformed become NULL (``try_cast``), and an empty
+    are absent, empty or not written in plain digits become NULL, and an empty
     name becomes NULL.  ``-999.9`` (unknown elevation) is kept as it is.
     """
     line = F.col(column)
     cols = [_field(line, *STATION_FIELDS[0][1:]).alias("sid")]
     for name, start, length in STATION_FIELDS[1:]:
-        cols.append(F.nullif(_field(line, start, length), F.lit("")).try_cast("double").alias(name))
-    name = F.btrim(F.substring(line, NAME_START, 1 << 20), F.lit(" \t"))
+        text = _field(line, start, length)
+        cols.append(F.when(text.rlike(NUMBER), text.try_cast("double")).alias(name))
+    name = F.btrim(F.substr(line, F.lit(NAME_START)), F.lit(" \t"))
     cols.append(F.nullif(name, F.lit("")).alias("name"))
     return lines.select(*cols)
 
