@@ -15,7 +15,10 @@ and otherwise the node branches again.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +26,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halyard.llm.words import mix, shingles, slices, split_words
+from halyard.sources.tables import work_root
 
 #: Minwise values of a sketch, and trees, each of which starts from one of them.
-VALUES, ROOTS = 64, 12
+VALUES, ROOTS = 128, 12
 #: Paths on which a large node branches, and values that each of them follows.  Of two texts
 #: of similarity 0.75, one path keeps 42 % together, so one node 80 % and all roots nearly all.
 PATHS, STEPS = 3, 3
 #: Members of a node that are compared all with all.
 SMALL = 40
 LEVELS = 5
-#: Similarity by sketch from which a pair is confirmed: over four standard errors below a true 0.75.
-LIKELY = 0.5
+#: A pair is confirmed if its sketches look at most so many standard errors less alike than a link must be.
+ERRORS = 4
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared work folder and read again: as safe as a checkpoint, but compressed and of known size."""
+    spark = table.sparkSession
+    path = posixpath.join(work_root(spark), f"near-duplicates-{uuid.uuid4().hex}")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def distinct_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +65,7 @@ def minwise_values(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     empty = np.uint64(2**64 - 1)
     least = np.full(n * VALUES, empty)
     rows = np.repeat(np.arange(n), np.diff(first))
-    np.minimum.at(least, rows * VALUES + (hashes >> np.uint64(58)).astype(np.int64), hashes)
+    np.minimum.at(least, rows * VALUES + (hashes // np.uint64(2**64 // VALUES)).astype(np.int64), hashes)
     least = least.reshape(n, VALUES)
     full, out = least != empty, least.copy()
     row, value = np.nonzero(~full & (np.diff(first) > 0)[:, None])
@@ -85,7 +97,7 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
                 hashes, first = distinct_shingles(part.column("text"), size)
                 sums = [np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64)])[first] for salt in (1, 2)]
                 keys = np.stack([np.diff(s.astype(np.uint64)) for s in sums], axis=1)
-                values = minwise_values(hashes, first)
+                values = np.column_stack([minwise_values(hashes, first), np.diff(first).astype(np.uint32)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(np.diff(first)), _fixed(keys), _fixed(values)],
                     names=["doc_id", "text_key", "n_shingles", "id", "values"],
@@ -96,7 +108,7 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _branch(members: DataFrame, level: int) -> DataFrame:
-    """The child nodes of each member (node, id, team, values): (node, id, team, bits), with a 4-bit form of the sketch."""
+    """The child nodes of each member (node, id, team, values): (node, id, team, bits): 4 bits of each value, then the size of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,8 +116,9 @@ def _branch(members: DataFrame, level: int) -> DataFrame:
                 continue
             values = _matrix(batch.column("values"), np.uint32)
             nodes = batch.column("node").to_numpy().astype(np.uint64)
-            low = (values & 15).astype(np.uint8)
-            bits = _fixed(low[:, ::2] << 4 | low[:, 1::2])
+            low = (values[:, :VALUES] & 15).astype(np.uint8)
+            sizes = np.ascontiguousarray(values[:, VALUES:]).view(np.uint8)
+            bits = _fixed(np.hstack([low[:, ::2] << 4 | low[:, 1::2], sizes]))
             draw = mix(nodes + np.uint64(level))
             rows = np.arange(len(values))
             for path in range(ROOTS if level == 0 else PATHS):
@@ -120,14 +133,20 @@ def _branch(members: DataFrame, level: int) -> DataFrame:
     return members.mapInArrow(run, "node bigint, id binary, team bigint, bits binary")
 
 
-def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated similarity of sketches in their 4-bit form."""
-    differ = a ^ b
+def _likeness(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Estimated similarity of sketches in their 4-bit form; 0 for pairs that cannot or hardly reach ``percent``."""
+    least = percent / 100
+    sizes = [np.ascontiguousarray(x[:, VALUES // 2 :]).view(np.uint32)[:, 0].astype(float) for x in (a, b)]
+    small, large = np.minimum(*sizes), np.maximum(*sizes)
+    differ = a[:, : VALUES // 2] ^ b[:, : VALUES // 2]
     same = ((differ & 15) == 0).sum(axis=1) + ((differ & 240) == 0).sum(axis=1)
-    return (same / VALUES - 1 / 16) / (15 / 16)
+    likeness = (same / VALUES - 1 / 16) / (15 / 16)
+    drawn = VALUES * -np.expm1(-large / VALUES)  # values of small sets repeat each other
+    likely = likeness >= least - ERRORS * np.sqrt(np.maximum(least * (1 - least), 0.05) / drawn)
+    return np.where(likely & (100 * small >= percent * large), np.maximum(likeness, 1e-9), 0)
 
 
-def _likely_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely_in_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Likely pairs of different teams among the members listed for each small node."""
     for whole in batches:
         for at in range(0, len(whole), 2000):
@@ -141,19 +160,20 @@ def _likely_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 if not len(a):
                     break
                 a = a[team[a] != team[a + step]]
-                a = a[_likeness(bits[a], bits[a + step]) >= LIKELY]
+                a = a[_likeness(bits[a], bits[a + step], percent) > 0]
                 left.append(a)
                 right.append(a + step)
             if left:
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(x))) for x in (left, right)], names=["a", "b"])
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Those of the given pairs (a, a_bits, b, b_bits) that are likely links."""
+def _likely_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Those of the given pairs (a, a_bits, b, b_bits) that are likely links, with their likeness."""
     for batch in batches:
         if len(batch):
-            near = _likeness(_matrix(batch.column("a_bits"), np.uint8), _matrix(batch.column("b_bits"), np.uint8)) >= LIKELY
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            near = _likeness(_matrix(batch.column("a_bits"), np.uint8), _matrix(batch.column("b_bits"), np.uint8), percent)
+            pairs = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near)], names=["a", "b", "likeness"])
+            yield pairs.filter(pa.array(near > 0))
 
 
 _PAIR = "a binary, b binary"
@@ -170,24 +190,26 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 union = np.array([len(a) + len(b) for a, b in zip(*sets, strict=True)]) - common
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    with_texts = distinct.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    return with_texts.mapInArrow(run, _PAIR).checkpoint()
+    distinct = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
+    # Each side gets its texts on its own and then meets by pair, so that a member of many pairs is no hot key.
+    left, right = distinct.join(texts.toDF("a", "a_text"), "a"), distinct.join(texts.toDF("b", "b_text"), "b")
+    return stored(left.join(right, ["a", "b"]).mapInArrow(run, _PAIR))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach (id, component), for links (a, b) in either direction.
 
     Each round takes the least label among neighbours and then the label of that
-    label, so long chains shrink by half; tables are checkpointed every round.
+    label, so long chains shrink by half; tables are stored every round.
     """
-    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    edges = stored(edges)
     labels = edges.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component"))
     while True:
         heard = edges.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("heard"))
         lower = labels.join(heard, "id").select("id", F.col("component").alias("old"), F.least("component", "heard").alias("component"))
         jump = labels.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        moved = lower.join(jump, "component").select("id", "old", F.least("component", "further").alias("component")).checkpoint()
+        moved = stored(lower.join(jump, "component").select("id", "old", F.least("component", "further").alias("component")))
         labels = moved.select("id", "component")
         if moved.where("old != component").isEmpty():
             return labels
@@ -204,11 +226,11 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     (whether that is the row's own).  Repeated rows are equal texts; a null id
     has the group of its text and is kept only without a group that has an id.
     """
-    sketches = _sketch(documents, size).checkpoint()
-    classes = (
+    sketches = stored(_sketch(documents, size))
+    classes = stored(
         sketches.where("n_shingles > 0").groupBy("id")
         .agg(F.first("values").alias("values"), F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("row"))
-        .select("id", "values", "least_id", "row.*").checkpoint()
+        .select("id", "values", "least_id", "row.*")
     )
 
     def place(active: DataFrame, level: int) -> DataFrame:
@@ -216,23 +238,23 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
         members = _branch(active, level)
         lead = F.min(F.struct(F.xxhash64("node", "id"), "id", "team", "bits")).alias("lead")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), lead).where("size > 1")
-        return members.join(nodes, "node").checkpoint()
+        leads = nodes.select("node", "size", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("id", "team", "bits")))
+        return stored(members.join(leads, "node"))
 
     def to_leads(placed: DataFrame) -> DataFrame:
-        pairs = placed.where("team != lead.team").select(F.col("lead.id").alias("a"), F.col("lead.bits").alias("a_bits"), F.col("id").alias("b"), F.col("bits").alias("b_bits"))
-        return pairs.mapInArrow(_likely_pairs, _PAIR)
+        """Likely pairs of a member and the lead of its node: for each member that with the most alike lead."""
+        pairs = placed.where("team != lead_team").select(F.col("lead_id").alias("a"), F.col("lead_bits").alias("a_bits"), F.col("id").alias("b"), F.col("bits").alias("b_bits"))
+        likely = pairs.mapInArrow(partial(_likely_pairs, percent=percent), f"{_PAIR}, likeness double")
+        return likely.groupBy("b").agg(F.max(F.struct("likeness", "a")).alias("best")).select("best.a", "b")
 
     def among_few(placed: DataFrame) -> DataFrame:
         lists = placed.where(F.col("size") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("id", "team", "bits")).alias("members"))
-        return lists.select("members").mapInArrow(_likely_in_lists, _PAIR)
-
-    def with_teams(members: DataFrame, components: DataFrame) -> DataFrame:
-        """Members with a hash of the component they belong to so far."""
-        return members.drop("team").join(components, "id", "left").withColumn("team", F.xxhash64(F.coalesce("component", "id"))).drop("component")
+        return lists.select("members").mapInArrow(partial(_likely_in_lists, percent=percent), _PAIR)
 
     placed = place(classes.select(F.lit(0).cast("bigint").alias("node"), "id", F.xxhash64("id").alias("team"), "values"), 0)
     # One text for each class that may have a link: later pairs are all among these.
-    likely = to_leads(placed).unionByName(among_few(placed)).where("a != b").distinct().checkpoint()
+    closest = stored(to_leads(placed))
+    likely = closest.unionByName(among_few(placed))
     wanted = (
         likely.select(F.explode(F.array("a", "b")).alias("id"))
         .unionByName(placed.where(F.col("size") > SMALL).select("id")).distinct()
@@ -240,29 +262,33 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     )
     rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").alias("d")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
-    texts = rows.join(wanted, same_row).select("w.id", "text").dropDuplicates(["id"]).checkpoint()
+    texts = stored(rows.join(wanted, same_row).select("w.id", "text").dropDuplicates(["id"]))
 
-    links = _confirm(to_leads(placed), texts, size, percent)
+    links = _confirm(closest, texts, size, percent)
     for level in range(1, LEVELS + 1):
-        components = connected_components(links)
-        placed = with_teams(placed, components)
+        components = connected_components(links).select("id", F.xxhash64("component").alias("joined"))
+
+        def with_teams(members: DataFrame, components: DataFrame = components) -> DataFrame:
+            """Members with a hash of the component they belong to so far."""
+            return members.drop("team").join(components, "id", "left").withColumn("team", F.coalesce("joined", F.xxhash64("id"))).drop("joined")
+
         large = placed.where(F.col("size") > SMALL)
-        teams = large.where("id = lead.id").groupBy("node").agg(F.first("team").alias("lead_team"))
-        large = large.join(teams, "node")
-        outside = F.col("team") != F.col("lead_team")
-        strays = large.where(outside).groupBy("node").agg(F.count("*").alias("strays"))
-        large = large.join(strays, "node").checkpoint()  # a node without strays is settled
+        lead_teams = with_teams(large.where("id = lead_id").select("node", "id")).select("node", F.col("team").alias("lead_team"))
+        # Members outside the group of their lead; a node without such strays is settled.
+        strays = stored(with_teams(large.drop("lead_team")).join(lead_teams, "node").where("team != lead_team"))
         is_few = (F.col("strays") <= SMALL) | (F.col("size") <= 5 * SMALL) | F.lit(level == LEVELS)
-        few = large.where(is_few)
-        stray = few.where(outside).select("node", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("team").alias("a_team"))
-        met = stray.join(few.select("node", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "team"), "node").where("a_team != team")
-        pairs = among_few(placed).unionByName(met.select("a", "a_bits", "b", "b_bits").mapInArrow(_likely_pairs, _PAIR))
-        rest = large.where(~is_few).select("node", "id", "team")
-        done = rest.isEmpty()
+        nodes = stored(strays.groupBy("node").agg(F.count("*").alias("strays"), F.first("size").alias("size")).select("node", is_few.alias("few")))
+        few, many = nodes.where("few").select("node"), nodes.where("not few").select("node")
+        others = with_teams(large.join(few, "node").select("node", F.col("id"), "bits")).select("node", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "team")
+        stray = strays.join(few, "node").select("node", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("team").alias("a_team"))
+        met = stray.join(others, "node").where("a_team != team").select("a", "a_bits", "b", "b_bits").mapInArrow(partial(_likely_pairs, percent=percent), f"{_PAIR}, likeness double")
+        pairs = among_few(with_teams(placed.where(F.col("size") <= SMALL))).unionByName(met.select("a", "b"))
+        done = many.isEmpty()
         if not done:
+            rest = with_teams(large.join(many, "node").select("node", "id"))
             placed = place(rest.join(classes, "id").select("node", "id", "team", "values"), level)
-            pairs = pairs.unionByName(to_leads(placed))
-        links = links.unionByName(_confirm(pairs, texts, size, percent)).checkpoint()
+            pairs = pairs.unionByName(to_leads(strays.join(many, "node"))).unionByName(to_leads(placed))
+        links = links.unionByName(_confirm(pairs, texts, size, percent))
         if done:
             break
     components = connected_components(links)
