@@ -44,15 +44,6 @@ def words(sentence: Column) -> Column:
     return F.regexp_extract_all(F.lower(sentence), F.lit(WORD), 0)
 
 
-def score_with_map(sentence: Column, lexicon_map: Column) -> Column:
-    """Sum of lexicon scores of the sentence's words; unknown words score 0."""
-    return F.aggregate(
-        words(sentence),
-        F.lit(0).cast("bigint"),
-        lambda acc, w: acc + F.coalesce(F.element_at(lexicon_map, w), F.lit(0)).cast("bigint"),
-    )
-
-
 def label(score: Column, has_sentence: Column, compat: bool = False) -> Column:
     """Label for a score clamped to -2..2.
 

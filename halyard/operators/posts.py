@@ -1,7 +1,7 @@
 """Post operators: de-duplication, hashtags, keyword filter, sentiment, windows.
 
 Every operator accepts a batch DataFrame; the per-row ones (hashtags, keyword
-filter, map-based sentiment) also accept a streaming DataFrame and are reused
+filter) also accept a streaming DataFrame and are reused
 by :mod:`halyard.streaming`.
 """
 
@@ -10,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.functions import text as tx
 
 POST_COLUMNS = ["post_id", "ts", "received_at", "user_id", "text"]
-# Lexicons up to this many words are inlined as a map literal; larger ones are joined.
-INLINE_LEXICON_WORDS = 5_000
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
@@ -55,54 +53,26 @@ def filter_keyword(posts: DataFrame, *words: str) -> DataFrame:
     return posts.where(tx.mentions_word(F.col("text"), *(words or ("india",))))
 
 
-def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_WORDS) -> Column | None:
-    """The lexicon as a map literal when it has at most ``limit`` words, else None.
-
-    The size is checked with a bounded count before anything is collected.
-    """
-    if lexicon.limit(limit + 1).count() > limit:
-        return None
-    pairs = lexicon.select("word", "score").collect()
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*[x for r in pairs for x in (F.lit(r.word), F.lit(int(r.score)))])
-
-
-def score_sentiment(
-    posts: DataFrame,
-    lexicon: DataFrame,
-    limit: int = INLINE_LEXICON_WORDS,
-    key: str = "post_id",
-    compat: bool = False,
-) -> DataFrame:
+def score_sentiment(posts: DataFrame, lexicon: DataFrame, key: str = "post_id", compat: bool = False) -> DataFrame:
     """Add ``sentiment``: the label of the post's last sentence.
 
     The score is the sum of the lexicon scores of the sentence's lower-cased
-    words, clamped to -2..2.  Small lexicons are inlined as a map (a per-row
-    expression that also works on streams); large ones are joined on the word
-    and summed back per post (``key`` must then be unique per row).
+    words, clamped to -2..2.  Words are joined with the lexicon, whatever its
+    size, and summed per post; ``key`` must be unique per row.
     ``compat=True`` labels text without a sentence Very Negative instead of NULL.
     """
-    sentence = tx.last_sentence(F.col("text"))
-    mapping = lexicon_map(lexicon, limit)
-    if mapping is not None:
-        return posts.withColumn(
-            "sentiment", tx.label(tx.score_with_map(sentence, mapping), sentence.isNotNull(), compat)
-        )
-    keyed = posts.withColumn("_sentence", sentence)
+    keyed = posts.withColumn("_sentence", tx.last_sentence(F.col("text")))
     scored = (
-        keyed.select(key, F.explode(tx.words(F.col("_sentence"))).alias("word"))
+        keyed.select(F.col(key).alias("_key"), F.explode(tx.words(F.col("_sentence"))).alias("word"))
         .join(lexicon.select("word", F.col("score").cast("bigint").alias("score")), "word")
-        .groupBy(key)
+        .groupBy("_key")
         .agg(F.sum("score").alias("_score"))
     )
+    score = F.coalesce(F.col("_score"), F.lit(0))
     return (
-        keyed.join(scored, key, "left")
-        .withColumn(
-            "sentiment",
-            tx.label(F.coalesce(F.col("_score"), F.lit(0)), F.col("_sentence").isNotNull(), compat),
-        )
-        .drop("_sentence", "_score")
+        keyed.join(scored, F.col(key).eqNullSafe(F.col("_key")), "left")
+        .withColumn("sentiment", tx.label(score, F.col("_sentence").isNotNull(), compat))
+        .drop("_sentence", "_key", "_score")
     )
 
 

@@ -77,7 +77,7 @@ def flatten_feed_to_files(
     """Convert delivered documents to flat files below ``out_dir``.
 
     Writes ``schedule/`` (CSV with header), ``reservations_jsonl/`` (JSON
-    lines), ``reservations_array/`` (JSON array shards, ``[]`` when empty) and
+    lines), ``reservations_array/`` (one JSON array over part files) and
     ``quarantine/`` (names of files that are not valid documents).  Parsed
     elements are materialised once so the four outputs share one parse.
     ``mode="overwrite"`` replaces the output of an earlier run.

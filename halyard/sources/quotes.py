@@ -8,6 +8,7 @@ Hive-style ``symbol=<SYMBOL>/`` folder or a file named ``<SYMBOL>.csv``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,13 +73,13 @@ def read_quote_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame
     if not files:
         return spark.createDataFrame([], QUOTE_SCHEMA)
     df = _csv_reader(spark, _CSV_SCHEMA).csv(list(files.values()))
-    lookup = F.create_map(*[x for sym, path in files.items() for x in (F.lit(path), F.lit(sym))])
-    path_col = F.col("_metadata.file_path")
-    # Paths come back as URIs; match on the URI or on its trailing local path.
-    by_suffix = F.coalesce(
-        *[F.when(path_col.endswith(path.removeprefix("file:")), F.lit(sym)) for sym, path in files.items()]
-    )
-    return _typed(df, F.coalesce(lookup[path_col], by_suffix))
+    # Spark names files by encoded URI; both sides are compared as plain paths, a relative one by its last folders.
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)"
+    read = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), scheme, "")
+    paths = {re.sub("/+", "/", re.sub(scheme, "", path)).removeprefix("./"): symbol for symbol, path in files.items()}
+    whole = F.create_map(*[F.lit(x) for path, symbol in paths.items() for x in (path, symbol)])
+    relative = [F.when(read.endswith(f"/{path}"), F.lit(symbol)) for path, symbol in paths.items() if not path.startswith("/")]
+    return _typed(df, F.coalesce(whole[read], *relative))
 
 
 def write_quote_folder(quotes: DataFrame, folder: str, mode: str = "errorifexists") -> None:

@@ -1,4 +1,4 @@
-"""File sinks: CSV, JSON lines, and sharded JSON arrays.
+"""File sinks: CSV, JSON lines, and JSON arrays.
 
 Sinks refuse to write over an existing target unless ``mode="overwrite"`` is
 passed; jobs pass it for the folders they own, so a rerun replaces its output.
@@ -6,8 +6,6 @@ passed; jobs pass it for the folders they own, so a rerun replaces its output.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,33 +32,15 @@ def write_json_lines(df: DataFrame, path: str, single_file: bool = False, mode:
     out.write.mode(mode).json(path)
 
 
-def write_json_array(
-    df: DataFrame,
-    path: str,
-    key: str | None = None,
-    rows_per_shard: int = 50_000,
-    mode: str = "errorifexists",
-) -> int:
-    """Write rows as JSON arrays, one valid ``[...]`` document per shard file.
+def write_json_array(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as one JSON array, whose part files form one valid document when joined in name order.
 
-    Rows are spread over ``ceil(rows / rows_per_shard)`` shards by a hash of
-    the whole row, so no task assembles more than about ``rows_per_shard``
-    rows.  Passing ``key`` keeps each key's rows in one shard instead, which
-    is only balanced when no key holds a large share of the rows.  Each shard lands in its own ``shard=<n>/`` folder
-    as one file.  An empty input gives a single ``[]`` document.  Returns the
-    number of shards written.
+    The first file opens the array and the last one closes it.  Rows lie in
+    between in the order of their JSON text, each but the first after a comma.
     """
-    rows = df.count()
-    spark = df.sparkSession
-    if rows == 0:
-        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode(mode).text(path)
-        return 0
-    shards = max(1, math.ceil(rows / rows_per_shard))
-    hashed = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in df.columns])
-    docs = (
-        df.select(F.pmod(hashed, F.lit(shards)).alias("shard"), F.to_json(F.struct(*df.columns)).alias("j"))
-        .groupBy("shard")
-        .agg(F.concat(F.lit("["), F.array_join(F.collect_list("j"), ",\n"), F.lit("]")).alias("value"))
-    )
-    docs.write.mode(mode).partitionBy("shard").text(path)
-    return shards
+    rows = df.select(F.to_json(F.struct(*df.columns)).alias("json"))
+    # The first range is never empty, so the row numbered 0 is the first one.
+    placed = rows.repartitionByRange("json").sortWithinPartitions("json").withColumn("number", F.monotonically_increasing_id())
+    lines = placed.select(F.concat(F.when(F.col("number") > 0, ",").otherwise(""), "json").alias("value"))
+    opening, closing = (df.sparkSession.createDataFrame([(mark,)], "value string").coalesce(1) for mark in "[]")
+    opening.union(lines).union(closing).write.mode(mode).text(path)

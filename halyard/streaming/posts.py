@@ -1,10 +1,11 @@
 """Structured Streaming jobs over a feed of post files.
 
 Posts arrive as Parquet files in a landing folder, read in arrival order
-(oldest file first).  Event-time jobs put a watermark on ``ts`` that tolerates
-``lateness`` (3 hours by default, longer than any expected delay), drop
-re-delivered post ids within that watermark, aggregate in append mode so each
-window is emitted once when it closes, and write every micro-batch to its own
+(oldest file first).  Every job first adds them to its own table of unique posts
+(:func:`ingest_posts`), so a post that is delivered again, however late, counts
+once.  Window jobs then stream that table: they put a watermark on ``ts`` that
+tolerates ``lateness`` (3 hours by default, longer than any expected delay),
+aggregate in append mode so each window is emitted once when it closes, and write every micro-batch to its own
 ``batch=<id>`` folder with overwrite, so a replayed batch replaces its own
 output instead of adding to it.  The checkpoint makes a restart resume where
 the last committed batch ended.
@@ -15,7 +16,8 @@ unless told otherwise, instead of the session's batch shuffle setting.
 
 A bounded replay can close all remaining windows with :func:`close_windows`,
 which drops an end-of-input marker into the job's own control folder; the
-marker moves the watermark but is never counted.
+marker moves the watermark but is never counted.  Posts that arrive after that are
+refused with an error.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from halyard.functions import text as tx
 from halyard.operators import posts as po
 
 POST_SCHEMA = T.StructType(
@@ -41,6 +44,8 @@ POST_SCHEMA = T.StructType(
     ]
 )
 DEFAULT_LATENESS = "3 hours"
+#: Files of a micro-batch: enough to keep a cluster busy, few enough to restart from.
+FILES_PER_BATCH = 1000
 END_MARKER = "_end_of_input"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -75,7 +80,8 @@ def start_with_partitions(
 class PostStreamJob:
     """One streaming job: landing folder in, per-batch Parquet table out.
 
-    ``build`` turns the de-duplicated post stream into the stream to write;
+    ``build`` turns the stream of unique posts into the stream to write;
+    ``prepare`` (optional) adds columns to posts before they are stored;
     ``per_batch`` (optional) reshapes each emitted micro-batch before it is
     written, e.g. to rank the rows of closed windows.  State lives in RocksDB
     by default (bounded memory); small feeds may pass the heap-based provider
@@ -92,9 +98,10 @@ class PostStreamJob:
         time_col: str = "ts",
         lateness: str = DEFAULT_LATENESS,
         output_mode: str = "append",
-        files_per_batch: int = 1,
+        files_per_batch: int = FILES_PER_BATCH,
         state_partitions: int | None = None,
         state_store: str = ROCKSDB_PROVIDER,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.landing = landing
@@ -107,41 +114,45 @@ class PostStreamJob:
         self.files_per_batch = files_per_batch
         self.state_partitions = state_partitions
         self.state_store = state_store
+        self.prepare = prepare
         self.control = posixpath.join(work_dir, "control")
         self.checkpoint = posixpath.join(work_dir, "checkpoint")
         self.output = posixpath.join(work_dir, "output")
 
-    def _source(self) -> DataFrame:
+    def _source(self, schema: T.StructType) -> DataFrame:
         posts = (
-            self.spark.readStream.schema(POST_SCHEMA)
+            self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(self.landing)
+            .parquet(posixpath.join(self.work_dir, "posts", "output", "batch=*"))
             .withColumn(END_MARKER, F.lit(False))
         )
-        control = (
-            self.spark.readStream.schema(POST_SCHEMA)
-            .parquet(self.control)
-            .withColumn(END_MARKER, F.lit(True))
-        )
-        unioned = posts.unionByName(control).withWatermark(self.time_col, self.lateness)
-        deduped = unioned.dropDuplicatesWithinWatermark(["post_id", END_MARKER])
-        return deduped.where(~F.col(END_MARKER)).drop(END_MARKER)
+        control = self.spark.readStream.schema(POST_SCHEMA).parquet(self.control).withColumn(END_MARKER, F.lit(True))
+        unioned = posts.unionByName(control, allowMissingColumns=True).withWatermark(self.time_col, self.lateness)
+        # Naming the time keeps the filter behind the watermark, which markers must move first.
+        return unioned.where(~F.col(END_MARKER) | F.col(self.time_col).isNull()).drop(END_MARKER)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         out = self.per_batch(batch) if self.per_batch else batch
         out.write.mode("overwrite").parquet(posixpath.join(self.output, f"batch={batch_id}"))
 
-    def _ensure_control(self) -> None:
-        try:
-            self.spark.read.schema(POST_SCHEMA).parquet(self.control).limit(1).count()
-        except AnalysisException:
+    def _has_ended(self) -> bool:
+        """Whether the end of the input was declared; makes the control folder at the first start."""
+        markers = _stored(self.spark, self.control, POST_SCHEMA)
+        if markers is None:
             self.spark.createDataFrame([], POST_SCHEMA).write.mode("append").parquet(self.control)
+            return False
+        return not markers.isEmpty()
 
     def run_available(self) -> None:
         """Process every file that has arrived, then stop (checkpointed)."""
-        self._ensure_control()
+        posts = ingest_posts(
+            self.spark, self.landing, posixpath.join(self.work_dir, "posts"), self.files_per_batch, self.prepare, ended=self._has_ended()
+        )
+        self._process(posts.schema)
+
+    def _process(self, schema: T.StructType) -> None:
         writer = (
-            self.build(self._source())
+            self.build(self._source(schema))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write_batch)
@@ -160,7 +171,7 @@ class PostStreamJob:
         marker = self.spark.createDataFrame([(None, until, until, None, None)], POST_SCHEMA)
         marker.write.mode("append").parquet(self.control)
         # The marker batch moves the watermark; the run then evicts the closed windows.
-        self.run_available()
+        self._process(_stored(self.spark, posixpath.join(self.work_dir, "posts", "output")).drop("batch").schema)
 
     def result(self, schema: T.StructType) -> DataFrame:
         """Everything written so far, without the batch column."""
@@ -226,7 +237,7 @@ def _run_windows(job: PostStreamJob, schema: T.StructType, close: bool) -> DataF
 
 
 def hashtag_counts(
-    spark: SparkSession, landing: str, work_dir: str, length: str, time_col: str = "ts", close: bool = True,
+    spark: SparkSession, landing: str, work_dir: str, length: str, time_col: str = "ts", close: bool = False,
     lateness: str = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Every tag's count in each closed window of ``length`` sliding by 5 s."""
@@ -237,7 +248,7 @@ def hashtag_counts(
 
 def trending_hashtags(
     spark: SparkSession, landing: str, work_dir: str, length: str, time_col: str = "ts", k: int = 10,
-    close: bool = True, lateness: str = DEFAULT_LATENESS,
+    close: bool = False, lateness: str = DEFAULT_LATENESS, files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Top ``k`` tags of each closed window, ranked inside each micro-batch.
 
@@ -247,13 +258,13 @@ def trending_hashtags(
     """
     job = PostStreamJob(
         spark, landing, work_dir, hashtag_counts_stream(length, time_col=time_col),
-        per_batch=lambda b: po.top_tags(b, k), time_col=time_col, lateness=lateness,
+        per_batch=lambda b: po.top_tags(b, k), time_col=time_col, lateness=lateness, files_per_batch=files_per_batch,
     )
     return _run_windows(job, TOP_SCHEMA, close)
 
 
 def distinct_hashtags(
-    spark: SparkSession, landing: str, work_dir: str, length: str = "10 seconds", close: bool = True
+    spark: SparkSession, landing: str, work_dir: str, length: str = "10 seconds", close: bool = False
 ) -> DataFrame:
     """Distinct tags and occurrences of each closed window."""
     job = PostStreamJob(spark, landing, work_dir, hashtag_counts_stream(length), per_batch=po.distinct_tags)
@@ -261,60 +272,76 @@ def distinct_hashtags(
 
 
 def sentiment_windows(
-    spark: SparkSession, landing: str, work_dir: str, lexicon: DataFrame, length: str = "1 minute", close: bool = True
+    spark: SparkSession, landing: str, work_dir: str, lexicon: DataFrame, length: str = "1 minute", close: bool = False
 ) -> DataFrame:
     """Posts per sentiment label in each closed tumbling window of posting time."""
-    def build(posts: DataFrame) -> DataFrame:
-        return po.sentiment_window_counts(po.score_sentiment(posts, lexicon), length)
-
-    job = PostStreamJob(spark, landing, work_dir, build)
+    job = PostStreamJob(
+        spark, landing, work_dir, lambda posts: po.sentiment_window_counts(posts, length), prepare=lambda posts: po.score_sentiment(posts, lexicon)
+    )
     return _run_windows(job, SENTIMENT_WINDOW_SCHEMA, close)
 
 
 def keyword_sentiment(
     spark: SparkSession, landing: str, work_dir: str, lexicon: DataFrame, word: str = "india"
 ) -> DataFrame:
-    """Sentiment of every post mentioning ``word``, appended as posts arrive."""
-    def build(posts: DataFrame) -> DataFrame:
-        return po.score_sentiment(po.filter_keyword(posts, word), lexicon).select("post_id", "ts", "text", "sentiment")
+    """Sentiment of every post mentioning ``word``, stored as posts arrive, however late."""
+    def prepare(posts: DataFrame) -> DataFrame:
+        return po.score_sentiment(posts.withColumn("mentioned", tx.mentions_word(F.col("text"), word)), lexicon)
 
-    job = PostStreamJob(spark, landing, work_dir, build)
-    job.run_available()
-    return job.result(SENTIMENT_ROW_SCHEMA)
+    scored = ingest_posts(spark, landing, work_dir, prepare=prepare)
+    return scored.where("mentioned").select(*SENTIMENT_ROW_SCHEMA.fieldNames())
 
 
-def ingest_posts(spark: SparkSession, landing: str, work_dir: str, lookback: str = "1 day") -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def ingest_posts(
+    spark: SparkSession,
+    landing: str,
+    work_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    ended: bool = False,
+) -> DataFrame:
     """Stream arriving post files into a table holding each post id once.
 
     Each micro-batch keeps the earliest-received copy of every post id, then
-    drops ids already stored by earlier batches (looking back ``lookback`` of
-    posting time, which prunes the lookup to recent row groups).  A replayed
-    batch ignores its own earlier output, so replays neither lose nor
-    duplicate rows.
+    drops ids already stored by earlier batches, adds the columns of
+    ``prepare`` and stores the rest.  A replayed batch ignores its own earlier
+    output, so replays neither lose nor duplicate rows.  With ``ended``, new
+    files raise an error.
     """
     table = posixpath.join(work_dir, "output")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if ended and not batch.isEmpty():
+            raise ValueError(f"new posts in {landing} after the end of the input was declared")
         fresh = po.dedupe_posts(batch)
-        try:
-            stored = spark.read.schema(POST_SCHEMA).parquet(table)
-            stored = stored.where(F.col("batch") < batch_id)
-            low = fresh.agg(F.min("ts")).first()[0]
-            if low is not None:
-                stored = stored.where(F.col("ts") >= F.lit(low) - F.expr(f"INTERVAL {lookback}"))
-            fresh = fresh.join(stored.select("post_id"), "post_id", "left_anti")
-        except AnalysisException as exc:
-            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
+        stored = _stored(spark, table)
+        if stored is not None:
+            known = stored.where(F.col("batch") < batch_id).select(F.col("post_id").alias("known"))
+            fresh = fresh.join(known, F.col("post_id").eqNullSafe(F.col("known")), "left_anti")
+        fresh = prepare(fresh) if prepare else fresh
         fresh.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
 
     writer = (
         spark.readStream.schema(POST_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
         .writeStream.option("checkpointLocation", posixpath.join(work_dir, "checkpoint"))
         .foreachBatch(write)
         .trigger(availableNow=True)
     )
     start_with_partitions(spark, writer, None).awaitTermination()
-    return spark.read.schema(POST_SCHEMA).parquet(table).select(*POST_SCHEMA.fieldNames())
+    posts = _stored(spark, table)
+    if posts is None:  # no file has arrived yet
+        empty = spark.createDataFrame([], POST_SCHEMA)
+        return prepare(empty) if prepare else empty
+    return posts.drop("batch")

@@ -58,14 +58,6 @@ def test_hashtags_keyword_and_sentiment(spark, scale):
     assert got_s == {k: _sentiment(p["text"], lex) for k, p in posts.items()}
 
 
-def test_sentiment_join_path_matches_map_path(spark):
-    d = data_dir("odd")
-    posts, lexicon = jobs.posts(spark, d), jobs.lexicon(spark, d)
-    by_map = {r.post_id: r.sentiment for r in po.score_sentiment(posts, lexicon).collect()}
-    by_join = {r.post_id: r.sentiment for r in po.score_sentiment(posts, lexicon, limit=0).collect()}
-    assert by_map == by_join
-
-
 def test_sentiment_examples(spark):
     # Made-up posts from the sentiment rules: the last sentence decides.
     lex = spark.createDataFrame([("good", 1), ("great", 2), ("bad", -1), ("awful", -2)], "word string, score int")
@@ -111,13 +103,13 @@ def test_streams_equal_batch(spark):
     d = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     land = _stage(spark, d, f"{work}/landing")
-    top = streams.trending_hashtags(spark, land, f"{work}/top10", "10 seconds")
+    top = streams.trending_hashtags(spark, land, f"{work}/top10", "10 seconds", close=True)
     assert sorted(map(tuple, top.collect())) == sorted(map(tuple, _batch_top(spark, d, "10 seconds").collect()))
-    arrival = streams.trending_hashtags(spark, land, f"{work}/arr", "60 seconds", time_col="received_at")
+    arrival = streams.trending_hashtags(spark, land, f"{work}/arr", "60 seconds", time_col="received_at", close=True)
     want = po.top_tags(jobs.hashtag_window_counts(spark, d, "60 seconds", "received_at"))
     assert sorted(map(tuple, arrival.collect())) == sorted(map(tuple, want.collect()))
     lex = jobs.lexicon(spark, d)
-    sw = streams.sentiment_windows(spark, land, f"{work}/sw", lex)
+    sw = streams.sentiment_windows(spark, land, f"{work}/sw", lex, close=True)
     want_sw = po.sentiment_window_counts(po.score_sentiment(jobs.posts(spark, d), lex))
     assert sorted(map(str, sw.collect())) == sorted(map(str, want_sw.collect()))
     ingest = streams.ingest_posts(spark, land, f"{work}/ingest")
@@ -125,7 +117,7 @@ def test_streams_equal_batch(spark):
     # A rerun over the same checkpoint neither repeats nor loses rows.
     again = streams.ingest_posts(spark, land, f"{work}/ingest")
     assert again.count() == ingest.count()
-    top_again = streams.trending_hashtags(spark, land, f"{work}/top10", "10 seconds")
+    top_again = streams.trending_hashtags(spark, land, f"{work}/top10", "10 seconds", close=True)
     assert top_again.count() == top.count()
 
 
@@ -144,7 +136,7 @@ def test_late_rows_and_open_windows(spark):
         data = [(pid, base + dt.timedelta(seconds=s), base + dt.timedelta(seconds=s), 1, t) for pid, s, t in rows]
         spark.createDataFrame(data, streams.POST_SCHEMA).repartition(1).write.parquet(f"{work}/landing/f-{i}")
     out = streams.trending_hashtags(spark, f"{work}/landing/f-*", f"{work}/job", "10 seconds",
-                                    close=False, lateness="10 seconds")
+                                    lateness="10 seconds", files_per_batch=1)
     got = {}
     for r in out.collect():
         got.setdefault(int((r.window_end - base).total_seconds()), []).append((r.tag, r.n, r.window_tags))
@@ -155,6 +147,32 @@ def test_late_rows_and_open_windows(spark):
     assert "#late" not in tags and "#z" not in tags
 
 
+def test_late_copies_restarts_and_a_declared_end(spark):
+    # Made-up feed: the later copy of a post comes first in its file, and another copy comes 11 hours later.
+    base = dt.datetime(2024, 1, 1)
+
+    def deliver(name, rows):
+        data = [(i, base + dt.timedelta(seconds=ts), base + dt.timedelta(seconds=at), 1, text) for i, ts, at, text in rows]
+        spark.createDataFrame(data, streams.POST_SCHEMA).coalesce(1).write.parquet(f"{work}/landing/{name}")
+
+    def counts(**options):
+        out = streams.hashtag_counts(spark, f"{work}/landing/*", f"{work}/job", "5 seconds", time_col="received_at", **options)
+        return sorted((r.tag, r.n) for r in out.collect())
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lexicon = spark.createDataFrame([("good", 1)], "word string, score int")
+    deliver("1", [(1, 0, 9, "#later India"), (1, 0, 1, "#first India good")])
+    counts()
+    deliver("2", [(1, 0, 40_000, "#again"), (2, 1, 40_001, "#new late india")])
+    assert counts(close=True) == [("#first", 1), ("#new", 1)]
+    assert counts(close=True) == [("#first", 1), ("#new", 1)]
+    scored = streams.keyword_sentiment(spark, f"{work}/landing/*", f"{work}/scored", lexicon)
+    assert sorted((r.post_id, r.sentiment) for r in scored.collect()) == [(1, "Positive"), (2, "Neutral")]
+    deliver("3", [(3, 2, 50_000, "#refused")])
+    with pytest.raises(Exception, match="after the end of the input"):
+        counts()
+
+
 SQL_CASES = [
     ("extract_hashtags", jobs.EXTRACT_HASHTAGS_SQL),
     ("india_posts", jobs.INDIA_POSTS_SQL),
