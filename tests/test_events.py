@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -188,13 +189,20 @@ def test_nest_job(spark, scale):
     assert {r.event_id for r in jobs.nest_reservations(spark, d).collect()} == set(conf) | set(wait)
 
 
+def _array_rows(folder):
+    """Rows of the one array that the part files form when joined in name order."""
+    return json.loads("".join(part.read_text() for part in sorted(Path(folder).glob("part-*"))))
+
+
 def test_flatten_job_files(spark, scratch_dir):
     d = data_dir("sf0.1")
     docs = jobs.feed(spark, d)
     paths = jobs.flatten_feed_to_files(spark, docs, f"{scratch_dir}/flat")
     expect = jobs.flatten_reservations(spark, d)
-    from_array = read_flat_reservations_json(spark, paths["reservations_array"])
-    assert sorted(map(str, from_array.collect())) == sorted(map(str, expect.collect()))
+    expected_rows = sorted(expect.toJSON().collect())
+    assert _array_rows(paths["reservations_array"]) == [json.loads(row) for row in expected_rows]
+    from_lines = read_flat_reservations_json(spark, paths["reservations_jsonl"])
+    assert from_lines.columns == expect.columns
     sched = spark.read.option("header", True).schema("event_id string, city string, cost string, date string").csv(
         paths["schedule"])
     assert sched.count() == jobs.flatten_schedule(spark, d).count()
@@ -204,15 +212,17 @@ def test_flatten_job_files(spark, scratch_dir):
     with pytest.raises(Exception):
         jobs.flatten_feed_to_files(spark, docs, f"{scratch_dir}/flat")
     jobs.flatten_feed_to_files(spark, docs, f"{scratch_dir}/flat", mode="overwrite")
-    assert read_flat_reservations_json(spark, paths["reservations_array"]).count() == expect.count()
+    assert len(_array_rows(paths["reservations_array"])) == len(expected_rows)
 
 
-def test_json_array_empty(spark, scratch_dir):
+@pytest.mark.parametrize("rows", [0, 1, 2, 120_000])
+def test_rows_form_one_json_array(spark, tmp_path, rows):
     from halyard.sources.sinks import write_json_array
-    empty = spark.createDataFrame([], "a string")
-    write_json_array(empty, f"{scratch_dir}/empty_array")
-    text = "".join(r.value for r in spark.read.text(f"{scratch_dir}/empty_array").collect())
-    assert text == "[]"
+
+    numbers = spark.range(rows, numPartitions=5).select("id", (F.col("id") % 3).cast("string").alias("text"))
+    path = str(tmp_path / "array")
+    write_json_array(numbers, path)
+    assert sorted(r["id"] for r in _array_rows(path)) == list(range(rows))
 
 
 def test_fixture_document(spark):

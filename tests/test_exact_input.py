@@ -58,3 +58,25 @@ def test_station_numbers_are_plain_and_names_whole(spark):
 def test_keywords_are_plain_text(spark):
     texts = spark.createDataFrame([("I like C++ a lot",), ("only c here",), ("and Rust",), (None,)], "text string")
     assert [r[0] for r in texts.select(mentions_word(F.col("text"), "c++", "rust")).collect()] == [True, False, True, False]
+
+
+def test_quote_files_are_told_apart_by_whole_path(spark, tmp_path):
+    from halyard.sources.quotes import read_quote_files
+
+    folder = tmp_path / "new quotes+100%"
+    folder.mkdir()
+    files = {"one": folder / "A.csv", "two": folder / "BA.csv"}
+    for price, path in enumerate(files.values(), 1):  # made-up prices
+        path.write_text(f"Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,{price},{price},{price},{price},{price},5\n")
+    for scheme in ("", "file:", "file://"):
+        rows = read_quote_files(spark, {symbol: f"{scheme}{path}" for symbol, path in files.items()}).collect()
+        assert sorted((r.symbol, r.open) for r in rows) == [("one", 1.0), ("two", 2.0)]
+
+
+def test_models_without_held_out_rows_keep_their_rows(spark):
+    from halyard.operators.models import regression_metrics
+
+    errors = spark.createDataFrame([], "cluster int, value double, abs_err_quadratic double, abs_err_harmonic double")
+    models = spark.createDataFrame([(7, 30)], "cluster int, train_rows bigint")
+    found = {(r.model, r.train_rows, r.test_rows, r.mae, r.r2) for r in regression_metrics(errors, models).collect()}
+    assert found == {("quadratic", 30, 0, None, None), ("harmonic", 30, 0, None, None)}
