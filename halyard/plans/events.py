@@ -140,32 +140,30 @@ def event_nest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.strict_events(nested_events(spark, data_dir))
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
-    """Merge event elements into a table keyed by ``event_id``, newest winning.
+def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Merge event elements into a table with one row per ``event_id``, newest winning.
 
-    The table is Parquet partitioned by ``version``; each merge reads the
-    current version, keeps the latest element per event over it and the
-    updates, and appends the result as the next version.  Merging the same
-    files again yields the same rows.
+    The table is Parquet, split into ``buckets`` by a hash of the id (keep the
+    number for the life of a table).  A merge replaces only the buckets that
+    hold updated events.  Merging the same files again yields the same rows.
     """
-    try:
-        existing = spark.read.parquet(table)
-        current = existing.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        existing, current = None, None
+    work_root(spark)  # checkpoints need its folder
     cols = ["event_id", "file_name", "wrapper_pos", "event_pos", "reserved", "schedule"]
+    bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
     merged = updates.select(*cols)
-    if current is not None:
-        merged = merged.unionByName(existing.where(F.col("version") == current).select(*cols))
-    nxt = 1 if current is None else current + 1
-    (
-        ev.latest_events(merged)
-        .withColumn("version", F.lit(nxt))
-        .write.mode("append")
-        .partitionBy("version")
-        .parquet(table)
-    )
-    return spark.read.parquet(table).where(F.col("version") == nxt).drop("version")
+    schema = merged.withColumn("bucket", bucket).schema
+    try:
+        stored = spark.read.schema(schema).parquet(table)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        touched = updates.select(bucket.alias("bucket")).distinct()
+        merged = merged.unionByName(stored.join(touched, "bucket", "leftsemi").select(*cols))
+    # The checkpoint holds the merged rows while the files they came from are replaced.
+    latest = ev.latest_events(merged).select(*cols, bucket.alias("bucket")).repartition("bucket").checkpoint()
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    return spark.read.schema(schema).parquet(table).drop("bucket")
 
 
 def event_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

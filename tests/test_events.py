@@ -121,7 +121,7 @@ def test_flatten_reservations_all_modes(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_latest_and_city_totals(spark, scale):
+def test_latest_and_city_totals(spark, scale, tmp_path):
     d = data_dir(scale)
     latest = {}
     for f, wi, ei, e in _elements(d):
@@ -135,6 +135,13 @@ def test_latest_and_city_totals(spark, scale):
     # A second merge of the same files leaves the table unchanged.
     again = jobs.event_upsert_latest(spark, d)
     assert again.count() == len(latest)
+    # The folder itself holds one row per event, and an older delivery never wins.
+    table = str(tmp_path / "events")
+    elements = jobs.elements(spark, d)
+    for part in (elements, elements.where("file_name < 'm'"), elements):
+        jobs.upsert_latest(spark, part, table)
+        rows = spark.read.parquet(table).select("event_id", "file_name").collect()
+        assert sorted(map(tuple, rows)) == sorted((k, v[0][0]) for k, v in latest.items())
     tot = defaultdict(lambda: [0, 0, set()])
     for eid, (_, e) in latest.items():
         for i, side in enumerate(("confirmed", "waitlist")):
