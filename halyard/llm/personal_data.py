@@ -71,7 +71,7 @@ def _digits(value: Column) -> Column:
 
 
 def _octets(value: Column) -> Column:
-    return value.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(?:\.|$)){4}$")
+    return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(?:\.|$)){4}$")
 
 
 def _valid(span: Column) -> Column:

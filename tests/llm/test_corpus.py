@@ -155,6 +155,14 @@ def test_personal_data_is_found_and_redacted(spark, nothing):
     assert redacted[2] is None and personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_addresses_may_have_parts_that_are_zero(spark):
+    # All addresses are made up.
+    texts = ["10.0.0.1", "0.0.0.0", "010.000.1.255", "10.0.0.256", "1.2.3.0999"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [s["kind"] for s in r.base] for r in personal_data.find_personal_data(df).collect()}
+    assert found == {0: ["ip"], 1: ["ip"], 2: ["ip"], 3: [], 4: []}
+
+
 def test_toxicity_is_learnt_and_neutral_mentions_are_not(spark, nothing):
     rng = random.Random(9)
     rows = []  # made-up texts; "blorf" stands for an insult, and insults often name a group
