@@ -176,14 +176,14 @@ def find_personal_data(df: DataFrame, text: str = "text", keys: tuple[str, ...]
 
 
 def redact(df: DataFrame, text: str = "text") -> DataFrame:
-    """Put ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` in place of each span in the ``spans`` column; of overlapping ones the first counts."""
+    """Put ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` in place of each span in the ``spans`` column; where two overlap, the later one begins at the end of the first."""
     value = F.col(text)
     cut = F.aggregate(
         "spans",
         F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out")),
-        lambda a, s: F.when(s["start"] < a["at"], a).otherwise(F.struct(
+        lambda a, s: F.when(s["end"] <= a["at"], a).otherwise(F.struct(
             s["end"].alias("at"),
-            F.concat(a["out"], F.array(F.substring(value, a["at"] + 1, s["start"] - a["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))).alias("out"),
+            F.concat(a["out"], F.array(F.substring(value, a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0))), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))).alias("out"),
         )),
     )
     redacted = F.transform(F.array(cut), lambda c: F.concat(F.array_join(c["out"], ""), F.substring(value, c["at"] + 1, F.char_length(value))))[0]

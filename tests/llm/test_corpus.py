@@ -163,6 +163,14 @@ def test_addresses_may_have_parts_that_are_zero(spark):
     assert found == {0: ["ip"], 1: ["ip"], 2: ["ip"], 3: [], 4: []}
 
 
+def test_overlapping_spans_are_redacted_whole(spark):
+    # The address and the card number are made up; with the 18 before it the number passes its check too.
+    df = spark.createDataFrame([(1, "at 10.1.1.18 4111 1111 1111 1111 now")], "doc_id bigint, text string")
+    found = personal_data.find_personal_data(df, keys=("doc_id", "text"))
+    assert [s["kind"] for s in found.first().base] == ["ip", "card"]
+    assert personal_data.redact(found).first().text == "at [IP][CARD] now"
+
+
 def test_toxicity_is_learnt_and_neutral_mentions_are_not(spark, nothing):
     rng = random.Random(9)
     rows = []  # made-up texts; "blorf" stands for an insult, and insults often name a group
