@@ -4,7 +4,10 @@ Strict patterns with their checks give the base spans.  Wider patterns propose
 further candidates, which may overlap: phone numbers without a country code,
 written-out e-mail addresses, card numbers with other separators.  Gradient
 boosted trees judge a candidate by its format and the words before it, and one
-joins the base spans if its probability reaches a calibrated threshold.
+joins the base spans if its probability reaches a calibrated threshold.  For kinds
+with too few examples a fixed rule decides: a candidate is taken if it passes the
+check of its kind, which is Luhn's for card numbers and 10 to 15 digits for phone
+numbers; written-out e-mail addresses always pass.
 
 All work on texts is done by built-in column functions.
 """
@@ -110,10 +113,11 @@ def _with_features(candidates: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CandidateModel:
-    """Boosted trees over candidates, and the probability from which one is taken for personal data."""
+    """Boosted trees over candidates of some kinds, and the probability from which one is taken for personal data."""
 
     trees: GBTClassificationModel | None
     threshold: float
+    kinds: tuple[str, ...]
 
 
 def _probability(candidates: DataFrame, trees: GBTClassificationModel) -> DataFrame:
@@ -122,29 +126,37 @@ def _probability(candidates: DataFrame, trees: GBTClassificationModel) -> DataFr
 
 
 def train(candidates: DataFrame, sample_size: int = 20_000, precision: float = 0.99) -> CandidateModel:
-    """Fit the trees on at most ``sample_size`` matches of the base patterns, told apart by their checks.
+    """Fit the trees on about ``sample_size`` different matches of the base patterns, told apart by their checks.
 
-    The threshold is the least probability, in steps of a hundredth, from which
-    the share of valid matches in a held-out quarter reaches ``precision``.  With
-    too few matches of either sort no further candidate is ever taken.
+    Valid and failing matches of each kind are drawn separately, so that many of
+    one sort do not crowd out another.  The threshold is the least probability, in
+    steps of a hundredth, from which the share of valid matches in a held-out
+    quarter reaches ``precision``.  The trees judge no kind with fewer than 20 valid
+    or 20 failing matches, and none at all if they do not reach ``precision``.
     """
-    key = F.xxhash64("value", "before")
-    rows = candidates.where("base").select("kind", "value", "before", "valid", key.alias("key")).orderBy("key").limit(sample_size).checkpoint()
-    counts = {r["valid"]: r["count"] for r in rows.groupBy("valid").count().collect()}
-    if min(counts.get(True, 0), counts.get(False, 0)) < 20:
-        return CandidateModel(None, 1.0)
+    base = candidates.where("base").select("kind", "value", "before", "valid", F.xxhash64("value", "before").alias("key"))
+    share = F.lit(0.0)
+    for sort in base.groupBy("kind", "valid").agg(F.approx_count_distinct("key").alias("n")).collect():
+        drawn = min(1.0, sample_size / (2 * len(KINDS) * sort["n"]))
+        share = F.when((F.col("kind") == sort["kind"]) & (F.col("valid") == sort["valid"]), drawn).otherwise(share)
+    rows = base.where(F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53 < share).distinct().checkpoint()
+    counts = {(r["kind"], r["valid"]): r["count"] for r in rows.groupBy("kind", "valid").count().collect()}
+    kinds = tuple(kind for kind in KINDS if min(counts.get((kind, True), 0), counts.get((kind, False), 0)) >= 20)
+    if not kinds:
+        return CandidateModel(None, 1.0, ())
+    rows = rows.where(F.col("kind").isin(*kinds))
     labelled = rows.withColumn("label", F.col("valid").cast("double"))
     fitted = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_with_features(labelled.where("key % 4 != 0")))
     trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(fitted)
     held_out = _probability(labelled.where("key % 4 = 0"), trees)
     steps = held_out.groupBy(F.floor(F.col("probability") * 100).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
     right = total = 0
-    threshold = 1.0
+    threshold = None
     for step in sorted(steps, key=lambda r: -r["step"]):
         right, total = right + step["right"], total + step["all"]
         if right >= precision * total:
             threshold = step["step"] / 100
-    return CandidateModel(trees, max(threshold, 0.5))
+    return CandidateModel(None, 1.0, ()) if threshold is None else CandidateModel(trees, max(threshold, 0.5), kinds)
 
 
 def find_personal_data(df: DataFrame, text: str = "text", keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -152,7 +164,7 @@ def find_personal_data(df: DataFrame, text: str = "text", keys: tuple[str, ...]
 
     Both are arrays of (start, rank, kind, end), sorted, in code points with
     exclusive ends; rank is the place of the kind in ``KINDS``.  ``spans`` holds the
-    base spans and those that the trees add where no base span is.  A null or empty
+    base spans and those that the trees or the fixed rule add where no base span is.  A null or empty
     text has none.  Repeated rows are kept.
     """
     value = F.coalesce(F.col(text), F.lit(""))
@@ -167,10 +179,13 @@ def find_personal_data(df: DataFrame, text: str = "text", keys: tuple[str, ...]
     base = F.sort_array(F.transform(valid, lambda s: F.struct(s["start"].alias("start"), position(s).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))))
     rows = rows.select(*keys, "row", base.alias("base"))
     model = train(candidates)
-    if model.trees is None:
-        return rows.select(*keys, "base", F.col("base").alias("spans"))
-    wider = _probability(candidates.where("not base"), model.trees).where(F.col("probability") >= model.threshold)
-    added = wider.groupBy("row").agg(F.collect_set(span).alias("added"))
+    judged = F.col("kind").isin(*model.kinds)
+    wider = candidates.where("not base")
+    taken = wider.where(~judged & F.col("valid"))
+    if model.trees is not None:
+        likely = _probability(wider.where(judged), model.trees).where(F.col("probability") >= model.threshold)
+        taken = taken.unionByName(likely.select(*taken.columns))
+    added = taken.groupBy("row").agg(F.collect_set(span).alias("added"))
     fresh = F.filter("added", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return rows.join(added, "row", "left").select(*keys, "base", F.sort_array(F.concat("base", F.coalesce(fresh, F.slice("base", 1, 0)))).alias("spans"))
 

@@ -171,6 +171,19 @@ def test_overlapping_spans_are_redacted_whole(spark):
     assert personal_data.redact(found).first().text == "at [IP][CARD] now"
 
 
+def test_wider_candidates_are_found_whatever_else_the_table_holds(spark):
+    # All addresses and numbers are made up.
+    text = "call (555) 010-9999 or ann [at] host [dot] org, card 4111.1111.1111.1111"
+    tables = [(i, " x ".join(str(100_000 + 100 * i + j) for j in range(100))) for i in range(1, 600)]
+    cards = [(1000 + i, f"card {n}") for i, n in enumerate(n for n in range(4 * 10**15, 4 * 10**15 + 300)
+             if sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(str(n))) % 10 == 0)]
+    for others in ([], tables, tables + cards):
+        df = spark.createDataFrame([(0, text), *others], "doc_id bigint, text string")
+        row = personal_data.find_personal_data(df).where("doc_id = 0").first()
+        assert [(s["kind"], text[s["start"] : s["end"]]) for s in row.spans] == [
+            ("phone", "(555) 010-9999"), ("email", "ann [at] host [dot] org"), ("card", "4111.1111.1111.1111")]
+
+
 def test_toxicity_is_learnt_and_neutral_mentions_are_not(spark, nothing):
     rng = random.Random(9)
     rows = []  # made-up texts; "blorf" stands for an insult, and insults often name a group
