@@ -1,15 +1,14 @@
-"""Passages that documents share, found with a sparse suffix array.
+"""Passages that documents share, found from a sparse set of suffixes.
 
 Only suffixes at words that a minimiser rule selects by content are kept, and of
-those only ones whose first words recur.  They are sorted over the cluster; each
-is compared with its neighbours in that order, and a match is extended to the
-right and to the left of the place where the suffix begins.
+those only ones whose first words recur.  Every shared passage holds such a
+suffix, so only the windows of words around one are compared, by their hashes
+over the whole corpus.  That finds every place of a passage, however often its
+parts occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,11 +18,9 @@ from halyard.llm.repeated_phrases import recurring_keys, text_column
 from halyard.llm.words import minimisers, run_hashes, split_words, whole_windows
 
 PHRASE = 8
-#: Neighbours on either side that a suffix is compared with.
-NEIGHBOURS = 8
 
 
-def shared_passages(documents: DataFrame, min_words: int = 50, shard_bytes: int = 4 << 20, partitions: int | None = None) -> DataFrame:
+def shared_passages(documents: DataFrame, min_words: int = 50, shard_bytes: int = 4 << 20) -> DataFrame:
     """Runs of at least ``min_words`` words of a document (doc_id, text) that also stand in another one.
 
     Result: doc_id, begin_word and n_words, a row for each maximal run; overlapping
@@ -31,12 +28,9 @@ def shared_passages(documents: DataFrame, min_words: int = 50, shard_bytes: int
     Texts that are null, empty or shorter than ``min_words`` have no rows, nor has
     a text that only repeats itself.  Rows equal in doc_id and text are one document.
 
-    A suffix is kept as a full hash of its first words and two bytes for each word: ``min_words`` words to the right, and to
-    the left as many as a shared passage can have before its first selected word.
-    Longer passages are covered by the many suffixes inside them.
+    Texts move once, into shards of about ``shard_bytes``; later steps read the
+    same shuffle files and exchange only hashes.
     """
-    spark = documents.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     before = min_words // 2 + PHRASE - 6  # a selected word comes at the latest after so many words of a passage
     common = min_words - before
     window = before + PHRASE
@@ -54,69 +48,46 @@ def shared_passages(documents: DataFrame, min_words: int = 50, shard_bytes: int
         values, counts = np.unique(selected(table)[2], return_counts=True)
         return pa.table({"_shard": pa.repeat(table.column("_shard")[0], len(values)), "window": values, "n": counts})
 
-    def suffixes(texts: pa.Table, recurring: pa.Table) -> pa.Table:
+    def windows(texts: pa.Table, recurring: pa.Table) -> pa.Table:
+        """Each window around a suffix whose first words recur, with the least and the greatest key of the rows that hold it."""
         words, places, hashes = selected(texts)
-        recurs = np.isin(hashes, recurring.column("window").to_numpy())
-        places, hashes = places[recurs], hashes[recurs]
-        text = np.searchsorted(words.first, places, side="right") - 1
-        codes = np.append((words.hashes >> np.uint64(48)).astype(">u2") | 1, np.zeros(1, ">u2"))
-        right = places[:, None] + np.arange(min_words)
-        left = places[:, None] - 1 - np.arange(before)
-        right[right >= words.first[text + 1][:, None]] = -1  # the zero after all codes
-        left[left < words.first[text][:, None]] = -1
-        return pa.table({
-            "doc_id": texts.column("doc_id").combine_chunks().take(pa.array(text)).cast(pa.int64()),
-            "row": texts.column("row").combine_chunks().take(pa.array(text)),
-            "at": places - words.first[text],
-            "start": hashes,
-            "suffix": pa.array([x.tobytes() for x in np.concatenate([codes[right], codes[left]], axis=1)], pa.binary()),
-        })
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            if not len(table):
-                continue
-            codes = np.frombuffer(b"".join(table.column("suffix").to_pylist()), ">u2").reshape(len(table), -1)
-            rows, starts = table.column("row").to_numpy(), table.column("start").to_numpy()
-            reach = np.zeros((2, len(table)), np.int64)
-            for step in range(1, min(NEIGHBOURS, len(table) - 1) + 1):
-                same = (codes[:-step] == codes[step:]) & (codes[step:] != 0)
-                right, left = (np.where(x.all(axis=1), x.shape[1], x.argmin(axis=1)) for x in (same[:, :min_words], same[:, min_words:]))
-                match = np.flatnonzero((right + left >= min_words) & (starts[:-step] == starts[step:]) & (rows[:-step] != rows[step:]))
-                for side, length in enumerate((left, right)):
-                    for end in (match, match + step):
-                        reach[side, end] = np.maximum(reach[side, end], length[match])
-            found = np.flatnonzero(reach.any(axis=0))
-            at = table.column("at").to_numpy()[found]
-            part = table.select(["doc_id", "row"]).take(pa.array(found)).combine_chunks()
-            yield from part.append_column("begin", pa.array(at - reach[0, found])).append_column("end", pa.array(at + reach[1, found])).to_batches()
-            held = table.slice(max(0, len(table) - NEIGHBOURS)).to_batches()[0]
-
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows at either end of a sorted range, whose neighbours are in another one."""
-        last = None
-        for batch in batches:
-            if len(batch):
-                if last is None:
-                    yield batch.slice(0, NEIGHBOURS)
-                last = batch.slice(max(0, len(batch) - NEIGHBOURS))
-        if last is not None:
-            yield last
+        places = places[np.isin(hashes, recurring.column("window").to_numpy())]
+        marks = np.zeros(len(words.hashes) + 1, np.int64)
+        np.add.at(marks, np.maximum(places - before, 0), 1)
+        np.add.at(marks, places + 1, -1)
+        near = np.flatnonzero((np.cumsum(marks[:-1]) > 0) & whole_windows(words, min_words))
+        found = run_hashes(words.hashes, min_words)[near].astype(np.int64) if len(near) else near
+        rows = texts.column("row").to_numpy()[np.searchsorted(words.first, near, side="right") - 1]
+        order = np.lexsort((rows, found))
+        found, rows = found[order], rows[order]
+        first = np.flatnonzero(np.diff(found, prepend=found[:1] - 1))  # of each window
+        last = np.append(first[1:], len(found))[: len(first)] - 1
+        shard = pa.array(np.full(len(first), texts.column("_shard")[0].as_py() if len(texts) else 0))
+        return pa.table({"_shard": shard, "window": found[first], "least": rows[first], "greatest": rows[last]})
+
+    def runs(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        texts = texts.take(pa.array(np.unique(texts.column("row").to_numpy(), return_index=True)[1]))
+        words = split_words(text_column(texts, "text"))
+        n = len(words.hashes)
+        marks = np.zeros(n + 1, np.int64)
+        if len(shared) and n >= min_words:
+            known = np.isin(run_hashes(words.hashes, min_words).astype(np.int64), shared.column("window").to_numpy())
+            starts = np.flatnonzero(known & whole_windows(words, min_words)[: len(known)])
+            marks[starts] += 1
+            marks[starts + min_words] -= 1
+        inside = np.cumsum(marks) > 0  # never after the last word
+        opens = np.zeros(n + 1, bool)
+        opens[words.first] = True
+        begins = np.flatnonzero(inside & (opens | ~np.append(False, inside[:-1])))
+        ends = np.flatnonzero(np.append(False, inside[:-1]) & (opens | ~inside))
+        text = np.searchsorted(words.first, begins, side="right") - 1
+        doc_ids = texts.column("doc_id").take(pa.array(text)).cast(pa.int64())
+        return pa.table({"doc_id": doc_ids, "begin_word": begins - words.first[text], "n_words": ends - begins})
 
     by_shard = sharded.groupBy("_shard")
     recurring = recurring_keys(by_shard.applyInArrow(beginnings, "_shard bigint, window bigint, n bigint"), "window")
-    kept = "doc_id bigint, row bigint, at bigint, start bigint, suffix binary"
-    # Equal suffixes are mixed, so that one text that repeats itself does not keep others apart.
-    order = [F.col("start"), F.col("suffix"), F.xxhash64("row", "at")]
-    array = by_shard.cogroup(recurring.groupBy("_shard")).applyInArrow(suffixes, kept).repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    spans = "doc_id bigint, row bigint, begin bigint, end bigint"
-    seams = array.mapInArrow(edges, kept).repartition(1).sortWithinPartitions(*order)  # a few rows for each range
-    found = array.mapInArrow(compare, spans).unionByName(seams.mapInArrow(compare, spans)).distinct()
-
-    earlier = Window.partitionBy("doc_id", "row").orderBy("begin", "end")
-    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    islands = found.withColumn("new", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(earlier))
-    merged = islands.groupBy("doc_id", "row", "run").agg(F.min("begin").alias("begin_word"), F.max("end").alias("end"))
-    return merged.select("doc_id", "begin_word", (F.col("end") - F.col("begin_word")).alias("n_words"))
+    located = by_shard.cogroup(recurring.groupBy("_shard")).applyInArrow(windows, "_shard bigint, window bigint, least bigint, greatest bigint")
+    same = Window.partitionBy("window")  # a window has one row for each shard at most
+    rows = located.withColumns({"first": F.min("least").over(same), "last": F.max("greatest").over(same)})
+    shared = rows.where("first != last").select("_shard", "window")
+    return by_shard.cogroup(shared.groupBy("_shard")).applyInArrow(runs, "doc_id bigint, begin_word bigint, n_words bigint")

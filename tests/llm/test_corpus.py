@@ -79,6 +79,17 @@ def test_shared_passages_are_found_and_nothing_else(documents, nothing):
     assert suffixes.shared_passages(nothing).count() == 0
 
 
+def test_passages_with_frequent_parts_are_found_everywhere(spark):
+    line, often = prose(20, 35), prose(21, 60)
+    rows = [(i, f"{prose(1000 + i, 30)} {line} {prose(2000 + i, 30)}") for i in range(300)]
+    for i in range(20):  # two texts share 20 words of their own before the line
+        rows += [(1000 + 2 * i + j, f"{prose(3000 + i, 20)} {line} {prose(4000 + 2 * i + j, 30)}") for j in range(2)]
+    rows += [(2000, " ".join(f"{often} {prose(5000 + i, 5)}" for i in range(200))), (2001, often)]
+    found = suffixes.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), shard_bytes=50_000).collect()
+    expected = {(1000 + i, 0, 55) for i in range(40)} | {(2000, 65 * i, 60) for i in range(200)} | {(2001, 0, 60)}
+    assert sorted((r.doc_id, r.begin_word, r.n_words) for r in found) == sorted(expected)
+
+
 def test_near_duplicate_groups_equal_brute_force(documents, nothing, texts):
     sets = []
     for _, text, *_ in texts:
