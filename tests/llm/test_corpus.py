@@ -154,6 +154,13 @@ def test_leaks_are_found_with_other_values_too(spark, nothing):
     assert mixed != item and decontamination.find_benchmark_items(nothing, benchmark).count() == 0
 
 
+def test_leaks_are_found_where_names_open_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. How many apples are left now?"
+    docs = spark.createDataFrame([(1, item.replace("Tom", "Anna")), (2, prose(8, 60))], "doc_id bigint, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame([(9, item)], "item_id int, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.exact) for r in found] == [(1, 9, False)]
+
+
 def test_personal_data_is_found_and_redacted(spark, nothing):
     # All addresses and numbers are made up.
     text = "é😀 a@b_c@d.com 1.2.3.4.5 300.1.1.1 card 4111 1111 1111 1111, +1 (555) 010-9999."
