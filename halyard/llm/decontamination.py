@@ -5,6 +5,8 @@ and units are typed placeholders.  Windows of canonical words are matched by a
 hash join, and a match counts if the values in its placeholders correspond one to
 one, as they do when a question was only given new values.  A capital that opens a
 sentence may or may not make a name, so windows are matched in both readings.
+Runs of literal words are matched beside them, which finds copies of items that
+are short or mostly numbers, and parts of long ones.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ _STOPS = np.isin(np.arange(256), [ord(x) for x in ".!?:;\n\"("])
 _DIGIT = np.isin(np.arange(256), [ord(x) for x in "0123456789"])
 _UNITS = split_words(pa.array(UNITS)).hashes
 BUCKETS = 1 << 20
+#: Literal words in a row that make a copy; of a shorter item, all its words.
+COPIED = 13
 
 
 def canonical(column: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray, np.ndarray]:
@@ -72,18 +76,21 @@ def _windows(df: DataFrame, kept: list[str], size: int, known: DataFrame | None
     """Windows of the texts: ``kept`` columns, window (a hash), at, slots and copied.
 
     Those of canonical words have ``size`` words, half of which are not
-    placeholders, and copied is 0.
+    placeholders, and copied is 0.  Runs of literal words have their length there.
     With ``known`` windows of items, only ones that may equal one of them are kept.
     """
     shared = None
-    if known is not None:  # at most BUCKETS short rows, whatever the size of the benchmark
+    if known is not None:  # at most BUCKETS short rows and COPIED lengths, whatever the size of the benchmark
         buckets = known.select(F.shiftrightunsigned("window", 44).cast("int").alias("bucket")).distinct().toPandas()["bucket"].to_numpy()
-        shared = df.sparkSession.sparkContext.broadcast(buckets)
+        lengths = [r["copied"] for r in known.where("copied > 0").select("copied").distinct().collect()]
+        shared = df.sparkSession.sparkContext.broadcast((buckets, lengths))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.full(BUCKETS, shared is None)
+        lengths = range(1, COPIED + 1)
         if shared is not None:
-            wanted[shared.value] = True
+            wanted[shared.value[0]] = True
+            lengths = shared.value[1]
 
         def whole(hashes: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
             """Mask of the runs that lie in one text and may be wanted."""
@@ -110,6 +117,16 @@ def _windows(df: DataFrame, kept: list[str], size: int, known: DataFrame | None
                     seen = hashes
                     filled = values[values != 0].astype(np.int64)
                     yield table(rows[at], at - first[rows[at]], hashes[at], [filled[slots[i] : slots[i + size]] for i in at.tolist()], 0)
+                counts = np.diff(first_literal)
+                rows = np.repeat(np.arange(len(part)), counts)
+                for length in lengths:
+                    hashes = run_hashes(literal, length)
+                    if not len(hashes):
+                        continue
+                    at = np.flatnonzero(whole(hashes, rows, length))
+                    if shared is None and length < COPIED:  # of an item, only the whole
+                        at = at[counts[rows[at]] == length]
+                    yield table(rows[at], at - first_literal[rows[at]], hashes[at], [[]] * len(at), length)
 
     schema = ", ".join(f"{c} bigint" for c in kept) + ", window bigint, at bigint, slots array<bigint>, copied bigint"
     return df.select(*kept, "text").mapInArrow(run, schema)
@@ -120,9 +137,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, size: int =
 
     Result: doc_id, text_key (a hash that tells texts with one id apart), item_id,
     matched (the share of the item's windows found) and exact (whether all values
-    are the item's own).  A pair counts from ``share`` on.  Null and empty texts
-    have no windows; nor have items of fewer than ``size`` words, which are too
-    short to tell from chance.  Repeated rows count once.
+    are the item's own).  A pair counts from ``share`` on, and whatever the share if
+    the text has ``COPIED`` words of the item in a row, or all words of a shorter
+    item.  Null and empty texts have no windows.  Repeated rows count once.
     """
     items = _windows(benchmark.withColumn("item_id", F.col("item_id").cast("bigint")).dropDuplicates(["item_id", "text"]), ["item_id"], size).checkpoint()
     places = lambda of: F.countDistinct(F.when(of, F.col("at")))

@@ -161,6 +161,14 @@ def test_leaks_are_found_where_names_open_sentences(spark):
     assert [(r.doc_id, r.item_id, r.exact) for r in found] == [(1, 9, False)]
 
 
+def test_copies_of_short_items_and_parts_of_long_ones_are_leaks(spark):
+    items = [(1, "What is 12 * 7 + 3 - 5 * 9 + 4?"), (2, "Name the largest moon."), (3, prose(30, 59)), (4, " ")]
+    texts = [f"so {items[0][1]} ok", f"so {items[1][1]} ok", " ".join([prose(31, 40), *items[2][1].split()[20:40], prose(32, 40)]), "What is 12 * 7 + 3?"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id bigint, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.exact) for r in found) == [(1, 1, True), (2, 2, True), (3, 3, True)]
+
+
 def test_personal_data_is_found_and_redacted(spark, nothing):
     # All addresses and numbers are made up.
     text = "é😀 a@b_c@d.com 1.2.3.4.5 300.1.1.1 card 4111 1111 1111 1111, +1 (555) 010-9999."
