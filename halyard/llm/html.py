@@ -161,7 +161,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     fused = np.sqrt(ratios[0] * (1 + ratios[1]))  # of each path
     near = np.convolve(np.pad(fused, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
     chosen = near >= threshold * np.average(near, weights=counts * ratios[0])
-    # The smallest element that holds the text of the chosen paths, but for stray blocks.
+    # The smallest element that holds the text of the chosen paths, but for stray blocks outside an article or main element.
     sizes: dict[tuple[str, ...], int] = {}
     for i, kind in zip(prose, which.tolist(), strict=True):
         path, text, _ = blocks[i]
@@ -172,6 +172,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     if holders := {"article", "main"}.intersection(tags):
         article = article[: max(i for i, tag in enumerate(tags) if tag in holders) + 1]
     else:
+        article = max((path for path, size in sizes.items() if size == sizes[()]), key=len)  # no section may be lost
         while article:  # widen while that adds only headings, or the element is a lone block of text
             added = [path for path in (blocks[i][0] for i in prose) if path[: len(article) - 1] == article[:-1] and path[: len(article)] != article]
             if article[-1].partition("#")[0] not in LONE and (not added or not all(HEADING.match(path[-1]) for path in added)):

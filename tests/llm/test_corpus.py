@@ -143,6 +143,12 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert found == {1: "Head & line\n\nOne, two.\n\nThree four; five.", 2: "", 3: "", 4: "just text", 5: ""}
 
 
+def test_main_text_keeps_all_sections_of_a_page_without_article():
+    parts = [[f"Part {i}, paragraph {j}; with some words, and more." for j in range(n)] for i, n in enumerate((10, 4))]
+    page = "<body><nav>Home</nav>" + "".join(f"<div class=part{i}>" + "".join(f"<p>{x}</p>" for x in part) + "</div>" for i, part in enumerate(parts))
+    assert html.main_text(page) == "\n\n".join(parts[0] + parts[1])
+
+
 def test_leaks_are_found_with_other_values_too(spark, nothing):
     item = "If Alice buys 12 apples for 3 dollars each and then Bob eats 4 of them how many apples does Alice have left now"
     other = item.replace("Alice", "Carol").replace("12", "3,000").replace("dollars", "euros")
