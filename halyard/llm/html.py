@@ -52,16 +52,21 @@ FURNITURE = {
     "head", "nav", "footer", "aside", "form", "button", "select", "menu", "noscript", "template", "svg", "canvas",
     "object", "audio", "video", "dialog", "fieldset",
 }
-#: Words in class, id and role values that mark page furniture.
+#: Names in class, id and role values that mark page furniture.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|adsense|sponsor(?:ed|s)?|promos?|promotions?|banners?|"
+    r"(?:ads?|adverts?|advertisements?|advertising|adsense|sponsor(?:ed|s)?|promos?|promotions?|banners?|"
     r"cookies?|consent|gdpr|notices?|notifications?|alerts?|popups?|modals?|overlays?|newsletters?|subscribe|subscriptions?|"
     r"signup|login|paywall|nav|navs|navbar|navigation|menus?|breadcrumbs?|toc|pagination|pager|sidebars?|side|rail|widgets?|"
     r"footers?|masthead|topbar|toolbar|comments?|commentlist|respond|replies|reply|disqus|discussion|reviews?|related|"
     r"recommended|recommendations|trending|popular|share|sharing|social|copyright|legal|disclaimer|search|complementary|"
-    r"contentinfo|hidden|skip|print)(?:$|[\s_\d-])",
+    r"contentinfo|hidden|skip|print)",
     re.I,
 )
+#: Words that may stand beside those in one name, as in sidebar-left; any other makes it the name of something else.
+BESIDE = set(
+    "area bar block body bottom box button buttons container form group header icon icons inner item items left link links list "
+    "main outer page panel post posts primary right secondary section site slot space text top unit wrap wrapper".split()
+)
 #: Blocks that hold text rather than other blocks; one of them is never the whole article.
 LONE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "tr", "td", "th", "figure", "figcaption", "center", "address"}
 HEADING = re.compile("h[1-6]#")
@@ -79,11 +84,43 @@ def _is_furniture(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
-        if name in ("class", "id", "role") and MARKED.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value)):
-            return True
     return False
 
 
+def _is_marked(attributes: str) -> bool:
+    """Whether a whole name in the class, id or role of an element is one of page furniture."""
+    for name, value in NAMES.findall(attributes):
+        for token in value.strip("\"'").split() if name.lower() in ("class", "id", "role") else ():
+            parts = re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", token))
+            marks = [bool(MARKED.fullmatch(x)) for x in parts]
+            if any(marks) and all(mark or x.lower() in BESIDE for mark, x in zip(marks, parts, strict=True)):
+                return True
+    return False
+
+
+def _misnamed(blocks: list[tuple[tuple[str, ...], str, bool]], marked: set[str]) -> set[str]:
+    """Marked elements that hold the article or most of its text, and so are no furniture.
+
+    The article is the article or main element with the most punctuated text, or
+    the whole page if there is none.
+    """
+    sizes: dict[str, int] = {}
+    paths: dict[str, tuple[str, ...]] = {}
+    total = 0
+    for path, text, furniture in blocks:
+        if furniture or not PUNCTUATION.search(text):
+            continue
+        total += len(text)
+        for depth, element in enumerate(path):
+            sizes[element] = sizes.get(element, 0) + len(text)
+            paths[element] = path[: depth + 1]
+    holders = [x for x in paths if x.startswith(("article#", "main#")) and x not in marked]
+    article = max(holders, key=lambda x: (sizes[x], len(paths[x])), default=None)
+    if article is None:
+        return {x for x in marked if 2 * sizes.get(x, 0) > total}
+    return {x for x in marked if x in paths[article] or article in paths.get(x, ()) and 2 * sizes[x] > sizes[article]}
+
+
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """Each block of text in page order: its tag path with element numbers, its text and whether it is furniture.
 
@@ -92,6 +129,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     blocks: list[tuple[tuple[str, ...], str, bool]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, tag with its number on the page, furniture
     words: list[str] = []
+    marked: set[str] = set()
     number = at = 0
 
     def flush() -> None:
@@ -138,10 +176,14 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         number += 1
         furniture = bool(stack) and stack[-1][2] or _is_furniture(tag, found["attributes"], tuple(x[1] for x in stack))
         stack.append((tag, f"{tag}#{number}", furniture))
+        if not furniture and tag not in ("html", "body") and found["attributes"] and _is_marked(found["attributes"]):
+            marked.add(stack[-1][1])
     tail = html[at:]
     words.append(tail)
     flush()
-    return blocks
+    if marked:
+        marked -= _misnamed(blocks, marked)
+    return [(path, text, furniture or not marked.isdisjoint(path)) for path, text, furniture in blocks]
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:

@@ -149,6 +149,14 @@ def test_main_text_keeps_all_sections_of_a_page_without_article():
     assert html.main_text(page) == "\n\n".join(parts[0] + parts[1])
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "article-print", "print"])
+def test_main_text_survives_class_names_of_wrappers(name):
+    text = "<p>One, two, three; and four.</p><p>Five, six, seven; and eight.</p>"
+    aside = "<div class=sidebar><p>More, here.</p></div>"
+    for inner in (text, f"<article>{text}</article>", f"<main><div class='{name}'>{text}</div></main>"):
+        assert html.main_text(f"<body><div id=page class='{name}'>{inner}{aside}</div>") == "One, two, three; and four.\n\nFive, six, seven; and eight."
+
+
 def test_leaks_are_found_with_other_values_too(spark, nothing):
     item = "If Alice buys 12 apples for 3 dollars each and then Bob eats 4 of them how many apples does Alice have left now"
     other = item.replace("Alice", "Carol").replace("12", "3,000").replace("dollars", "euros")
