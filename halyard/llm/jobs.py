@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm import bpe, decontamination, fingerprints, html, near_duplicates, personal_data, repeated_phrases, sharding, suffixes, toxicity
+from halyard.llm import bpe, collocations, decontamination, fingerprints, html, near_duplicates, packing, personal_data, repeated_phrases, sharding, suffixes, toxicity
 from halyard.sources.tables import read_table
 
 
@@ -99,3 +99,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand strongest phrases of each language."""
+    return collocations.find_collocations(_documents(spark, data_dir, "text", "lang"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens, with a checksum of its token ids."""
+    packed = packing.pack_documents(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
