@@ -53,7 +53,7 @@ def _numbers(data: bytes, kind: type = np.int64) -> np.ndarray:
 
 
 def _matrix(row: dict) -> np.ndarray:
-    return _numbers(row["vectors"], np.float64).reshape(-1, row["dims"]) if row["dims"] else np.zeros((len(row["id"]) // 8, 0))
+    return _numbers(row["vectors"], np.float64).reshape(-1, row["dims"]) if row["dims"] else np.zeros((len(row["label"]) // 8, 0))
 
 
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
