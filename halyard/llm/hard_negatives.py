@@ -154,19 +154,30 @@ def _best_of_block(same: bool, wanted: int):
                 ids, labels, query = _numbers(row["id"]), _numbers(row["label"]), row["query"]
                 picked = _numbers(query["picked"])
                 anchors, own, least, most, goals = (_numbers(query[c])[picked] for c in ("id", "label", *WINDOW))
-                _, first, which = np.unique(anchors, return_index=True, return_inverse=True)
-                scores = (_matrix(query)[picked[first]] @ _matrix(row).T).astype(np.int64)[which]
-                fits = (scores >= least[:, None]) & (scores <= most[:, None]) & (ids != anchors[:, None])
-                fits &= (labels == own[:, None]) == same
-                if len(ids) > wanted:
+                several, first, which, windows = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+                scores = (_matrix(query)[picked[first]] @ _matrix(row).T).astype(np.int64)
+                low, high = np.full(len(several), _NO_BOUND), np.full(len(several), -_NO_BOUND)
+                np.minimum.at(low, which, least)
+                np.maximum.at(high, which, most)
+                fits = (scores >= low[:, None]) & (scores <= high[:, None])
+                fits &= (labels == own[first][:, None]) == same
+                fits &= ids != several[:, None]
+                if len(several) == len(anchors) and len(ids) > wanted:  # one window each: the best of the block will do
                     ranked = np.partition(np.where(fits, scores, -_NO_BOUND), -wanted, axis=1)
                     fits &= scores >= ranked[:, -wanted, None]
-                q, v = np.nonzero(fits)  # ids ascend within a block
-                order = np.lexsort((v, -scores[q, v], q))
-                q, v = q[order], v[order]
+                a, v = np.nonzero(fits)
+                # Every row that fits an anchor meets each of the anchor's windows.
+                times = windows[a]
+                turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                q = np.argsort(which, kind="stable")[np.repeat((np.cumsum(windows) - windows)[a], times) + turn]
+                v, found = np.repeat(v, times), np.repeat(scores[a, v], times)
+                inside = (found >= least[q]) & (found <= most[q])
+                q, v, found = q[inside], v[inside], found[inside]
+                order = np.lexsort((v, -found, q))  # ids ascend within a block
+                q, v, found = q[order], v[order], found[order]
                 top = np.arange(len(q)) - np.searchsorted(q, q) < wanted
-                q, v = q[top], v[top]
-                columns = (anchors[q], goals[q], most[q], ids[v], scores[q, v])
+                q, v, found = q[top], v[top], found[top]
+                columns = (anchors[q], goals[q], most[q], ids[v], found)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["anchor", "goal", "most", "id", "score"])
 
     return best
