@@ -7,6 +7,10 @@ The count of a shorter phrase is the flow out of its node: the edges that begin
 with it, and the edges cut short by the end of a piece.  Where nearly every way
 through a phrase goes on to the same longer one, the path is compacted: only the
 longer phrase stays.
+
+No frequent phrase holds a rare pair of words, so an edge ends at a rare pair as at
+the end of a piece.  The frequent pairs are counted first and marked in a bitmap of
+fixed size.  Pairs that share a mark only leave some edges longer than need be.
 """
 
 from __future__ import annotations
@@ -23,15 +27,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halyard.llm.words import LOWER, slices, text_bytes
+from halyard.llm.words import Words, hash_ranges, mix, slices, split_words
 from halyard.sources.tables import work_root
 
 LONGEST = 4
 SLICE_BYTES = 4 << 20
-_WORD, _BLANK, _BREAK = range(3)
-_KINDS = np.full(256, _WORD, np.uint8)
-_KINDS[[0x20, 0x09]] = _BLANK
-_KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BREAK
+#: Bits that mark the frequent pairs: 32 MB, whatever the size of the corpus.
+MARKS = 1 << 28
+_BREAKS = np.zeros(256, bool)
+_BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
+_SEPARATORS = _BREAKS.copy()
+_SEPARATORS[[0x20, 0x09]] = True
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -39,71 +45,95 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return pd.factorize(values)[0].astype(np.int64)
 
 
-def count_edges(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
-    """The edges of some texts: language, the words joined by blanks, and how often they occur."""
-    data, offsets = text_bytes(texts)
-    data = LOWER[data]
-    kinds = _KINDS[data]
-    inside = kinds == _WORD
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    cuts = offsets[:-1][offsets[:-1] < len(data)]
-    opens[cuts] = inside[cuts]
-    starts = np.flatnonzero(opens)
-    n = len(starts)
-    letters = np.append(np.cumsum(inside) - inside, inside.sum())
-    ends = pa.py_buffer(letters[np.append(starts, len(data))].astype(np.int64))
-    words = pa.Array.from_buffers(pa.large_string(), n, [None, ends, pa.py_buffer(data[inside])]).dictionary_encode()
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    piece = np.append(np.cumsum(kinds == _BREAK)[starts] + row, np.full(LONGEST, -1))
-
-    codes = np.append(words.indices.to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64))
-    follow = [np.where(piece[i : n + i] == piece[:n], codes[i : n + i], 0) for i in range(LONGEST)]
-    base = len(words.dictionary) + 1
-    languages = langs.dictionary_encode()
+def _positions(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some texts, the number of each word's text, whether the next word follows in the same piece, and a hash of both."""
+    words = split_words(batch.column("text"), lower=True, separator=_SEPARATORS)
+    row = np.repeat(np.arange(len(batch)), words.counts)
+    piece = np.cumsum(_BREAKS[words.data])[words.starts] + row
+    follows = np.append(piece[1:] == piece[:-1], False)[: len(row)]
+    names = [x.encode() for x in batch.column("lang").to_pylist()]
+    ends = np.cumsum([len(x) for x in names]).astype(np.int64)
+    language = hash_ranges(np.frombuffer(b"".join(names), np.uint8), np.append(0, ends[:-1])[: len(names)], ends)
+    pairs = mix(words.hashes * np.uint64(3) + np.append(words.hashes[1:], np.uint64(0))[: len(row)] + language[row])
+    return words, row, follows, pairs
+
+
+def count_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """How often each pair of neighbouring words occurs in some texts, by its hash."""
+    _, _, follows, pairs = _positions(batch)
+    which, pairs = pd.factorize(pairs[follows])
+    return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(np.bincount(which, minlength=len(pairs)), pa.int64())], ["pair", "n"])
+
+
+def count_edges(batch: pa.RecordBatch, marks: np.ndarray) -> pa.RecordBatch:
+    """The edges of some texts: language, the words joined by blanks, their number, and how often they occur."""
+    words, row, follows, pairs = _positions(batch)
+    n = len(row)
+    place = pairs & np.uint64(MARKS - 1)
+    goes_on = follows & (marks[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    inside = np.zeros(len(words.data) + 1, np.int8)
+    inside[words.starts] = 1
+    inside[words.ends] -= 1
+    ends = pa.py_buffer(np.append(0, np.cumsum(words.ends - words.starts)))
+    letters = pa.py_buffer(words.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)])
+    known = pa.Array.from_buffers(pa.large_string(), n, [None, ends, letters]).dictionary_encode()
+    codes = np.append(known.indices.to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64))
+    goes_on = np.append(goes_on, np.zeros(LONGEST, bool))
+    languages = batch.column("lang").dictionary_encode()
     path = languages.indices.to_numpy().astype(np.int64)[row]
-    for word in follow:
-        path = _distinct(path * base + word)
+    open_, follow = np.ones(n, bool), []
+    for i in range(LONGEST):
+        if i:
+            open_ = open_ & goes_on[i - 1 : n + i - 1]
+        follow.append(np.where(open_, codes[i : n + i], 0))
+        path = _distinct(path * (len(known.dictionary) + 1) + follow[-1])
     counts = np.bincount(path)
-    place = np.empty(len(counts), np.int64)
-    place[path] = np.arange(n)
-    parts = [words.dictionary.take(pa.array(word[place] - 1, mask=word[place] == 0)) for word in follow]
+    first = np.empty(len(counts), np.int64)
+    first[path] = np.arange(n)
+    parts = [known.dictionary.take(pa.array(word[first] - 1, mask=word[first] == 0)) for word in follow]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip")
-    lang = languages.dictionary.take(languages.indices.take(pa.array(row[place]))).cast(pa.string())
-    return pa.RecordBatch.from_arrays([lang, phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+    size = sum((word[first] > 0).astype(np.int32) for word in follow)
+    lang = batch.column("lang").take(pa.array(row[first]))
+    return pa.RecordBatch.from_arrays([lang, phrases.cast(pa.string()), pa.array(size, pa.int32()), pa.array(counts, pa.int64())], ["lang", "phrase", "size", "n"])
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _large_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in slices of about ``SLICE_BYTES``."""
     waiting, size = [], 0
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             waiting.append(part)
             size += part.nbytes
             if size >= SLICE_BYTES:
-                yield _count(waiting)
+                yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
                 waiting, size = [], 0
-    if waiting:
-        yield _count(waiting)
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
 
 
-def _count(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(parts).combine_chunks()
-    whole = [c.chunk(0) if c.num_chunks else pa.array([], pa.string()) for c in (table["text"], table["lang"])]
-    return count_edges(*whole)
+def _marked_pairs(rows: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the pairs with ``least`` occurrences; its size does not depend on the corpus."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(count_pairs, _large_slices(batches))
 
-def phrase_counts(documents: DataFrame, text: str = "text", lang: str = "lang") -> list[DataFrame]:
-    """For each length from one word to four: lang, phrase and n, the number of its occurrences.
+    frequent = rows.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.col("pair").bitwiseAND(MARKS - 1)
+    words = frequent.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pair & 63 as int))")).alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marks.view(np.uint8)
 
-    The tables also hold shorter phrases, with the occurrences that end a piece.
-    """
+
+def phrase_edges(documents: DataFrame, text: str = "text", lang: str = "lang", least: int = 30) -> DataFrame:
+    """The weighted edges of the graph: lang, phrase, size (its words) and n.  Each word of the corpus opens one."""
     rows = documents.select(F.col(text).cast("string").alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    edges = rows.mapInArrow(_edges, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    counts = [edges]
-    for length in range(LONGEST - 1, 0, -1):
-        shorter = F.substring_index("phrase", " ", length).alias("phrase")
-        counts.insert(0, counts[0].select("lang", shorter, "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
-    return counts
+    marks = rows.sparkSession.sparkContext.broadcast(_marked_pairs(rows, least))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (count_edges(part, marks.value) for part in _large_slices(batches))
+
+    return rows.mapInArrow(count, "lang string, phrase string, size int, n bigint").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def find_collocations(documents: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, fold_percent: int = 80, top: int = 2000) -> DataFrame:
@@ -121,13 +151,17 @@ def find_collocations(documents: DataFrame, text: str = "text", lang: str = "lan
     language is ``und``, repeated rows count again, and other columns are ignored.
     """
     spark = documents.sparkSession
-    counts = phrase_counts(documents, text, lang)
-    size = F.size(F.split("phrase", " ", -1))
-    frequent = [c.where((F.col("n") >= least) & (size == i)) for i, c in enumerate(counts, 1)]
-    totals = counts[0].groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit(None).cast("string").alias("phrase"), "n")
     folder = posixpath.join(work_root(spark), f"phrases-{uuid.uuid4().hex}")
-    reduce(DataFrame.unionByName, [*frequent, totals]).write.parquet(folder)
-    stored = spark.read.parquet(folder)
+    phrase_edges(documents, text, lang, least).write.parquet(posixpath.join(folder, "edges"))
+    edges = spark.read.parquet(posixpath.join(folder, "edges"))
+    flows = [
+        edges.where(F.col("size") >= size).groupBy("lang", F.substring_index("phrase", " ", size).alias("phrase")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        for size in range(1, LONGEST)
+    ]
+    flows.append(edges.where((F.col("size") == LONGEST) & (F.col("n") >= least)).select("lang", "phrase", "n"))
+    totals = edges.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit(None).cast("string").alias("phrase"), "n")
+    reduce(DataFrame.unionByName, [*flows, totals]).write.parquet(posixpath.join(folder, "flows"))
+    stored = spark.read.parquet(posixpath.join(folder, "flows"))
     known = stored.where("phrase is not null")
 
     words = F.split("phrase", " ", -1)
