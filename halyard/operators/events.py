@@ -7,7 +7,7 @@ sorted (NULLs first) so results never depend on shuffle order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.sources.events import parse_documents
@@ -66,6 +66,41 @@ def unwrap_events(feed: DataFrame) -> DataFrame:
     )
 
 
+def number_events(parsed: DataFrame) -> DataFrame:
+    """One row per event element of parsed documents, with its ``position`` in the file.
+
+    Positions start at 1 and count on through the wrappers of an array.
+    """
+    elements = F.flatten(F.transform("wrappers", lambda w: w["event_data"]))
+    return (
+        parsed.select("file_name", F.posexplode_outer(elements).alias("at", "e"))
+        .where(F.col("at").isNotNull())
+        .select("file_name", (F.col("at") + 1).cast("bigint").alias("position"), "e.event_id", "e.reserved", "e.schedule")
+    )
+
+
+def event_versions(deliveries: DataFrame) -> DataFrame:
+    """The versions of each event: what it held, and between which files.
+
+    Deliveries are ordered by file name and place in the file.  One starts a new
+    version unless it holds the same as the one before it, whatever the order of
+    the schedule's keys; going back to an older state is a new version.
+    ``valid_to`` is NULL for the current version.  Rows are shuffled once, by event.
+    """
+    order = ["file_name", "wrapper_pos", "event_pos"]
+    by_event = Window.partitionBy("event_id").orderBy(*order)
+    state = F.to_json(F.struct("reserved", F.array_sort(F.map_entries("schedule")).alias("schedule")), {"ignoreNullFields": "false"})
+    rows = deliveries.where(F.col("event_id").isNotNull()).withColumn("state", F.sha2(state, 256))
+    started = F.when(F.lag("state").over(by_event) == F.col("state"), 0).otherwise(1)
+    numbered = rows.withColumn("starts", started).withColumn("version", F.sum("starts").over(by_event).cast("int"))
+    first = F.min_by(F.struct("file_name", "reserved", "schedule"), F.struct(*order))
+    versions = numbered.groupBy("event_id", "version").agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    next_from = F.lead("first.file_name").over(Window.partitionBy("event_id").orderBy("version"))
+    return versions.select(
+        "event_id", "version", F.col("first.file_name").alias("valid_from"), next_from.alias("valid_to"), "deliveries", "first.reserved", "first.schedule"
+    )
+
+
 def flatten_schedule(events: DataFrame) -> DataFrame:
     """One row per ``{cost, date}`` entry of each city of each event's schedule.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halyard.operators import events as ev
 from halyard.sources.events import FLAT_RESERVATION, FLAT_SCHEDULE, NESTED_EVENT
 from halyard.sources.sinks import write_csv, write_json_array, write_json_lines
-from halyard.sources.tables import job_folder, read_table, table_path, work_root
+from halyard.sources.tables import job_folder, read_stored, read_table, table_path, work_root
 
 UNWRAP_COLUMNS = ["file_name", "event_id", "reserved", "schedule"]
 
@@ -172,6 +172,41 @@ def event_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("event_id", "file_name", "reserved", "schedule")
 
 
+def keep_history(spark: SparkSession, updates: DataFrame, folder: str, buckets: int = 64) -> DataFrame:
+    """Add event elements to the history below ``folder`` and return all versions of all events.
+
+    ``deliveries`` holds every element once and ``history`` the versions, both split
+    into ``buckets`` by a hash of the event id (keep the number for the life of a
+    history).  Only buckets that hold updated events are replaced, so later files close
+    current versions and add new ones, files that come out of order find their place,
+    and files that were added before change nothing.
+    """
+    work_root(spark)  # checkpoints need its folder
+    cols = ["event_id", "file_name", "wrapper_pos", "event_pos", "reserved", "schedule"]
+    place = ["event_id", "file_name", "wrapper_pos", "event_pos"]
+    bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
+    fresh = updates.where(F.col("event_id").isNotNull()).select(*cols, bucket.alias("bucket")).checkpoint()
+    touched = fresh.select("bucket").distinct()
+    deliveries, history = posixpath.join(folder, "deliveries"), posixpath.join(folder, "history")
+
+    def replace(rows: DataFrame, path: str) -> None:
+        rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+    stored = read_stored(spark, deliveries, fresh.schema)
+    if stored is not None:
+        older = stored.join(touched, "bucket", "leftsemi").join(fresh.select(*place), place, "left_anti").select(*fresh.columns)
+        # The checkpoint holds the merged rows while the files they came from are replaced.
+        fresh = fresh.unionByName(older).checkpoint()
+    replace(fresh, deliveries)
+    versions = ev.event_versions(fresh).withColumn("bucket", bucket)
+    replace(versions, history)
+    return spark.read.schema(versions.schema).parquet(history).drop("bucket")
+
+
+def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keep_history(spark, elements(spark, data_dir), posixpath.join(job_folder(spark, "event_version_history", data_dir), "events"))
+
+
 def schedule_cost_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.schedule_cost_by_city(schedule_rows(spark, data_dir))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from halyard.functions import seasonal as fs
 from halyard.functions import text as tx
+from halyard.operators import graph
 from halyard.operators import posts as po
 from halyard.operators import sentiment_model as sm
 from halyard.sources.tables import job_folder, read_table
@@ -87,6 +88,12 @@ def sentiment_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def hashtag_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank hashtags in the graph of tags used together: ``tag, links, score``."""
+    tagged = posts(spark, data_dir).select(graph.hashtags_of(F.col("text")).alias("tags"))
+    return graph.centrality(graph.links_between(tagged, "tags")).withColumnRenamed("node", "tag")
+
+
 def hashtag_window_counts(spark: SparkSession, data_dir: str, length: str, time_col: str = "ts") -> DataFrame:
     """Batch form of the windowed tag counts, over the whole table."""
     return po.window_counts(po.extract_hashtags(posts(spark, data_dir), time_col), length, "5 seconds", time_col)

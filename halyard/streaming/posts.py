@@ -26,13 +26,13 @@ import datetime as _dt
 import posixpath
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halyard.functions import text as tx
 from halyard.operators import posts as po
+from halyard.sources.tables import read_stored
 
 POST_SCHEMA = T.StructType(
     [
@@ -137,7 +137,7 @@ class PostStreamJob:
 
     def _has_ended(self) -> bool:
         """Whether the end of the input was declared; makes the control folder at the first start."""
-        markers = _stored(self.spark, self.control, POST_SCHEMA)
+        markers = read_stored(self.spark, self.control, POST_SCHEMA)
         if markers is None:
             self.spark.createDataFrame([], POST_SCHEMA).write.mode("append").parquet(self.control)
             return False
@@ -171,7 +171,7 @@ class PostStreamJob:
         marker = self.spark.createDataFrame([(None, until, until, None, None)], POST_SCHEMA)
         marker.write.mode("append").parquet(self.control)
         # The marker batch moves the watermark; the run then evicts the closed windows.
-        self._process(_stored(self.spark, posixpath.join(self.work_dir, "posts", "output")).drop("batch").schema)
+        self._process(read_stored(self.spark, posixpath.join(self.work_dir, "posts", "output")).drop("batch").schema)
 
     def result(self, schema: T.StructType) -> DataFrame:
         """Everything written so far, without the batch column."""
@@ -292,16 +292,6 @@ def keyword_sentiment(
     return scored.where("mentioned").select(*SENTIMENT_ROW_SCHEMA.fieldNames())
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet."""
-    try:
-        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def ingest_posts(
     spark: SparkSession,
     landing: str,
@@ -324,7 +314,7 @@ def ingest_posts(
         if ended and not batch.isEmpty():
             raise ValueError(f"new posts in {landing} after the end of the input was declared")
         fresh = po.dedupe_posts(batch)
-        stored = _stored(spark, table)
+        stored = read_stored(spark, table)
         if stored is not None:
             known = stored.where(F.col("batch") < batch_id).select(F.col("post_id").alias("known"))
             fresh = fresh.join(known, F.col("post_id").eqNullSafe(F.col("known")), "left_anti")
@@ -340,7 +330,7 @@ def ingest_posts(
         .trigger(availableNow=True)
     )
     start_with_partitions(spark, writer, None).awaitTermination()
-    posts = _stored(spark, table)
+    posts = read_stored(spark, table)
     if posts is None:  # no file has arrived yet
         empty = spark.createDataFrame([], POST_SCHEMA)
         return prepare(empty) if prepare else empty
