@@ -57,15 +57,15 @@ def grid_stations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def clean_observations(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with a valid date, as ``sid, date, measure, value``.
+def clean_observations(raw: DataFrame, *flags: str) -> DataFrame:
+    """Distinct raw rows with a valid date, as ``sid, date, measure, value`` and the named flags.
 
     Exact repeats (every field, flags included) count once; rows whose date is
     not a real ``yyyyMMdd`` day are dropped.  Measures stay case-sensitive.
     """
     return (
         raw.dropDuplicates()
-        .select("sid", compact_date(F.col("date")).alias("date"), "measure", "value")
+        .select("sid", compact_date(F.col("date")).alias("date"), "measure", "value", *flags)
         .where(F.col("date").isNotNull())
     )
 
@@ -77,9 +77,7 @@ def attach_clusters(obs: DataFrame, stations: DataFrame) -> DataFrame:
     when its measured size is under the broadcast threshold, and adaptive
     execution splits skewed station keys when it is not.
     """
-    return obs.join(stations.select("sid", "lat", "lon", "cluster"), "sid").select(
-        "sid", "date", "measure", "value", "lat", "lon", "cluster"
-    )
+    return obs.join(stations.select("sid", "lat", "lon", "cluster"), "sid").select(*obs.columns, "lat", "lon", "cluster")
 
 
 def _measure_value(measure: str) -> Column:
@@ -255,6 +253,41 @@ def cluster_features(clustered: DataFrame, min_temp: int = 20, min_precip: int =
     )
 
 
+def suspect_temperatures(readings: DataFrame, spreads: float = 4.0, min_temp: int = 20, min_precip: int = 3) -> DataFrame:
+    """Readings more than ``spreads`` standard errors from the yearly curve of their cluster and measure.
+
+    ``readings`` are clustered observations with their ``q_flag``.  The curves are
+    fitted to unflagged readings of eligible clusters, all in one aggregate that also
+    gives the spread around them; a second pass compares every reading, flagged or
+    not.  A curve that is singular or fits its readings exactly accuses none.
+    """
+    rows = _with_features(readings)
+    moments, curves = [], []
+    for m in TEMPERATURE_MEASURES:
+        p, good = f"fit_{m.lower()}_", (F.col("measure") == m) & F.col("q_flag").isNull()
+        value, sin, cos = (F.when(good, F.col(c)) for c in ("value", "sin_doy", "cos_doy"))
+        moments += [*fs.ols_moments(value, sin, cos, prefix=p), F.var_pop(value).alias(f"{p}v_y")]
+        level, a, b = fs.ols_coefficients(fs.harmonic_ok(p), prefix=p)
+        unexplained = F.col(f"{p}v_y") - a * F.col(f"{p}c_1y") - b * F.col(f"{p}c_2y")
+        # What is left of an exact fit is rounding, in proportion to the variance.
+        spread = F.when(unexplained > 1e-12 * F.col(f"{p}v_y"), F.sqrt(unexplained))
+        curves.append(F.struct(F.lit(m).alias("measure"), level.alias("level"), a.alias("a"), b.alias("b"), spread.alias("spread")))
+    fits = rows.groupBy("cluster").agg(*_count_aggregates(), *moments).where(_eligible(min_temp, min_precip))
+    fits = fits.select("cluster", F.inline(F.array(*curves))).where(F.col("spread") >= 1e-6)
+    expected = F.col("level") + F.col("a") * F.col("sin_doy") + F.col("b") * F.col("cos_doy")
+    return (
+        rows.where(F.col("measure").isin(*TEMPERATURE_MEASURES))
+        .join(fits, ["cluster", "measure"])
+        .withColumn("expected", expected)
+        .where(F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread"))
+        .select(
+            "sid", "date", "measure", "value", "cluster", "expected",
+            ((F.col("value") - F.col("expected")) / F.col("spread")).alias("deviation"),
+            F.col("q_flag").isNotNull().alias("flagged"),
+        )
+    )
+
+
 def seasonal_features(obs: DataFrame) -> DataFrame:
     """Observations with ``doy``, ``doy_sq``, ``sin_doy`` and ``cos_doy``."""
     return _with_features(obs.select("sid", "date", "measure", "value"))

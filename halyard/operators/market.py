@@ -235,6 +235,68 @@ def max_drawdown(clean: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_returns(clean: DataFrame) -> DataFrame:
+    """``symbol, dt, daily``: each day's change of the adjusted close from the symbol's previous day.
+
+    Of several rows on one date the largest adjusted close counts.  A symbol's first
+    day, and one after an adjusted close of 0, have a NULL return.  As for the
+    overnight gap, a symbol's history is split by month.
+    """
+    days = clean.groupBy("symbol", "dt").agg(F.max("adj_close").alias("price")).withColumn("bucket", _bucket())
+    within = Window.partitionBy("symbol", "bucket").orderBy("dt")
+    lasts = days.groupBy("symbol", "bucket").agg(F.max_by("price", "dt").alias("last"))
+    carry = lasts.select("symbol", "bucket", F.lag("last").over(Window.partitionBy("symbol").orderBy("bucket")).alias("carried"))
+    paired = days.withColumn("previous", F.lag("price").over(within)).join(carry, ["symbol", "bucket"])
+    previous = F.coalesce("previous", "carried")
+    return paired.select("symbol", "dt", F.when(previous != 0, F.col("price") / previous - 1).alias("daily"))
+
+
+def market_beta(returns: DataFrame) -> DataFrame:
+    """How strongly each symbol moves with the market, the plain mean of all returns of a date.
+
+    ``beta`` is NULL with fewer than two returns or a still market, ``correlation``
+    also for a still symbol.
+    """
+    market = returns.groupBy("dt").agg(F.avg("daily").alias("market"))
+    known = F.when(F.col("daily").isNotNull(), F.col("market"))
+    moments = returns.join(market, "dt").groupBy("symbol").agg(
+        F.count("daily").alias("days"),
+        F.covar_pop("daily", "market").alias("together"),
+        F.var_pop(known).alias("market_var"),
+        F.var_pop("daily").alias("own_var"),
+    )
+    moves = (F.col("days") >= 2) & (F.col("market_var") >= 1e-15)
+    return moments.select(
+        "symbol",
+        "days",
+        F.when(moves, F.col("together") / F.col("market_var")).alias("beta"),
+        F.when(moves & (F.col("own_var") >= 1e-15), F.col("together") / F.sqrt(F.col("market_var") * F.col("own_var"))).alias("correlation"),
+    )
+
+
+def momentum_backtest(monthly: DataFrame, picks: int = 10) -> DataFrame:
+    """What holding the best symbols of the month before would have earned, beside the whole market.
+
+    Months are those with a row, in order; each but the first is held.  A pick without
+    a return in the held month earns 0.  Growth compounds over the held months.
+    """
+    in_order = Window.orderBy("month")  # one row for each month
+    months = monthly.groupBy("month").agg(F.avg("profit_pct").alias("market_pct")).select(
+        "month", F.coalesce("market_pct", F.lit(0.0)).alias("market_pct"), F.lag("month").over(in_order).alias("chosen_in")
+    ).where(F.col("chosen_in").isNotNull())
+    best = Window.partitionBy("month").orderBy(F.desc("profit_pct"), "symbol")
+    chosen = monthly.where(F.col("profit_pct").isNotNull()).withColumn("place", F.row_number().over(best)).where(F.col("place") <= picks)
+    held = months.select("month", "chosen_in").join(chosen.select(F.col("month").alias("chosen_in"), "symbol"), "chosen_in")
+    earned = held.join(monthly.select("month", "symbol", "profit_pct"), ["month", "symbol"], "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("picks"), F.avg(F.coalesce("profit_pct", F.lit(0.0))).alias("strategy_pct")
+    )
+    rows = months.join(earned, "month", "left").fillna(0, ["picks", "strategy_pct"])
+    growth = lambda percent: F.product(1 + F.col(percent) / 100).over(in_order)
+    return rows.select(
+        "month", "picks", "strategy_pct", "market_pct", growth("strategy_pct").alias("strategy_growth"), growth("market_pct").alias("market_growth")
+    ).orderBy("month")
+
+
 def quote_validation_report(quotes: DataFrame) -> DataFrame:
     """Per-symbol quality counts for raw quotes before cleaning.
 

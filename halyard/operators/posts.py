@@ -195,6 +195,56 @@ def hourly_top_tags(posts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def emerging_tags(posts: DataFrame, k: int = 10, slot_seconds: int = 600, before_seconds: int = 3600) -> DataFrame:
+    """Per time slot the ``k`` hashtags used most beyond their own rate in the period before it.
+
+    ``lift`` compares a tag's occurrences in the slot with its mean over the slots of
+    the period before, each raised by one part of the period so that a new tag needs
+    more than a single use.  Slots without a whole period before them give no row.
+    Posts are counted into slots once; the comparison reads only these counts.
+    """
+    slots = before_seconds // slot_seconds
+    slot = F.unix_seconds(tx.epoch_floor(F.col("ts"), slot_seconds)).alias("slot")
+    tags = F.filter(tx.tokens(F.col("text")), lambda t: t.startswith("#"))
+    counts = posts.select(slot, F.explode_outer(tags).alias("tag")).groupBy("slot", "tag").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    first = counts.agg(F.min("slot").alias("first"))
+    before = Window.partitionBy("tag").orderBy("slot").rangeBetween(-before_seconds, -1)
+    compared = (
+        counts.where(F.col("tag").isNotNull())
+        .withColumn("hour_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .join(F.broadcast(first), F.col("slot") >= F.col("first") + before_seconds)
+        .withColumn("lift", slots * F.col("n") / (F.col("hour_before") + slots))
+    )
+    best = Window.partitionBy("slot").orderBy(F.desc("lift"), F.desc("n"), "tag")
+    return (
+        compared.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select(F.timestamp_seconds("slot").alias("slot_start"), "rank", "tag", "n", "hour_before", "lift")
+    )
+
+
+def keyword_sentiment_report(posts: DataFrame, lexicon: DataFrame, keywords: list[str]) -> DataFrame:
+    """Per keyword and hour of posting time: the posts that mention it, and how many are negative, neutral and positive.
+
+    Each post is searched for all keywords in one pass and scored once; only posts
+    that mention one are scored.
+    """
+    mentioned = F.array_compact(F.array(*[F.when(tx.mentions_word(F.col("text"), k), F.lit(k)) for k in dict.fromkeys(keywords)]))
+    found = posts.withColumn("keywords", mentioned).where(F.size("keywords") > 0)
+    label = lambda *names: F.count_if(F.col("sentiment").isin(*names))
+    return (
+        score_sentiment(found, lexicon)
+        .select(F.explode("keywords").alias("keyword"), tx.epoch_floor(F.col("ts"), 3600).alias("hour_start"), "sentiment")
+        .groupBy("keyword", "hour_start")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            label(*tx.LABELS[:2]).alias("negative"),
+            label(tx.LABELS[2]).alias("neutral"),
+            label(*tx.LABELS[3:]).alias("positive"),
+        )
+    )
+
+
 def sentiment_window_counts(scored: DataFrame, length: str = "1 minute") -> DataFrame:
     """Posts per sentiment label in tumbling windows of posting time."""
     return (

@@ -1,52 +1,74 @@
 """A sentence-level sentiment model trained and applied with MLlib.
 
-The model reads a sentence's words (letters and digits, lower-cased), hashes
-them into term frequencies and predicts one of five classes with multinomial
-logistic regression.  Training and scoring are distributed MLlib jobs; the
-fitted pipeline is saved and loaded like any pretrained model.  Any other
-sentence model can be used instead through
-:func:`halyard.operators.posts.score_with_model`.
+The model knows a sentence's words (letters and digits, lower-cased), and again each
+word that follows a negation or an emphasis, since "not good" and "very good" mean
+something else than "good".  Multinomial logistic regression predicts one of five
+classes.  Training and scoring are distributed MLlib jobs; the fitted pipeline is
+saved and loaded like any pretrained model.  Any other sentence model can be used
+instead through :func:`halyard.operators.posts.score_with_model`.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halyard.functions import text as tx
 
-HASH_FEATURES = 1 << 16
+VOCABULARY = 1 << 16
+NEGATIONS = ("not", "never", "no", "hardly", "nor", "without")
+EMPHASES = ("very", "really", "so", "extremely", "totally")
 
 
-def sentence_pipeline(num_features: int = HASH_FEATURES, reg: float = 1e-4, max_iter: int = 25) -> Pipeline:
-    """Tokenize ``sentence``, hash words, fit a 5-class logistic regression on ``label``."""
+def _terms() -> str:
+    """SQL for the terms of a sentence: its words, and those after a negation or an emphasis with a mark."""
+    words = f"regexp_extract_all(lower(sentence), r'{tx.WORD}', 0)"
+    marked = ", ".join(
+        f"filter(transform(w, (x, i) -> if(i > 0 and w[greatest(i - 1, 0)] in ({', '.join(map(repr, before))}), concat('{mark} ', x), '')), x -> x != '')"
+        for mark, before in (("not", NEGATIONS), ("very", EMPHASES))
+    )
+    return f"transform(array({words}), w -> concat(w, {marked}))[0]"
+
+
+def sentence_pipeline(vocabulary: int = VOCABULARY, reg: float = 0.003, lasso: float = 0.7, max_iter: int = 60) -> Pipeline:
+    """Terms of ``sentence``, their counts, and a 5-class logistic regression on ``label``.
+
+    Only the ``vocabulary`` most frequent terms count, which bounds the model's size.
+    """
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="sentence", outputCol="words", pattern=tx.WORD, gaps=False, toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
+            SQLTransformer(statement=f"SELECT *, {_terms()} AS terms FROM __THIS__"),
+            CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary, minDF=2),
             LogisticRegression(
-                featuresCol="tf", labelCol="label", family="multinomial", regParam=reg, maxIter=max_iter
+                featuresCol="counts", labelCol="label", family="multinomial", regParam=reg, elasticNetParam=lasso, maxIter=max_iter
             ),
         ]
     )
 
 
-def with_last_sentence(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("sentence", tx.last_sentence(F.col("text")))
-
-
 def train(labelled: DataFrame, **params) -> PipelineModel:
     """Fit on rows with ``sentence`` and an integer class ``label`` 0..4."""
     rows = labelled.where(F.col("sentence").isNotNull() & F.col("label").isNotNull())
-    # The tokenizer never sees NULL, whatever order the optimizer gives the filters.
+    # The pipeline never sees NULL, whatever order the optimizer gives the filters.
     features = rows.select(F.coalesce("sentence", F.lit("")).alias("sentence"), F.col("label").cast("double"))
     return sentence_pipeline(**params).fit(features)
 
 
+def classify(model: PipelineModel, sentences: DataFrame) -> DataFrame:
+    """Add ``predicted``, the class 0..4 of the column ``sentence``, which alone decides it."""
+    return model.transform(sentences).select(*sentences.columns, F.col("prediction").cast("int").alias("predicted"))
+
+
+def accuracy_per_class(predicted: DataFrame) -> DataFrame:
+    """Per rating: sentences, those predicted right, and their share."""
+    right = F.count_if(F.col("predicted") == F.col("rating"))
+    return predicted.groupBy("rating").agg(F.count(F.lit(1)).alias("sentences"), right.alias("right"), (right / F.count(F.lit(1))).alias("accuracy"))
+
+
 def apply(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """Add ``sentiment`` and ``confidence`` (the predicted class probability) to posts.
 

@@ -17,10 +17,12 @@ from halyard.functions import seasonal as fs
 from halyard.operators import climate as cl
 from halyard.operators import models
 from halyard.sources.stations import OBSERVATION_SCHEMA, parse_observations, parse_station_lines
-from halyard.sources.tables import job_folder, read_table, table_path, work_root
+from halyard.sources.tables import job_folder, read_stored, read_table, table_path, work_root
 
 STATION_CLUSTERS = 10
 CLIMATE_ZONES = 5
+#: Cluster counts worth comparing: coarse regions up to single neighbourhoods.
+PROPOSED_CLUSTERS = [10, 50, 1000, 2000]
 
 
 def parsed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +84,13 @@ def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K-means (k=10) over station positions; the fitted model is saved for later assignment."""
+    """K-means (k=10) over station positions; the model and its centres are saved for later assignment."""
     stations = cl.located_stations(parsed_stations(spark, data_dir))
     model, assigned = models.cluster_stations(stations, STATION_CLUSTERS)
+    folder = job_folder(spark, "station_clustering", data_dir)
     if model is not None:
-        model.write().overwrite().save(posixpath.join(job_folder(spark, "station_clustering", data_dir), "model"))
+        model.write().overwrite().save(posixpath.join(folder, "model"))
+    models.cluster_centres(assigned).write.mode("overwrite").parquet(posixpath.join(folder, "centres"))
     return assigned.select("sid", "lat", "lon", "cluster")
 
 
@@ -202,21 +206,83 @@ def approx_cluster_temperature_quantiles(spark: SparkSession, data_dir: str) ->
     return cl.temperature_quantiles(clustered(spark, data_dir))
 
 
-def zone_stations(
+def fit_zones(
     stations: DataFrame, obs: DataFrame, station_k: int = STATION_CLUSTERS, zone_k: int = CLIMATE_ZONES
-) -> DataFrame:
-    """Cluster stations, profile and fit each cluster, zone the clusters, zone each station.
+) -> tuple[DataFrame, DataFrame]:
+    """Cluster stations, profile and fit each cluster, and zone the clusters.
 
-    Stations in clusters without enough data for a zone have a NULL zone.
+    Returns the stations with their cluster and the clusters with their zone.
+    Clusters without enough data for a zone are missing from the latter.
     """
     work_root(stations.sparkSession)  # checkpoints need its folder
     _, assigned = models.cluster_stations(stations, station_k)
     assigned = assigned.checkpoint()
     features = cl.cluster_features(cl.attach_clusters(obs, assigned)).checkpoint()
-    zones = models.climate_zones(features, cl.FEATURE_COLUMNS, zone_k)
+    return assigned, models.climate_zones(features, cl.FEATURE_COLUMNS, zone_k)
+
+
+def zone_stations(
+    stations: DataFrame, obs: DataFrame, station_k: int = STATION_CLUSTERS, zone_k: int = CLIMATE_ZONES
+) -> DataFrame:
+    """The cluster and climate zone of each station; the zone is NULL where its cluster has none."""
+    assigned, zones = fit_zones(stations, obs, station_k, zone_k)
     return assigned.join(zones, "cluster", "left").select("sid", "lat", "lon", "cluster", "zone")
 
 
+def save_zone_models(stations: DataFrame, obs: DataFrame, path: str) -> None:
+    """Fit station clusters and their zones and store both at ``path``: ``cluster, centre_lat, centre_lon, zone``."""
+    assigned, zones = fit_zones(stations, obs)
+    models.cluster_centres(assigned).join(zones, "cluster", "left").write.parquet(path)
+
+
+def zone_new_stations(listed: DataFrame, earlier: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stations of a later list that the earlier one did not place.
+
+    The first result gives those with a position the cluster and zone of the nearest
+    saved centre, the second names those without one.  Nothing is fitted, and no
+    station's row depends on the others.
+    """
+    known = cl.located_stations(earlier).select("sid").distinct()
+    placed = cl.located_stations(listed).select("sid", "lat", "lon").distinct()
+    unplaced = listed.select("sid").distinct().join(placed, "sid", "left_anti").join(known, "sid", "left_anti")
+    rows = models.nearest_centre(placed.join(known, "sid", "left_anti"), saved)
+    return rows.select("sid", "lat", "lon", "cluster", "centre_lat", "centre_lon", "zone"), unplaced
+
+
+def station_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the new stations of ``station_lines_update`` with the models saved from ``station_lines``.
+
+    The models are fitted at the first run and read afterwards.
+    """
+    folder = job_folder(spark, "station_zone_assignment", data_dir)
+    path = posixpath.join(folder, "models")
+    earlier = parsed_stations(spark, data_dir)
+    if read_stored(spark, path) is None:
+        save_zone_models(cl.located_stations(earlier), observations(spark, data_dir), path)
+    listed = parse_station_lines(read_table(spark, data_dir, "station_lines_update"))
+    rows, unplaced = zone_new_stations(listed, earlier, spark.read.parquet(path))
+    unplaced.write.mode("overwrite").parquet(posixpath.join(folder, "without_position"))
+    return rows
+
+
+def station_cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare station clusterings with 10 to 2,000 clusters; each one's assignment is stored."""
+    folder = job_folder(spark, "station_cluster_selection", data_dir)
+
+    def write(assigned: DataFrame, k: int) -> DataFrame:
+        path = posixpath.join(folder, f"k={k}")
+        assigned.write.mode("overwrite").parquet(path)
+        return spark.read.schema(assigned.schema).parquet(path)
+
+    return models.compare_cluster_counts(cl.located_stations(parsed_stations(spark, data_dir)), PROPOSED_CLUSTERS, write)
+
+
+def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highs and lows far from the yearly curve of their station cluster."""
+    readings = cl.clean_observations(raw_observations(spark, data_dir), "q_flag")
+    return cl.suspect_temperatures(cl.attach_clusters(readings, grid_stations(spark, data_dir)))
+
+
 def climate_zoning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: station clusters to climate zones, one row per located station."""
     stations = cl.located_stations(parsed_stations(spark, data_dir))
@@ -442,3 +508,25 @@ FROM (SELECT sid, date, measure, value, m_flag, q_flag, s_flag, obs_time, count(
       FROM observations GROUP BY ALL) g
 GROUP BY g.sid
 """
+
+# The yearly curve of unflagged readings, solved from covariances, and the readings far from it.
+SUSPECT_TEMPERATURES_SQL = f"""
+WITH r AS (
+  SELECT o.sid, o.date, o.measure, o.value, o.q_flag, s.cluster,
+         sin(2 * pi() * dayofyear(o.date) / 365) AS x, cos(2 * pi() * dayofyear(o.date) / 365) AS z
+  FROM (SELECT sid, {_COMPACT_DATE} AS date, measure, value, q_flag FROM (SELECT DISTINCT * FROM observations)) o
+  JOIN ({_GRID_STATIONS}) s USING (sid) WHERE o.date IS NOT NULL),
+e AS (SELECT cluster FROM r GROUP BY cluster
+      HAVING count(*) FILTER (WHERE measure = 'TMAX') >= 20 AND count(*) FILTER (WHERE measure = 'TMIN') >= 20
+         AND count(*) FILTER (WHERE measure = 'PRCP') >= 3),
+m AS (SELECT cluster, measure, avg(value) AS my, avg(x) AS mx, avg(z) AS mz, var_pop(x) AS vx, var_pop(z) AS vz,
+             covar_pop(x, z) AS cxz, covar_pop(x, value) AS cx, covar_pop(z, value) AS cz
+      FROM r WHERE measure IN ('TMAX', 'TMIN') AND q_flag IS NULL GROUP BY ALL),
+c AS (SELECT cluster, measure, my, mx, mz, (cx * vz - cz * cxz) / (vx * vz - cxz * cxz) AS a,
+             (cz * vx - cx * cxz) / (vx * vz - cxz * cxz) AS b
+      FROM m SEMI JOIN e USING (cluster) WHERE vx * vz - cxz * cxz > 1e-14),
+p AS (SELECT r.*, my + a * (x - mx) + b * (z - mz) AS expected FROM r JOIN c USING (cluster, measure)),
+s AS (SELECT cluster, measure, sqrt(avg((value - expected) ** 2)) AS spread FROM p WHERE q_flag IS NULL GROUP BY ALL)
+SELECT sid, date, measure, value, cluster, expected, (value - expected) / spread AS deviation, q_flag IS NOT NULL AS flagged
+FROM p JOIN s USING (cluster, measure) WHERE spread >= 1e-6 AND abs(value - expected) > 4 * spread
+"""

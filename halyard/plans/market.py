@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halyard.operators import market
 from halyard.sources.quotes import read_quote_folder
-from halyard.sources.tables import job_folder, read_table
+from halyard.sources.tables import job_folder, read_table, work_root
 
 PERIOD_START = "2023-01-02"
 PERIOD_END = "2024-12-31"
@@ -71,6 +71,16 @@ def symbol_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.symbol_risk_return(clean(spark, data_dir), PERIOD_START, PERIOD_END)
 
 
+def symbol_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.market_beta(market.adjusted_returns(clean(spark, data_dir)))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each month the ten best symbols of the month before."""
+    work_root(spark)  # checkpoints need its folder
+    return market.momentum_backtest(market.monthly_returns(clean(spark, data_dir)).checkpoint())
+
+
 def quote_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.quote_validation_report(read_table(spark, data_dir, "quotes"))
 
@@ -188,3 +198,29 @@ d AS (SELECT symbol, dt, CASE WHEN peak <> 0 THEN 100.0 * (close - peak) / peak
 SELECT symbol, min(dd) + 0.0 AS max_drawdown_pct, arg_min(dt, (dd, dt)) AS trough_dt
 FROM d WHERE dd IS NOT NULL GROUP BY symbol
 """
+
+SYMBOL_MARKET_BETA_SQL = f"""
+WITH d AS (SELECT symbol, dt, max(adj_close) AS price FROM ({CLEAN_QUOTES_SQL}) GROUP BY ALL),
+r AS (SELECT symbol, dt, price / nullif(lag(price) OVER (PARTITION BY symbol ORDER BY dt), 0) - 1 AS r FROM d),
+m AS (SELECT symbol, r, avg(r) OVER (PARTITION BY dt) AS m FROM r),
+s AS (SELECT symbol, count(r) AS days, covar_pop(r, m) AS c, var_pop(m) FILTER (WHERE r IS NOT NULL) AS vm, var_pop(r) AS vr
+      FROM m GROUP BY symbol)
+SELECT symbol, days, CASE WHEN days > 1 AND vm >= 1e-15 THEN c / vm END AS beta,
+       CASE WHEN days > 1 AND vm >= 1e-15 AND vr >= 1e-15 THEN c / sqrt(vm * vr) END AS correlation
+FROM s
+"""
+
+MOMENTUM_BACKTEST_SQL = f"""
+WITH r AS ({MONTHLY_RETURNS_SQL}),
+h AS (SELECT month, lag(month) OVER (ORDER BY month) AS chosen_in,
+             coalesce(avg(profit_pct), 0) AS market_pct FROM r GROUP BY month),
+p AS (SELECT month, symbol FROM r WHERE profit_pct IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY month ORDER BY profit_pct DESC, symbol) <= 10),
+e AS (SELECT h.month, h.market_pct, count(p.symbol) AS picks,
+             coalesce(avg(CASE WHEN p.symbol IS NOT NULL THEN coalesce(r.profit_pct, 0) END), 0) AS strategy_pct
+      FROM h LEFT JOIN p ON p.month = h.chosen_in LEFT JOIN r ON r.month = h.month AND r.symbol = p.symbol
+      WHERE h.chosen_in IS NOT NULL GROUP BY ALL)
+SELECT month, picks, strategy_pct, market_pct, product(1 + strategy_pct / 100) OVER (ORDER BY month) AS strategy_growth,
+       product(1 + market_pct / 100) OVER (ORDER BY month) AS market_growth
+FROM e ORDER BY month
+"""

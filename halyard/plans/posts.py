@@ -17,7 +17,7 @@ from halyard.functions import text as tx
 from halyard.operators import graph
 from halyard.operators import posts as po
 from halyard.operators import sentiment_model as sm
-from halyard.sources.tables import job_folder, read_table
+from halyard.sources.tables import job_folder, read_stored, read_table, work_root
 
 TRENDING_TOP = 10
 
@@ -58,34 +58,47 @@ def approx_top_hashtags_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.hourly_top_tags(posts(spark, data_dir), TRENDING_TOP)
 
 
-def labelled_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts with their last sentence, lexicon class (0..4) and a keyed train/test flag."""
-    scored = po.score_sentiment(posts(spark, data_dir), lexicon(spark, data_dir))
-    cls = F.array_position(F.array(*[F.lit(x) for x in tx.LABELS]), F.col("sentiment")) - 1
-    return sm.with_last_sentence(scored).select(
-        "post_id",
-        "ts",
-        "text",
-        "sentence",
-        F.when(F.col("sentiment").isNotNull(), cls).alias("label"),
-        fs.is_test_row(F.col("post_id").cast("string")).alias("is_test"),
-    )
+def rated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated sentences with ``is_test``, a keyed flag that depends on the text alone."""
+    rated = read_table(spark, data_dir, "rated_sentences").where(F.col("rating").between(0, 4))
+    return rated.select("sentence_id", F.col("text").alias("sentence"), F.col("rating").cast("int").alias("rating"), fs.is_test_row(F.col("text")).alias("is_test"))
+
+
+def save_sentence_model(spark: SparkSession, data_dir: str) -> str:
+    """Train the sentence model, save it and a report of its accuracy, and return its path.
+
+    A model that this application has trained on the same data is used again.
+    """
+    folder = job_folder(spark, "sentence_model", data_dir)
+    path, report = posixpath.join(folder, "model"), posixpath.join(folder, "accuracy")
+    if read_stored(spark, report) is None:
+        rated = rated_sentences(spark, data_dir)
+        sm.train(rated.where(~F.col("is_test")).withColumnRenamed("rating", "label")).write().overwrite().save(path)
+        tested = sm.classify(PipelineModel.load(path), rated.where("is_test"))
+        sm.accuracy_per_class(tested).write.mode("overwrite").parquet(report)
+    return path
+
+
+def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a sentence model on readers' ratings, and return what it makes of the held-out sentences."""
+    model = PipelineModel.load(save_sentence_model(spark, data_dir))
+    return sm.classify(model, rated_sentences(spark, data_dir).where("is_test")).select("sentence_id", "rating", "predicted")
 
 
 def sentiment_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every post with a sentence model; the last sentence decides.
+    """Label every post with the saved sentence model; the last sentence decides.
 
-    The model is fitted on the training split of the posts, with the lexicon
-    labels of their last sentences as targets, saved, loaded back and applied
-    to every post.  A different pretrained model can replace it through
+    Another pretrained model can replace it through
     :func:`halyard.operators.posts.score_with_model`.
     """
-    labelled = labelled_sentences(spark, data_dir).cache()
-    model_path = posixpath.join(job_folder(spark, "sentiment_model", data_dir), "model")
-    sm.train(labelled.where(~F.col("is_test"))).write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
-    out = sm.apply(model, posts(spark, data_dir)).select("post_id", "ts", "sentiment", "confidence")
-    return out
+    model = PipelineModel.load(save_sentence_model(spark, data_dir))
+    return sm.apply(model, posts(spark, data_dir)).select("post_id", "ts", "sentiment", "confidence")
+
+
+def emerging_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hashtags per ten minutes that rise fastest over the hour before."""
+    work_root(spark)  # checkpoints need its folder
+    return po.emerging_tags(posts(spark, data_dir))
 
 
 def hashtag_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +170,14 @@ SELECT tag, sentiment, count(*) AS posts FROM (
   FROM ({POST_SENTIMENT_LABELLED_SQL}))
 WHERE starts_with(tag, '#') GROUP BY tag, sentiment
 """
+
+EMERGING_HASHTAGS_SQL = f"""
+WITH t AS (SELECT CAST(floor(epoch(ts) / 600) AS BIGINT) AS slot, tag FROM ({EXTRACT_HASHTAGS_SQL})),
+c AS (SELECT slot, tag, count(*) AS n FROM t GROUP BY ALL),
+b AS (SELECT slot, tag, n, CAST(coalesce(sum(n) OVER (PARTITION BY tag ORDER BY slot RANGE BETWEEN 6 PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS hour_before FROM c)
+SELECT to_timestamp(slot * 600) AS slot_start,
+       CAST(row_number() OVER (PARTITION BY slot ORDER BY 6 * n / (hour_before + 6) DESC, n DESC, tag) AS INTEGER) AS rank,
+       tag, n, hour_before, 6 * n / (hour_before + 6) AS lift
+FROM b WHERE slot >= (SELECT floor(epoch(min(ts)) / 600) FROM ({_POSTS_SQL})) + 6
+QUALIFY rank <= 10
+"""

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ CASES = [
     ("held_out_predictions", jobs.HELD_OUT_PREDICTIONS_SQL),
     ("seasonal_model_comparison", jobs.SEASONAL_MODEL_COMPARISON_SQL),
     ("seasonal_model_comparison_daily", jobs.SEASONAL_MODEL_COMPARISON_DAILY_SQL),
+    ("suspect_temperatures", jobs.SUSPECT_TEMPERATURES_SQL),
 ]
 
 
@@ -206,3 +208,67 @@ def test_observation_csv_tolerates_surplus_fields(spark, scratch_dir):
         ("ZZ000000001", None, "TMIN", -5.0),
         ("ZZ000000002", dt.date(1900, 1, 2), "PRCP", 0.0),
     ]
+
+
+def test_cluster_counts_are_compared_on_what_was_stored(spark):
+    # Made-up positions in six towns, some shared by two stations.
+    rng = random.Random(2)
+    towns = [(10 * i, (-1) ** i * 15 * i) for i in range(6)]
+    rows = [(f"S{i}", x + rng.gauss(0, 0.5), y + rng.gauss(0, 0.5)) for i in range(70) for x, y in [rng.choice(towns)]]
+    rows += [(f"T{i}", x, y) for i, (_, x, y) in enumerate(rows[:5])]
+    kept = {}
+    counts = [1, 6, 60, 70, 71]
+
+    def write(assigned, k):
+        kept[k] = assigned.collect()
+        return spark.createDataFrame(kept[k], assigned.schema)
+
+    report = {r.k: r for r in models.compare_cluster_counts(spark.createDataFrame(rows, "sid string, lat double, lon double"), counts, write).collect()}
+    assert report.keys() == {1, 6, 60, 70}
+    for k, r in report.items():
+        groups = {}
+        for row in kept[k]:
+            groups.setdefault(row.cluster, []).append((row.lat, row.lon))
+        assert len(groups) == k and sum(map(len, groups.values())) == len(rows) and min(map(len, groups.values())) == r.smallest
+        away = lambda a, b: (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2
+        means = {c: tuple(sum(x) / len(g) for x in zip(*g)) for c, g in groups.items()}
+        assert r.cost == pytest.approx(sum(away(p, means[c]) for c, g in groups.items() for p in g), abs=1e-9)
+        total = 0
+        for c, g in groups.items():
+            for p in g:
+                if len(g) > 1 and k > 1:
+                    a = sum(away(p, q) for q in g) / (len(g) - 1)
+                    b = min(sum(away(p, q) for q in h) / len(h) for d, h in groups.items() if d != c)
+                    total += (b - a) / max(a, b)
+                assert away(p, means[c]) <= 1.001 * min(away(p, m) for m in means.values()) + 1e-12
+        assert r.silhouette == pytest.approx(total / len(rows), abs=1e-6)
+
+
+def test_new_stations_take_the_zone_of_the_nearest_centre(spark):
+    schema = "sid string, lat double, lon double"
+    earlier = spark.createDataFrame([("A", 1.0, 1.0), ("B", None, None)], schema)
+    listed = spark.createDataFrame([("A", 9.0, 9.0), ("B", 2.0, 2.0), ("B", 2.0, 2.0), ("C", 8.0, 9.0), ("D", None, 3.0)], schema)
+    saved = spark.createDataFrame([(0, 0.0, 0.0, 4), (1, 10.0, 10.0, None)], "cluster int, centre_lat double, centre_lon double, zone int")
+    rows, unplaced = jobs.zone_new_stations(listed, earlier, saved)
+    assert sorted(map(tuple, rows.collect())) == [("B", 2.0, 2.0, 0, 0.0, 0.0, 4), ("C", 8.0, 9.0, 1, 10.0, 10.0, None)]
+    assert [r.sid for r in unplaced.collect()] == ["D"]
+
+
+def test_zone_models_stay_as_saved(spark):
+    d = data_dir("sf0.001")
+    first, second = (sorted(map(tuple, jobs.station_zone_assignment(spark, d).collect())) for _ in range(2))
+    assert first == second and len(first) > 0
+    centres = {r[3]: r[4:6] for r in first}
+    assert all(r[4:6] == centres[r[3]] for r in first)
+
+
+def test_exact_curves_accuse_nothing(spark):
+    # Made-up readings on three days that a yearly curve meets exactly, and one flagged far away.
+    days = [dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 8, 1)]
+    rows = [("S", d, m, float(v), None, 1) for m in ("TMAX", "TMIN", "PRCP") for d, v in zip(days, (10, 70, 40)) for _ in range(20)]
+    rows.append(("S", days[0], "TMAX", 9999.0, "X", 1))
+    schema = "sid string, date date, measure string, value double, q_flag string, cluster int"
+    assert cl.suspect_temperatures(spark.createDataFrame(rows, schema)).count() == 0
+    noisy = rows + [("S", d, "TMAX", float(v + off), None, 1) for d, v in zip(days, (10, 70, 40)) for off in (-5, 5)]
+    found = cl.suspect_temperatures(spark.createDataFrame(noisy, schema)).collect()
+    assert [(r.value, r.flagged) for r in found] == [(9999.0, True)]

@@ -20,6 +20,8 @@ CASES = [
     ("symbol_risk_return", jobs.SYMBOL_RISK_RETURN_SQL, True),
     ("quote_validation_report", jobs.QUOTE_VALIDATION_REPORT_SQL, False),
     ("symbol_max_drawdown", jobs.SYMBOL_MAX_DRAWDOWN_SQL, False),
+    ("symbol_market_beta", jobs.SYMBOL_MARKET_BETA_SQL, False),
+    ("momentum_backtest", jobs.MOMENTUM_BACKTEST_SQL, True),
 ]
 
 
@@ -159,3 +161,23 @@ def test_command_line_runner(spark, scratch_dir):
     assert spark.read.parquet(out).count() == jobs.best_symbol_per_month(spark, data_dir("sf0.001")).count()
     with pytest.raises(Exception):
         cli.main(["best_symbol_per_month", data_dir("sf0.001"), out])
+
+
+def test_momentum_without_partners(spark):
+    # Made-up months: B is missing in February, nobody has a percentage in March.
+    rows = [("2024-01", "A", 10.0), ("2024-01", "B", 20.0), ("2024-02", "A", -100.0), ("2024-03", "A", None), ("2024-04", "A", 5.0)]
+    found = market.momentum_backtest(spark.createDataFrame(rows, "month string, symbol string, profit_pct double"), picks=1).collect()
+    assert [tuple(r) for r in found] == [
+        ("2024-02", 1, 0.0, -100.0, 1.0, 0.0), ("2024-03", 1, 0.0, 0.0, 1.0, 0.0), ("2024-04", 0, 0.0, 5.0, 1.0, 0.0)]
+
+
+def test_beta_of_still_and_single_symbols(spark):
+    # Made-up prices: A doubles each day, B stands still, C has one day, D restarts from 0.
+    days = [dt.date(2024, 1, 30), dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 5)]
+    prices = {"A": [1, 2, 4, 16], "B": [5, 5, 5, 5], "C": [3], "D": [1, 0, 7, 7]}
+    rows = [(s, d, float(p)) for s, own in prices.items() for d, p in zip(days, own)]
+    returns = market.adjusted_returns(spark.createDataFrame(rows, "symbol string, dt date, adj_close double"))
+    assert sorted(r.daily for r in returns.where("symbol = 'A' and daily is not null").collect()) == [1, 1, 3]
+    found = {r.symbol: r for r in market.market_beta(returns).collect()}
+    assert {s: r.days for s, r in found.items()} == {"A": 3, "B": 3, "C": 0, "D": 2}
+    assert found["C"].beta is None and found["B"].beta == 0 and found["B"].correlation is None and (found["A"].beta, found["A"].correlation) == pytest.approx((2, 0.75**0.5))

@@ -1,15 +1,21 @@
 """Post jobs against a plain-Python reading of the same rules, and streams against batch."""
 
 import datetime as dt
+import hashlib
+import json
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from halyard.operators import posts as po
+from halyard.operators import sentiment_model as sm
 from halyard.plans import posts as jobs
+from halyard.streaming import keywords
 from halyard.streaming import posts as streams
 from tests.conftest import data_dir
 
@@ -180,6 +186,7 @@ SQL_CASES = [
     ("approx_top_hashtags_hourly", jobs.APPROX_TOP_HASHTAGS_HOURLY_SQL),
     ("post_sentiment", jobs.POST_SENTIMENT_SQL),
     ("sentiment_by_hashtag", jobs.SENTIMENT_BY_HASHTAG_SQL),
+    ("emerging_hashtags", jobs.EMERGING_HASHTAGS_SQL),
 ]
 
 
@@ -192,17 +199,57 @@ def test_against_sql(spark, scale, name, sql):
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql, digits=5)
 
 
-def test_sentence_model_held_out_accuracy(spark):
+def test_sentence_model_beats_the_commonest_rating(spark):
+    d = data_dir("sf0.01")
+    rated = jobs.rated_sentences(spark, d).collect()
+    tested = {r.sentence_id: r for r in jobs.sentiment_model_training(spark, d).collect()}
+    assert tested.keys() == {r.sentence_id for r in rated if r.is_test}
+    for r in rated:
+        assert r.is_test == (int(hashlib.md5(r.sentence.encode()).hexdigest()[:8], 16) % 100 < 20)
+    commonest = Counter(r.rating for r in rated if not r.is_test).most_common(1)[0][0]
+    share = lambda right: sum(map(right, tested.values())) / len(tested)
+    assert share(lambda r: r.predicted == r.rating) >= share(lambda r: r.rating == commonest) + 0.2
+
+
+def test_sentence_model_reads_negation_and_scores_posts(spark, tmp_path):
+    # Made-up sentences: "good" is 3 and "bad" 1, a negation turns them round, an emphasis goes further.
+    good = {"good": 3, "bad": 1, "not good": 1, "not bad": 3, "very good": 4, "very bad": 0, "plain": 2}
+    rows = [(f"the {phrase} word{i}", rating) for phrase, rating in good.items() for i in range(20)]
+    labelled = spark.createDataFrame([*rows, (None, 2), ("no rating", None)], "sentence string, label int")
+    path = str(tmp_path / "model")
+    sm.train(labelled).write().save(path)
+    model = PipelineModel.load(path)
+    asked = spark.createDataFrame([(f"A {phrase.upper()} day",) for phrase in good] + [("",)], "sentence string")
+    assert [r.predicted for r in sm.classify(model, asked).collect()][:-1] == list(good.values())
+    posts = spark.createDataFrame([(1, "bad. A very good day!"), (2, None), (3, "...")], "post_id long, text string")
+    assert {r.post_id: r.sentiment for r in sm.apply(model, posts).collect()} == {1: "Very Positive", 2: None, 3: None}
+    assert {r.rating: r.right for r in sm.accuracy_per_class(spark.createDataFrame([(1, 1), (1, 2), (0, 0)], "rating int, predicted int")).collect()} == {1: 1, 0: 1}
+
+
+def test_model_scores_every_post(spark):
     d = data_dir("sf0.01")
     out = jobs.sentiment_model_scoring(spark, d)
-    lab = jobs.labelled_sentences(spark, d).where("is_test AND label IS NOT NULL")
-    names = F.array(*[F.lit(x) for x in LABELS])
-    joined = out.join(lab.select("post_id", F.element_at(names, (F.col("label") + 1).cast("int")).alias("want")),
-                      "post_id")
-    acc = joined.select(F.avg((F.col("sentiment") == F.col("want")).cast("double"))).first()[0]
-    assert acc > 0.7
     assert out.count() == jobs.posts(spark, d).count()
-    assert out.where("sentiment IS NULL AND confidence IS NOT NULL").count() == 0
+    assert out.where("(sentiment IS NULL) != (confidence IS NULL)").count() == 0
+
+
+def test_keywords_are_plain_text_and_posts_count_once(spark, tmp_path):
+    # Made-up posts; the second file repeats some and brings an earlier copy of one.
+    at = lambda minute: f"2024-03-04T01:{minute:02}:00.000001Z"
+    first = [(1, 0, 5, "Good c++ train"), (2, 1, 1, "trains restrain, sad"), (3, 2, 9, "bad TRAIN"), (4, 3, 3, None)]
+    second = [(1, 0, 5, "Good c++ train"), (3, 2, 3, "good train"), (5, 59, 59, "rainy train-ride"), (6, 1, 1, "c+++ or cxx")]
+    lexicon = spark.createDataFrame([("good", 1), ("bad", -1), ("sad", -2)], "word string, score int")
+    landing, counts = tmp_path / "landing", []
+    landing.mkdir()
+    for number, rows in enumerate((first, second, [])):
+        lines = [json.dumps({"post_id": i, "ts": at(t), "received_at": at(r), "user_id": 1, "text": text}) for i, t, r, text in rows]
+        if lines:
+            (landing / f"{number}.json").write_text("\n".join(lines))
+        stream = keywords.read_json_lines(spark, str(landing))
+        report = keywords.watch_keywords(spark, stream, str(tmp_path / "work"), lexicon, ["train", "c++", "c++"])
+        counts.append({r.keyword: (r.posts, r.negative, r.neutral, r.positive) for r in report.collect()})
+    assert counts[0] == {"train": (2, 1, 0, 1), "c++": (1, 0, 0, 1)}
+    assert counts[1] == counts[2] == {"train": (3, 0, 1, 2), "c++": (2, 0, 1, 1)}
 
 
 def test_model_scorer_hook(spark):
