@@ -230,7 +230,7 @@ def _vocabulary(shared: Broadcast) -> Vocabulary:
     return Vocabulary(shared.value[0])
 
 
-def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", ends: str = "token_ends", cache_size: int = 500_000) -> DataFrame:
+def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", ends: str = "token_ends", cache_size: int = 200_000) -> DataFrame:
     """Replace the text column by its token ids and the byte offset at which each token ends.
 
     Ids are those of tiktoken's ``encode_ordinary`` with the ranks in
@@ -245,7 +245,7 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, classes = _vocabulary(shared), shared.value[1]
         for batch in batches:
-            for part in slices(batch, text, 4 << 20):
+            for part in slices(batch, text, 1 << 20):
                 if len(vocabulary) > cache_size:
                     vocabulary.clear()
                 columns = _encode_column(part.column(text), vocabulary, classes)

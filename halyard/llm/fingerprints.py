@@ -97,10 +97,24 @@ def _compare(ids: list, texts: list[str], after: list[str], own: np.ndarray, fol
     })
 
 
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Cut the batches of a sorted partition where another range begins; say whether one does."""
+    last = None
+    for batch in batches:
+        parts = batch.column("part").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(batch)]
+        for at, to in zip(cuts, cuts[1:]):
+            if to > at:
+                yield batch.slice(at, to - at), parts[at] != last
+                last = parts[at]
+
+
 def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each row of a sorted partition with the next one; the partition's last row is left out."""
+    """Compare each row of a sorted range with the next one; the range's last row is left out."""
     ids, texts, own = [], [], np.empty((0, BINS), np.int8)
-    for batch in batches:
+    for batch, begins in _ranges(batches):
+        if begins:
+            ids, texts, own = [], [], own[:0]
         for part in slices(batch, "text", rows=1000):
             ids += part.column("doc_id").to_pylist()
             texts += [x or "" for x in part.column("text").to_pylist()]
@@ -111,16 +125,22 @@ def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _first_and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and the last row of a partition, with the partition's number."""
+    """The first and the last row of each range, with the range's number."""
+    schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("text", pa.string()), ("first_text", pa.string())])
     first = last = None
-    for batch in batches:
-        if len(batch):
-            first, last = first or batch.slice(0, 1).to_pylist()[0], batch.slice(len(batch) - 1).to_pylist()[0]
+
+    def edge() -> pa.RecordBatch:
+        row = {"part": first["part"], "doc_id": last["doc_id"], "text": last["text"] or "", "first_text": first["text"] or ""}
+        return pa.RecordBatch.from_pylist([row], schema)
+
+    for batch, begins in _ranges(batches):
+        if begins and first:
+            yield edge()
+        if begins:
+            first = batch.slice(0, 1).to_pylist()[0]
+        last = batch.slice(len(batch) - 1).to_pylist()[0]
     if first:
-        yield pa.RecordBatch.from_pylist(
-            [{"part": first["part"], "doc_id": last["doc_id"], "text": last["text"] or "", "first_text": first["text"] or ""}],
-            pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("text", pa.string()), ("first_text", pa.string())]),
-        )
+        yield edge()
 
 
 def _compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,14 +161,22 @@ def compare_with_next(documents: DataFrame, partitions: int | None = None) -> Da
     the next document.
 
     Texts are shuffled once, into sorted ranges.  Only the last text of each
-    range needs a text from another range; these few are paired by a join.
+    range needs a text from another range; these few are paired by a join.  The
+    borders are drawn once, so both uses of the ranges see the same ones.
     """
     spark = documents.sparkSession
-    order: list[Column] = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    shares = [i / partitions for i in range(1, partitions)]
+    borders = sorted(set(rows.agg(F.percentile_approx("doc_id", shares, 100 * partitions)).first()[0] or [])) if shares else []
+    # Ranges descend like the ids; null ids are alone in the last one.
+    found = len(borders) - F.size(F.filter(F.array(*map(F.lit, borders)), lambda x: x < F.col("doc_id"))) if borders else F.lit(0)
+    part = F.coalesce(found, F.lit(partitions)).cast("int")
+    part = F.when(F.col("doc_id").isNull(), partitions).otherwise(part).alias("part")
+    order: list[Column] = [F.col("part"), F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
+    ranges = rows.select(part, "doc_id", "text").repartition(partitions, "part").sortWithinPartitions(*order)
     inner = ranges.mapInArrow(_compare_sorted, _COMPARED)
-    edges = ranges.withColumn("part", F.spark_partition_id()).mapInArrow(_first_and_last, "part int, doc_id bigint, text string, first_text string")
+    edges = ranges.mapInArrow(_first_and_last, "part int, doc_id bigint, text string, first_text string")
     ring = Window.orderBy("part")  # one short row for each range
     follows = edges.select("part").select("part", F.coalesce(F.lead("part").over(ring), F.first("part").over(ring)).alias("next_part"))
     firsts = edges.select(F.col("part").alias("next_part"), F.col("first_text").alias("next_text"))

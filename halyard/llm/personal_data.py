@@ -44,6 +44,8 @@ ANNOUNCE = {
     "phone": r"(?i)phone|\btel\b|call|mobile|cell|fax|contact|\bring\b",
 }
 CONTEXT = 30
+#: Matches of a text that are placed together.
+BLOCK = 256
 FEATURES = ["announced", "digits", "separators", "brackets", "distinct", "luhn", "octets", "kind_number"]
 
 
@@ -51,19 +53,34 @@ def _found(text: Column, pattern: str, kind: str, base: bool) -> Column:
     """Every match of a pattern: kind, start, end (code points), value, the text before it, and whether it is a base pattern."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    placed = F.aggregate(
-        F.arrays_zip(matches.alias("value"), F.slice(between, F.lit(1), F.size(matches)).alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string>>)").alias("out")),
-        lambda a, x: F.struct(
-            (a["at"] + F.char_length(x["gap"]) + F.char_length(x["value"])).alias("at"),
-            F.concat(a["out"], F.array(F.struct(
-                (a["at"] + F.char_length(x["gap"])).alias("start"),
-                (a["at"] + F.char_length(x["gap"]) + F.char_length(x["value"])).alias("end"),
-                x["value"].alias("value"),
-                F.right(x["gap"], F.lit(CONTEXT)).alias("before"),
-            ))).alias("out"),
-        ),
-    )["out"]
+    found = F.arrays_zip(matches.alias("value"), F.slice(between, F.lit(1), F.size(matches)).alias("gap"))
+    # An array that grows match by match is copied each time, so it grows within short
+    # blocks only.  One array around a value keeps it from being computed for each block.
+    blocks = F.transform(F.array(found), lambda x: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(x) - 1) / BLOCK).cast("int")), lambda i: F.slice(x, i * BLOCK + 1, BLOCK)
+    ))[0]
+    length = lambda x: F.char_length(x["gap"]) + F.char_length(x["value"])
+    begins = lambda blocks: F.aggregate(
+        F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, x: n + length(x))),
+        F.array(F.lit(0)),
+        lambda a, n: F.concat(a, F.array(F.element_at(a, -1) + n)),
+    )
+    placed = F.transform(F.array(blocks), lambda b: F.flatten(F.transform(
+        F.arrays_zip(b.alias("items"), F.slice(begins(b), F.lit(1), F.size(b)).alias("at")),
+        lambda block: F.aggregate(
+            block["items"],
+            F.struct(block["at"].alias("at"), F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string>>)").alias("out")),
+            lambda a, x: F.struct(
+                (a["at"] + length(x)).alias("at"),
+                F.concat(a["out"], F.array(F.struct(
+                    (a["at"] + F.char_length(x["gap"])).alias("start"),
+                    (a["at"] + length(x)).alias("end"),
+                    x["value"].alias("value"),
+                    F.right(x["gap"], F.lit(CONTEXT)).alias("before"),
+                ))).alias("out"),
+            ),
+        )["out"],
+    )))[0]
     spans = F.transform(placed, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["value"], s["before"], F.lit(base).alias("base")))
     none = F.expr("cast(array() as array<struct<kind: string, start: int, end: int, value: string, before: string, base: boolean>>)")
     return F.when(text.rlike(pattern), spans).otherwise(none)

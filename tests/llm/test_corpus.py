@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -134,6 +135,17 @@ def test_fingerprints_estimate_similarity(documents, nothing, texts):
     assert fingerprints.compare_with_next(nothing).count() == 0
 
 
+def test_every_document_is_compared_once_whatever_the_shuffles(spark):
+    df = spark.createDataFrame([(i, prose(i, 12)) for i in range(700)], "doc_id bigint, text string").repartition(5)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for partitions in (1, 3, 40):
+            found = fingerprints.compare_with_next(df, partitions=partitions).collect()
+            assert sorted(r.doc_id for r in found) == list(range(700))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Top</header><nav><a>Home</a></nav>
       <div class="cookie-notice">We use cookies, as all do.</div><div id="content"><h2>Head &amp; line</h2><p>One,
@@ -195,6 +207,16 @@ def test_personal_data_is_found_and_redacted(spark, nothing):
     assert redacted[2] is None and personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_texts_with_very_many_numbers_take_time_in_proportion(spark):
+    # All addresses are made up.
+    text = "".join(f"n {i} " for i in range(60_000)) + "at 10.1.2.3 end"
+    df = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    started = time.monotonic()
+    found = personal_data.find_personal_data(df).first().base
+    assert [(s["kind"], text[s["start"] : s["end"]]) for s in found] == [("ip", "10.1.2.3")]
+    assert time.monotonic() - started < 60
+
+
 def test_addresses_may_have_parts_that_are_zero(spark):
     # All addresses are made up.
     texts = ["10.0.0.1", "0.0.0.0", "010.000.1.255", "10.0.0.256", "1.2.3.0999"]
