@@ -6,11 +6,11 @@ values that each node picks, so that similar classes meet in small nodes, where
 all of them are compared.  Links found by the sketches are confirmed on the full
 shingle sets.
 
-Members of a node are first compared with one of them, drawn at random, which
-connects most near copies at once; only pairs that are not connected yet are
-compared after that.  A node that stays large is mostly one group of near copies:
-if only a few members stand outside the group, they are compared with all others,
-and otherwise the node branches again.
+Groups need links enough to connect them, not all their pairs.  So each member of
+a node first names one partner: of those that are surely alike, the one that is
+like most others.  Only members that are likely links but still stand in different
+groups are compared further.  A node that is too large is compared in random blocks
+and with its most central member, and also branches again.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +28,19 @@ from pyspark.sql import functions as F
 from halyard.llm.words import mix, shingles, slices, split_words
 from halyard.sources.tables import work_root
 
-#: Minwise values of a sketch, and trees, each of which starts from one of them.
-VALUES, ROOTS = 128, 12
-#: Paths on which a large node branches, and values that each of them follows.  Of two texts
-#: of similarity 0.75, one path keeps 42 % together, so one node 80 % and all roots nearly all.
+#: Minwise values of a sketch, trees, and values that a class follows to its first node in each.
+#: Of two texts of similarity 0.75, one such path keeps 56 % together, so all trees miss 1 pair in 20,000.
+VALUES, ROOTS, ROOT_STEPS = 128, 12, 2
+#: Paths on which a large node branches, and values that each of them follows.
 PATHS, STEPS = 3, 3
-#: Members of a node that are compared all with all.
-SMALL = 40
-LEVELS = 5
+#: Members of a node that are compared all with all, and how often larger nodes branch.
+BLOCK, LEVELS = 1000, 3
 #: A pair is confirmed if its sketches look at most so many standard errors less alike than a link must be.
 ERRORS = 4
+#: Partners of other groups that a member names in each round of comparisons; the last round has no limit.
+PARTNERS = (1, 4, None)
+#: Large nodes, of which only the numbers and sketches are broadcast, up to this count.
+MOST_BROADCAST = 100_000
 
 
 def stored(table: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def minwise_values(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         hit = full[row, pick]
         out[row[hit], value[hit]] = least[row[hit], pick[hit]]
         row, value = row[~hit], value[~hit]
-    return (mix(out + np.arange(VALUES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    return (mix(out + np.arange(VALUES, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 
 
 def _fixed(values: np.ndarray) -> pa.Array:
@@ -97,7 +100,7 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
                 hashes, first = distinct_shingles(part.column("text"), size)
                 sums = [np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64)])[first] for salt in (1, 2)]
                 keys = np.stack([np.diff(s.astype(np.uint64)) for s in sums], axis=1)
-                values = np.column_stack([minwise_values(hashes, first), np.diff(first).astype(np.uint32)])
+                values = np.hstack([minwise_values(hashes, first), np.diff(first).astype(np.uint32)[:, None].view(np.uint16)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(np.diff(first)), _fixed(keys), _fixed(values)],
                     names=["doc_id", "text_key", "n_shingles", "id", "values"],
@@ -108,29 +111,31 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _branch(members: DataFrame, level: int) -> DataFrame:
-    """The child nodes of each member (node, id, team, values): (node, id, team, bits): 4 bits of each value, then the size of the set."""
+    """The child nodes of each member (node, id, values): (node, id, bits): 4 bits of each value, then the size of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            values = _matrix(batch.column("values"), np.uint32)
+            values = _matrix(batch.column("values"), np.uint16)
             nodes = batch.column("node").to_numpy().astype(np.uint64)
-            low = (values[:, :VALUES] & 15).astype(np.uint8)
-            sizes = np.ascontiguousarray(values[:, VALUES:]).view(np.uint8)
-            bits = _fixed(np.hstack([low[:, ::2] << 4 | low[:, 1::2], sizes]))
+            bits = _bits(values)
             draw = mix(nodes + np.uint64(level))
             rows = np.arange(len(values))
-            for path in range(ROOTS if level == 0 else PATHS):
+            paths, steps = (PATHS, STEPS) if level else (ROOTS, ROOT_STEPS)
+            for path in range(paths):
                 child = nodes + np.uint64(path + 1)
-                for step in range(1 if level == 0 else STEPS):
-                    at = (draw + np.uint64(5 * (path * STEPS + step))) % np.uint64(VALUES)  # other values for each path
+                for step in range(steps):
+                    at = (draw + np.uint64(5 * (path * steps + step))) % np.uint64(VALUES)  # other values for each path
                     child = mix(mix(child) + values[rows, at.astype(np.int64)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(child.astype(np.int64)), batch.column("id"), batch.column("team"), bits], names=["node", "id", "team", "bits"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(child.astype(np.int64)), batch.column("id"), bits], names=["node", "id", "bits"])
+
+    return members.mapInArrow(run, "node bigint, id binary, bits binary")
 
-    return members.mapInArrow(run, "node bigint, id binary, team bigint, bits binary")
+
+def _bits(values: np.ndarray) -> pa.Array:
+    low = (values[:, :VALUES] & 15).astype(np.uint8)
+    return _fixed(np.hstack([low[:, ::2] << 4 | low[:, 1::2], np.ascontiguousarray(values[:, VALUES:]).view(np.uint8)]))
 
 
 def _likeness(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -146,41 +151,83 @@ def _likeness(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return np.where(likely & (100 * small >= percent * large), np.maximum(likeness, 1e-9), 0)
 
 
-def _likely_in_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of different teams among the members listed for each small node."""
-    for whole in batches:
-        for at in range(0, len(whole), 2000):
-            lists = whole.column("members").slice(at, 2000)
-            flat = lists.flatten()
-            ids, bits, team = flat.field("id"), _matrix(flat.field("bits"), np.uint8), flat.field("team").to_numpy()
-            node = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            left, right = [], []
-            for step in range(1, SMALL):
-                a = np.flatnonzero(node[:-step] == node[step:])
-                if not len(a):
-                    break
-                a = a[team[a] != team[a + step]]
-                a = a[_likeness(bits[a], bits[a + step], percent) > 0]
-                left.append(a)
-                right.append(a + step)
-            if left:
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(x))) for x in (left, right)], names=["a", "b"])
-
-
-def _likely_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Those of the given pairs (a, a_bits, b, b_bits) that are likely links, with their likeness."""
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted rows cut anew, so that no block of a node is divided."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = [batch.column(c).to_numpy() for c in ("node", "block")]
+        last = int(np.flatnonzero((keys[0] == keys[0][-1]) & (keys[1] == keys[1][-1]))[0])
+        if last or (kept and any(kept[-1].column(c)[-1] != batch.column(c)[0] for c in ("node", "block"))):
+            yield pa.concat_batches([*kept, batch.slice(0, last)])
+            kept = []
+        kept.append(batch.slice(last))
+    if kept:
+        yield pa.concat_batches(kept)
+
+
+def _partners(batches: Iterator[pa.RecordBatch], percent: int, most: int | None) -> Iterator[pa.RecordBatch]:
+    """For each member of a block the ``most`` best likely partners of other teams (all, if None).
+
+    Partners that are surely alike count as equally good; among them, the one with the most partners wins.
+    """
+    for batch in _whole_nodes(batches):
+        node, block, team = (batch.column(c).to_numpy() for c in ("node", "block", "team"))
+        bits = _matrix(batch.column("bits"), np.uint8)
+        new = np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (block[1:] != block[:-1])))
+        left = np.repeat(np.append(new[1:], len(node)), np.diff(np.append(new, len(node)))) - np.arange(len(node))  # rows to the end of the block
+        found = []
+        a = np.arange(len(node))
+        for step in range(1, int(left.max())):
+            a = a[left[a] > step]
+            apart = a[team[a] != team[a + step]]
+            near = _likeness(bits[apart], bits[apart + step], percent)
+            hit = near > 0
+            found.append((apart[hit], apart[hit] + step, near[hit]))
+        if not found:
+            continue
+        one, other, near = (np.concatenate(x) for x in zip(*found, strict=True))
+        one, other, near = np.append(one, other), np.append(other, one), np.append(near, near)
+        known = np.bincount(one, minlength=len(node))
+        score = np.minimum(near, percent / 100 + 0.1)
+        order = np.lexsort((other, -known[other], -score, one))
+        one, other, score = one[order], other[order], score[order]
+        if most is not None:
+            keep = np.arange(len(one)) - np.searchsorted(one, one) < most
+            one, other, score = one[keep], other[keep], score[keep]
+        ids = batch.column("id")
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(node[one]), pa.array(block[one]), ids.take(pa.array(one)), ids.take(pa.array(other)), pa.array(score), pa.array(known[one]), pa.array(known[other])],
+            names=["node", "block", "id", "partner", "score", "known", "partner_known"],
+        )
+
+
+def _like_lead(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Members that are likely links of the most central member of their node."""
     for batch in batches:
         if len(batch):
-            near = _likeness(_matrix(batch.column("a_bits"), np.uint8), _matrix(batch.column("b_bits"), np.uint8), percent)
-            pairs = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near)], names=["a", "b", "likeness"])
-            yield pairs.filter(pa.array(near > 0))
+            near = _likeness(_matrix(batch.column("bits"), np.uint8), _matrix(batch.column("lead_bits"), np.uint8), percent)
+            score = pa.array(np.minimum(near, percent / 100 + 0.1))
+            columns = [*(batch.column(c) for c in ("node", "block", "id", "lead")), score, batch.column("known"), batch.column("known")]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "block", "id", "partner", "score", "known", "partner_known"]).filter(pa.array(near > 0))
+
 
+def _with_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            yield batch.select(["node", "block", "id", "team"]).append_column("bits", _bits(_matrix(batch.column("values"), np.uint16)))
 
+
+_PARTNERS = "node bigint, block int, id binary, partner binary, score double, known bigint, partner_known bigint"
 _PAIR = "a binary, b binary"
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough, by the text (id, text) of each class."""
+    """The pairs (a, b) whose full shingle sets are similar enough, by the text (id, text) of each class.
+
+    The text of ``a`` travels to that of ``b``, so many pairs may share an ``a`` without a hot key.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,10 +237,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 union = np.array([len(a) + len(b) for a, b in zip(*sets, strict=True)]) - common
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    distinct = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
-    # Each side gets its texts on its own and then meets by pair, so that a member of many pairs is no hot key.
-    left, right = distinct.join(texts.toDF("a", "a_text"), "a"), distinct.join(texts.toDF("b", "b_text"), "b")
-    return stored(left.join(right, ["a", "b"]).mapInArrow(run, _PAIR))
+    return stored(pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b").select("a", "b", "a_text", "b_text").mapInArrow(run, _PAIR))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -215,6 +259,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _joined(teams: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (id, component) after new links (a, b): only the groups that these touch are labelled anew."""
+    ends = links.join(teams.toDF("a", "a_team"), "a").join(teams.toDF("b", "b_team"), "b")
+    merged = connected_components(ends.select(F.col("a_team").alias("a"), F.col("b_team").alias("b")).where("a != b")).toDF("component", "whole")
+    return stored(teams.join(merged, "component", "left").select("id", F.coalesce("whole", "component").alias("component")))
+
+
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """The near-duplicate group of every row of ``documents`` (doc_id, text).
 
@@ -233,67 +284,60 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
         .select("id", "values", "least_id", "row.*")
     )
 
-    def place(active: DataFrame, level: int) -> DataFrame:
-        """Members by node, each with the size of the node and a random member that leads it."""
+    def partners(members: DataFrame, most: int | None) -> DataFrame:
+        """Likely links among the members (node, block, id, team, bits) of each block."""
+        together = members.select("node", "block", "id", "team", "bits").repartition("node", "block").sortWithinPartitions("node", "block")
+        return together.mapInArrow(partial(_partners, percent=percent, most=most), _PARTNERS)
+
+    active, named = classes.select(F.lit(0).cast("bigint").alias("node"), "id", "values"), []
+    for level in range(LEVELS + 1):
         members = _branch(active, level)
-        lead = F.min(F.struct(F.xxhash64("node", "id"), "id", "team", "bits")).alias("lead")
-        nodes = members.groupBy("node").agg(F.count("*").alias("size"), lead).where("size > 1")
-        leads = nodes.select("node", "size", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("id", "team", "bits")))
-        return stored(members.join(leads, "node"))
-
-    def to_leads(placed: DataFrame) -> DataFrame:
-        """Likely pairs of a member and the lead of its node: for each member that with the most alike lead."""
-        pairs = placed.where("team != lead_team").select(F.col("lead_id").alias("a"), F.col("lead_bits").alias("a_bits"), F.col("id").alias("b"), F.col("bits").alias("b_bits"))
-        likely = pairs.mapInArrow(partial(_likely_pairs, percent=percent), f"{_PAIR}, likeness double")
-        return likely.groupBy("b").agg(F.max(F.struct("likeness", "a")).alias("best")).select("best.a", "b")
-
-    def among_few(placed: DataFrame) -> DataFrame:
-        lists = placed.where(F.col("size") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("id", "team", "bits")).alias("members"))
-        return lists.select("members").mapInArrow(partial(_likely_in_lists, percent=percent), _PAIR)
-
-    placed = place(classes.select(F.lit(0).cast("bigint").alias("node"), "id", F.xxhash64("id").alias("team"), "values"), 0)
-    # One text for each class that may have a link: later pairs are all among these.
-    closest = stored(to_leads(placed))
-    likely = closest.unionByName(among_few(placed))
-    wanted = (
-        likely.select(F.explode(F.array("a", "b")).alias("id"))
-        .unionByName(placed.where(F.col("size") > SMALL).select("id")).distinct()
-        .join(classes, "id").select("id", "doc_id", "text_key").alias("w")
-    )
+        large = stored(members.groupBy("node").count().where(F.col("count") > BLOCK).select("node", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
+        n_large = large.count()
+        few = F.broadcast(large) if n_large <= MOST_BROADCAST else large
+        placed = members.join(few, "node", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("node", "id"), "blocks"), F.lit(0)).cast("int"))
+        found = stored(partners(placed.withColumn("team", F.xxhash64("id")), PARTNERS[0]))
+        named.append(found)
+        if not n_large:
+            break
+        # The member with the most likely links leads a large node, whatever its block.
+        lead = found.join(few, "node").groupBy("node").agg(F.max(F.struct("known", "id")).alias("lead")).select("node", F.col("lead.id").alias("lead"), F.col("lead.known").alias("known"))
+        inside = placed.where("blocks is not null")
+        leads = stored(lead.join(inside.select("node", F.col("id").alias("lead"), F.col("bits").alias("lead_bits")), ["node", "lead"]))
+        near_lead = inside.join(F.broadcast(leads) if n_large <= MOST_BROADCAST else leads, "node").where("id != lead")
+        named.append(stored(near_lead.select("node", "block", "id", "bits", "lead", "lead_bits", "known").mapInArrow(partial(_like_lead, percent=percent), _PARTNERS)))
+        active = inside.select("node", "id").join(classes.select("id", "values"), "id").select("node", "id", "values")
+
+    likely = stored(reduce(DataFrame.unionByName, named))
+    wanted = likely.select("id").union(likely.select("partner")).distinct().join(classes, "id").select("id", "doc_id", "text_key").alias("w")
     rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").alias("d")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
     texts = stored(rows.join(wanted, same_row).select("w.id", "text").dropDuplicates(["id"]))
 
-    links = _confirm(closest, texts, size, percent)
-    for level in range(1, LEVELS + 1):
-        components = connected_components(links).select("id", F.xxhash64("component").alias("joined"))
-
-        def with_teams(members: DataFrame, components: DataFrame = components) -> DataFrame:
-            """Members with a hash of the component they belong to so far."""
-            return members.drop("team").join(components, "id", "left").withColumn("team", F.coalesce("joined", F.xxhash64("id"))).drop("joined")
-
-        large = placed.where(F.col("size") > SMALL)
-        lead_teams = with_teams(large.where("id = lead_id").select("node", "id")).select("node", F.col("team").alias("lead_team"))
-        # Members outside the group of their lead; a node without such strays is settled.
-        strays = stored(with_teams(large.drop("lead_team")).join(lead_teams, "node").where("team != lead_team"))
-        is_few = (F.col("strays") <= SMALL) | (F.col("size") <= 5 * SMALL) | F.lit(level == LEVELS)
-        nodes = stored(strays.groupBy("node").agg(F.count("*").alias("strays"), F.first("size").alias("size")).select("node", is_few.alias("few")))
-        few, many = nodes.where("few").select("node"), nodes.where("not few").select("node")
-        others = with_teams(large.join(few, "node").select("node", F.col("id"), "bits")).select("node", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "team")
-        stray = strays.join(few, "node").select("node", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("team").alias("a_team"))
-        met = stray.join(others, "node").where("a_team != team").select("a", "a_bits", "b", "b_bits").mapInArrow(partial(_likely_pairs, percent=percent), f"{_PAIR}, likeness double")
-        pairs = among_few(with_teams(placed.where(F.col("size") <= SMALL))).unionByName(met.select("a", "b"))
-        done = many.isEmpty()
-        if not done:
-            rest = with_teams(large.join(many, "node").select("node", "id"))
-            placed = place(rest.join(classes, "id").select("node", "id", "team", "values"), level)
-            pairs = pairs.unionByName(to_leads(strays.join(many, "node"))).unionByName(to_leads(placed))
-        links = links.unionByName(_confirm(pairs, texts, size, percent))
-        if done:
+    best = F.max(F.struct("score", "partner_known", "partner"))
+    pairs = likely.groupBy("id").agg(best.alias("best")).select(F.col("best.partner").alias("a"), F.col("id").alias("b"))
+    teams, tested = texts.select("id", F.col("id").alias("component")), None
+    for most in PARTNERS[1:] + (None,):
+        # A pair named from both sides is confirmed once.
+        once = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min(F.struct("a", "b")).alias("pair"))
+        if tested is not None:
+            once = once.join(tested, ["low", "high"], "leftanti")
+        once = stored(once)
+        tested = once.select("low", "high") if tested is None else tested.unionByName(once.select("low", "high"))
+        teams = _joined(teams, _confirm(once.select("pair.*"), texts, size, percent))
+        # Blocks whose likely links are not all in one group by now are compared again.
+        hashed = teams.select("id", F.xxhash64("component").alias("team"))
+        members = likely.select("node", "block", "id").distinct().join(hashed, "id")
+        split = members.groupBy("node", "block").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low != high").select("node", "block")
+        apart = stored(likely.join(hashed, "id").join(hashed.toDF("partner", "partner_team"), "partner").where("team != partner_team").select("partner", "id"))
+        split = stored(split)
+        if split.isEmpty() and apart.isEmpty():
             break
-    components = connected_components(links)
+        again = members.join(split, ["node", "block"]).join(classes.select("id", "values"), "id").select("node", "block", "id", "team", "values")
+        further = partners(again.mapInArrow(_with_bits, "node bigint, block int, id binary, team bigint, bits binary"), most)
+        pairs = further.select(F.col("partner").alias("a"), F.col("id").alias("b")).union(apart)
 
-    grouped = classes.select("id", "least_id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = classes.select("id", "least_id").join(teams, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = grouped.join(least, "component").select("id", "component_id")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
