@@ -22,6 +22,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ VALUES, ROOTS, ROOT_STEPS = 128, 12, 2
 #: Paths on which a large node branches, and values that each of them follows.
 PATHS, STEPS = 3, 3
 #: Members of a node that are compared all with all, and how often larger nodes branch.
-BLOCK, LEVELS = 1000, 3
+BLOCK, LEVELS = 400, 3
 #: A pair is confirmed if its sketches look at most so many standard errors less alike than a link must be.
 ERRORS = 4
 #: Partners of other groups that a member names in each round of comparisons; the last round has no limit.
@@ -171,10 +172,20 @@ def _partners(batches: Iterator[pa.RecordBatch], percent: int, most: int | None)
     """For each member of a block the ``most`` best likely partners of other teams (all, if None).
 
     Partners that are surely alike count as equally good; among them, the one with the most partners wins.
+    Members that are like the lead of their node name it, and are compared with the others only.
     """
     for batch in _whole_nodes(batches):
         node, block, team = (batch.column(c).to_numpy() for c in ("node", "block", "team"))
         bits = _matrix(batch.column("bits"), np.uint8)
+        led = np.flatnonzero(batch.column("lead_bits").is_valid())
+        if len(led):
+            near = _likeness(bits[led], _matrix(batch.column("lead_bits").take(pa.array(led)), np.uint8), percent)
+            team = team.copy()
+            team[led[near >= percent / 100]] = node[led[near >= percent / 100]]
+            named = batch.take(pa.array(led[near > 0]))
+            likes = pa.array(np.full(len(named), len(named)))
+            columns = [*(named.column(c) for c in ("node", "block", "id", "lead")), pa.array(np.minimum(near[near > 0], percent / 100 + 0.1)), likes, likes]
+            yield pa.RecordBatch.from_arrays(columns, names=_NAMES).filter(pc.not_equal(named.column("id"), named.column("lead")))
         new = np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (block[1:] != block[:-1])))
         left = np.repeat(np.append(new[1:], len(node)), np.diff(np.append(new, len(node)))) - np.arange(len(node))  # rows to the end of the block
         found = []
@@ -199,26 +210,35 @@ def _partners(batches: Iterator[pa.RecordBatch], percent: int, most: int | None)
         ids = batch.column("id")
         yield pa.RecordBatch.from_arrays(
             [pa.array(node[one]), pa.array(block[one]), ids.take(pa.array(one)), ids.take(pa.array(other)), pa.array(score), pa.array(known[one]), pa.array(known[other])],
-            names=["node", "block", "id", "partner", "score", "known", "partner_known"],
+            names=_NAMES,
         )
 
 
-def _like_lead(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Members that are likely links of the most central member of their node."""
-    for batch in batches:
-        if len(batch):
-            near = _likeness(_matrix(batch.column("bits"), np.uint8), _matrix(batch.column("lead_bits"), np.uint8), percent)
-            score = pa.array(np.minimum(near, percent / 100 + 0.1))
-            columns = [*(batch.column(c) for c in ("node", "block", "id", "lead")), score, batch.column("known"), batch.column("known")]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "block", "id", "partner", "score", "known", "partner_known"]).filter(pa.array(near > 0))
+def _central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The member of each block whose sketch has most of the values that are commonest in the block."""
+    for batch in _whole_nodes(batches):
+        node, block = (batch.column(c).to_numpy() for c in ("node", "block"))
+        cuts = np.append(np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (block[1:] != block[:-1]))), len(node))
+        bits = _matrix(batch.column("bits"), np.uint8)[:, : VALUES // 2]
+        best, agree = [], []
+        for at, to in zip(cuts[:-1], cuts[1:], strict=True):
+            part = bits[at:to]
+            counts = np.zeros((VALUES // 2, 256), np.int64)
+            np.add.at(counts, (np.arange(VALUES // 2), part), 1)
+            same = (part == counts.argmax(axis=1)).sum(axis=1)
+            best.append(at + int(same.argmax()))
+            agree.append(int(same.max()))
+        rows = batch.take(pa.array(best))
+        yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(agree), rows.column("id"), rows.column("bits")], names=["node", "agree", "id", "bits"])
 
 
 def _with_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            yield batch.select(["node", "block", "id", "team"]).append_column("bits", _bits(_matrix(batch.column("values"), np.uint16)))
+            yield batch.select(["node", "block", "id", "team", "lead", "lead_bits"]).append_column("bits", _bits(_matrix(batch.column("values"), np.uint16)))
 
 
+_NAMES = ["node", "block", "id", "partner", "score", "known", "partner_known"]
 _PARTNERS = "node bigint, block int, id binary, partner binary, score double, known bigint, partner_known bigint"
 _PAIR = "a binary, b binary"
 
@@ -226,7 +246,7 @@ _PAIR = "a binary, b binary"
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough, by the text (id, text) of each class.
 
-    The text of ``a`` travels to that of ``b``, so many pairs may share an ``a`` without a hot key.
+    Each side gets its texts on its own and then meets by pair, so a member of many pairs is no hot key.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +257,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 union = np.array([len(a) + len(b) for a, b in zip(*sets, strict=True)]) - common
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    return stored(pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b").select("a", "b", "a_text", "b_text").mapInArrow(run, _PAIR))
+    left, right = pairs.join(texts.toDF("a", "a_text"), "a"), pairs.join(texts.toDF("b", "b_text"), "b")
+    return stored(left.join(right, ["a", "b"]).mapInArrow(run, _PAIR))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -284,32 +305,33 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
         .select("id", "values", "least_id", "row.*")
     )
 
+    def by_block(members: DataFrame) -> DataFrame:
+        return members.repartition("node", "block").sortWithinPartitions("node", "block")
+
     def partners(members: DataFrame, most: int | None) -> DataFrame:
-        """Likely links among the members (node, block, id, team, bits) of each block."""
-        together = members.select("node", "block", "id", "team", "bits").repartition("node", "block").sortWithinPartitions("node", "block")
-        return together.mapInArrow(partial(_partners, percent=percent, most=most), _PARTNERS)
+        """Likely links among the members (node, block, id, team, bits, lead, lead_bits) of each block."""
+        return by_block(members).mapInArrow(partial(_partners, percent=percent, most=most), _PARTNERS)
 
     active, named = classes.select(F.lit(0).cast("bigint").alias("node"), "id", "values"), []
     for level in range(LEVELS + 1):
         members = _branch(active, level)
         large = stored(members.groupBy("node").count().where(F.col("count") > BLOCK).select("node", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
         n_large = large.count()
-        few = F.broadcast(large) if n_large <= MOST_BROADCAST else large
-        placed = members.join(few, "node", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("node", "id"), "blocks"), F.lit(0)).cast("int"))
-        found = stored(partners(placed.withColumn("team", F.xxhash64("id")), PARTNERS[0]))
-        named.append(found)
+        few = F.broadcast if n_large <= MOST_BROADCAST else lambda table: table
+        placed = members.join(few(large), "node", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("node", "id"), "blocks"), F.lit(0)).cast("int"))
+        inside = placed.where("blocks is not null").select("node", "block", "id", "bits")
+        # The most central member leads a large node: it links most near copies at once.
+        central = by_block(inside).mapInArrow(_central, "node bigint, agree bigint, id binary, bits binary")
+        leads = stored(central.groupBy("node").agg(F.max(F.struct("agree", "id", "bits")).alias("lead")).select("node", F.col("lead.id").alias("lead"), F.col("lead.bits").alias("lead_bits")))
+        led = placed.drop("blocks").withColumn("team", F.xxhash64("id")).join(few(leads), "node", "left")
+        named.append(stored(partners(led, PARTNERS[0])))
         if not n_large:
             break
-        # The member with the most likely links leads a large node, whatever its block.
-        lead = found.join(few, "node").groupBy("node").agg(F.max(F.struct("known", "id")).alias("lead")).select("node", F.col("lead.id").alias("lead"), F.col("lead.known").alias("known"))
-        inside = placed.where("blocks is not null")
-        leads = stored(lead.join(inside.select("node", F.col("id").alias("lead"), F.col("bits").alias("lead_bits")), ["node", "lead"]))
-        near_lead = inside.join(F.broadcast(leads) if n_large <= MOST_BROADCAST else leads, "node").where("id != lead")
-        named.append(stored(near_lead.select("node", "block", "id", "bits", "lead", "lead_bits", "known").mapInArrow(partial(_like_lead, percent=percent), _PARTNERS)))
         active = inside.select("node", "id").join(classes.select("id", "values"), "id").select("node", "id", "values")
 
     likely = stored(reduce(DataFrame.unionByName, named))
-    wanted = likely.select("id").union(likely.select("partner")).distinct().join(classes, "id").select("id", "doc_id", "text_key").alias("w")
+    # Stored, so that Spark knows its size: a short list is then broadcast and only the texts on it are moved.
+    wanted = stored(likely.select("id").union(likely.select("partner")).distinct().join(classes, "id").select("id", "doc_id", "text_key")).alias("w")
     rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").alias("d")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
     texts = stored(rows.join(wanted, same_row).select("w.id", "text").dropDuplicates(["id"]))
@@ -317,7 +339,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     best = F.max(F.struct("score", "partner_known", "partner"))
     pairs = likely.groupBy("id").agg(best.alias("best")).select(F.col("best.partner").alias("a"), F.col("id").alias("b"))
     teams, tested = texts.select("id", F.col("id").alias("component")), None
-    for most in PARTNERS[1:] + (None,):
+    for most in (*PARTNERS[1:], None):
         # A pair named from both sides is confirmed once.
         once = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min(F.struct("a", "b")).alias("pair"))
         if tested is not None:
@@ -329,13 +351,13 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
         hashed = teams.select("id", F.xxhash64("component").alias("team"))
         members = likely.select("node", "block", "id").distinct().join(hashed, "id")
         split = members.groupBy("node", "block").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low != high").select("node", "block")
-        apart = stored(likely.join(hashed, "id").join(hashed.toDF("partner", "partner_team"), "partner").where("team != partner_team").select("partner", "id"))
+        apart = stored(likely.join(hashed, "id").join(hashed.toDF("partner", "partner_team"), "partner").where("team != partner_team").select("partner", "id", "score", "partner_known"))
         split = stored(split)
         if split.isEmpty() and apart.isEmpty():
             break
-        again = members.join(split, ["node", "block"]).join(classes.select("id", "values"), "id").select("node", "block", "id", "team", "values")
-        further = partners(again.mapInArrow(_with_bits, "node bigint, block int, id binary, team bigint, bits binary"), most)
-        pairs = further.select(F.col("partner").alias("a"), F.col("id").alias("b")).union(apart)
+        again = members.join(split, ["node", "block"]).join(classes.select("id", "values"), "id").select("node", "block", "id", "team", "values", *(F.lit(None).cast("binary").alias(c) for c in ("lead", "lead_bits")))
+        further = partners(again.mapInArrow(_with_bits, "node bigint, block int, id binary, team bigint, lead binary, lead_bits binary, bits binary"), most)
+        pairs = further.select(F.col("partner").alias("a"), F.col("id").alias("b")).union(apart.select("partner", "id") if most is None else apart.groupBy("id").agg(best.alias("best")).select("best.partner", "id"))
 
     grouped = classes.select("id", "least_id").join(teams, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))

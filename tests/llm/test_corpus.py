@@ -116,6 +116,15 @@ def test_large_groups_of_near_copies_stay_connected(spark):
     assert found.select("component_id").distinct().collect() == [(0,)]
 
 
+def test_groups_beyond_one_block_are_led_by_their_centre(spark):
+    base = prose(8, 120).split()
+    copies = [(i, " ".join(base[: i % 110] + [f"new{i}"] + base[i % 110 + 1 :])) for i in range(2 * near_duplicates.BLOCK + 50)]
+    apart = " ".join(base[:60] + prose(9, 60).split())  # half the text is shared: no link
+    rows = [*copies, (10_000, apart), (10_001, apart + " end")]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {(r.component_id, r["count"]) for r in found.groupBy("component_id").count().collect()} == {(0, len(copies)), (10_000, 2)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(bytes([i]), bytes([i + 1])) for i in range(40)], "a binary, b binary")
     assert {bytes(r.component) for r in near_duplicates.connected_components(links).collect()} == {b"\x00"}
