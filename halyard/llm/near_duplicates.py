@@ -2,15 +2,13 @@
 
 Texts with the same set of word shingles form one class.  Every class has a
 sketch of minwise values.  In several independent trees a class follows the
-values that each node picks, so that similar classes meet in small nodes, where
-all of them are compared.  Links found by the sketches are confirmed on the full
-shingle sets.
-
-Groups need links enough to connect them, not all their pairs.  So each member of
-a node first names one partner: of those that are surely alike, the one that is
-like most others.  Only members that are likely links but still stand in different
-groups are compared further.  A node that is too large is compared in random blocks
-and with its most central member, and also branches again.
+values that each node picks, so that similar classes meet in small nodes.  A node
+that is too large is compared in random blocks and also branches again.
+
+Members of a node whose sketches look alike join one loose group, which is wider than
+the groups wanted.  The full shingle sets of each loose group are then compared.  Both
+steps name one partner for each member, enough to connect a group, so their results
+grow with the number of texts and not with the number of similar pairs.
 """
 
 from __future__ import annotations
@@ -35,12 +33,12 @@ VALUES, ROOTS, ROOT_STEPS = 128, 12, 2
 #: Paths on which a large node branches, and values that each of them follows.
 PATHS, STEPS = 3, 3
 #: Members of a node that are compared all with all, and how often larger nodes branch.
-BLOCK, LEVELS = 400, 3
-#: A pair is confirmed if its sketches look at most so many standard errors less alike than a link must be.
+BLOCK, LEVELS = 4000, 3
+#: Two classes join a loose group if their sketches look at most so many standard errors less alike than a link must be.
 ERRORS = 4
-#: Partners of other groups that a member names in each round of comparisons; the last round has no limit.
-PARTNERS = (1, 4, None)
-#: Large nodes, of which only the numbers and sketches are broadcast, up to this count.
+#: Texts and shingles of a loose group that one task compares with as many others; larger groups are cut into such parts.
+PART, PART_SHINGLES = 2000, 1 << 20
+#: Large nodes and groups, of which only the numbers are broadcast, up to this count.
 MOST_BROADCAST = 100_000
 
 
@@ -91,7 +89,11 @@ def _fixed(values: np.ndarray) -> pa.Array:
 
 
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+    """The values of a column without nulls, all of one length, as rows of a matrix."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind).reshape(len(column), -1)
 
 
 def _sketch(documents: DataFrame, size: int) -> DataFrame:
@@ -139,28 +141,14 @@ def _bits(values: np.ndarray) -> pa.Array:
     return _fixed(np.hstack([low[:, ::2] << 4 | low[:, 1::2], np.ascontiguousarray(values[:, VALUES:]).view(np.uint8)]))
 
 
-def _likeness(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Estimated similarity of sketches in their 4-bit form; 0 for pairs that cannot or hardly reach ``percent``."""
-    least = percent / 100
-    sizes = [np.ascontiguousarray(x[:, VALUES // 2 :]).view(np.uint32)[:, 0].astype(float) for x in (a, b)]
-    small, large = np.minimum(*sizes), np.maximum(*sizes)
-    differ = a[:, : VALUES // 2] ^ b[:, : VALUES // 2]
-    same = ((differ & 15) == 0).sum(axis=1) + ((differ & 240) == 0).sum(axis=1)
-    likeness = (same / VALUES - 1 / 16) / (15 / 16)
-    drawn = VALUES * -np.expm1(-large / VALUES)  # values of small sets repeat each other
-    likely = likeness >= least - ERRORS * np.sqrt(np.maximum(least * (1 - least), 0.05) / drawn)
-    return np.where(likely & (100 * small >= percent * large), np.maximum(likeness, 1e-9), 0)
-
-
-def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted rows cut anew, so that no block of a node is divided."""
+def _whole(batches: Iterator[pa.RecordBatch], keys: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    """The sorted rows cut anew, so that rows with equal keys stay together."""
     kept: list[pa.RecordBatch] = []
     for batch in batches:
         if not len(batch):
             continue
-        keys = [batch.column(c).to_numpy() for c in ("node", "block")]
-        last = int(np.flatnonzero((keys[0] == keys[0][-1]) & (keys[1] == keys[1][-1]))[0])
-        if last or (kept and any(kept[-1].column(c)[-1] != batch.column(c)[0] for c in ("node", "block"))):
+        last = int(_cuts(batch, keys)[-2])
+        if last or (kept and any(kept[-1].column(c)[-1] != batch.column(c)[0] for c in keys)):
             yield pa.concat_batches([*kept, batch.slice(0, last)])
             kept = []
         kept.append(batch.slice(last))
@@ -168,97 +156,109 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(kept)
 
 
-def _partners(batches: Iterator[pa.RecordBatch], percent: int, most: int | None) -> Iterator[pa.RecordBatch]:
-    """For each member of a block the ``most`` best likely partners of other teams (all, if None).
+def _cuts(batch: pa.RecordBatch, keys: tuple[str, str]) -> np.ndarray:
+    """Where rows with new keys begin, and the end of the batch."""
+    one, two = (batch.column(c).to_numpy() for c in keys)
+    new = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(batch)]])
 
-    Partners that are surely alike count as equally good; among them, the one with the most partners wins.
-    Members that are like the lead of their node name it, and are compared with the others only.
-    """
-    for batch in _whole_nodes(batches):
-        node, block, team = (batch.column(c).to_numpy() for c in ("node", "block", "team"))
-        bits = _matrix(batch.column("bits"), np.uint8)
-        led = np.flatnonzero(batch.column("lead_bits").is_valid())
-        if len(led):
-            near = _likeness(bits[led], _matrix(batch.column("lead_bits").take(pa.array(led)), np.uint8), percent)
-            team = team.copy()
-            team[led[near >= percent / 100]] = node[led[near >= percent / 100]]
-            named = batch.take(pa.array(led[near > 0]))
-            likes = pa.array(np.full(len(named), len(named)))
-            columns = [*(named.column(c) for c in ("node", "block", "id", "lead")), pa.array(np.minimum(near[near > 0], percent / 100 + 0.1)), likes, likes]
-            yield pa.RecordBatch.from_arrays(columns, names=_NAMES).filter(pc.not_equal(named.column("id"), named.column("lead")))
-        new = np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (block[1:] != block[:-1])))
-        left = np.repeat(np.append(new[1:], len(node)), np.diff(np.append(new, len(node)))) - np.arange(len(node))  # rows to the end of the block
-        found = []
-        a = np.arange(len(node))
-        for step in range(1, int(left.max())):
-            a = a[left[a] > step]
-            apart = a[team[a] != team[a + step]]
-            near = _likeness(bits[apart], bits[apart + step], percent)
-            hit = near > 0
-            found.append((apart[hit], apart[hit] + step, near[hit]))
-        if not found:
-            continue
-        one, other, near = (np.concatenate(x) for x in zip(*found, strict=True))
-        one, other, near = np.append(one, other), np.append(other, one), np.append(near, near)
-        known = np.bincount(one, minlength=len(node))
-        score = np.minimum(near, percent / 100 + 0.1)
-        order = np.lexsort((other, -known[other], -score, one))
-        one, other, score = one[order], other[order], score[order]
-        if most is not None:
-            keep = np.arange(len(one)) - np.searchsorted(one, one) < most
-            one, other, score = one[keep], other[keep], score[keep]
-        ids = batch.column("id")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(node[one]), pa.array(block[one]), ids.take(pa.array(one)), ids.take(pa.array(other)), pa.array(score), pa.array(known[one]), pa.array(known[other])],
-            names=_NAMES,
-        )
-
-
-def _central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The member of each block whose sketch has most of the values that are commonest in the block."""
-    for batch in _whole_nodes(batches):
-        node, block = (batch.column(c).to_numpy() for c in ("node", "block"))
-        cuts = np.append(np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (block[1:] != block[:-1]))), len(node))
-        bits = _matrix(batch.column("bits"), np.uint8)[:, : VALUES // 2]
-        best, agree = [], []
-        for at, to in zip(cuts[:-1], cuts[1:], strict=True):
-            part = bits[at:to]
-            counts = np.zeros((VALUES // 2, 256), np.int64)
-            np.add.at(counts, (np.arange(VALUES // 2), part), 1)
-            same = (part == counts.argmax(axis=1)).sum(axis=1)
-            best.append(at + int(same.argmax()))
-            agree.append(int(same.max()))
-        rows = batch.take(pa.array(best))
-        yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(agree), rows.column("id"), rows.column("bits")], names=["node", "agree", "id", "bits"])
-
-
-def _with_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            yield batch.select(["node", "block", "id", "team", "lead", "lead_bits"]).append_column("bits", _bits(_matrix(batch.column("values"), np.uint16)))
 
+def _unite(label: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Labels (each the least row of its group) after the groups of each pair of rows are joined."""
+    while True:
+        a, b = label[one], label[other]
+        if (a == b).all():
+            return label
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
 
-_NAMES = ["node", "block", "id", "partner", "score", "known", "partner_known"]
-_PARTNERS = "node bigint, block int, id binary, partner binary, score double, known bigint, partner_known bigint"
-_PAIR = "a binary, b binary"
 
+def _star(ids: pa.Array, label: np.ndarray) -> pa.RecordBatch:
+    """A link from each row to the first of its group."""
+    rows = np.flatnonzero(label != np.arange(len(label)))
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(label[rows])), ids.take(pa.array(rows))], names=["a", "b"])
 
-def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough, by the text (id, text) of each class.
 
-    Each side gets its texts on its own and then meets by pair, so a member of many pairs is no hot key.
+def _look_alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the members of each block whose sketches may belong to texts ``percent`` alike."""
+    least = percent / 100
+    for batch in _whole(batches, ("node", "block")):
+        cuts = _cuts(batch, ("node", "block"))
+        left = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(len(batch))  # rows to the end of the block
+        bits = _matrix(batch.column("bits"), np.uint8)
+        words = np.ascontiguousarray(bits[:, : VALUES // 2]).view(np.uint64)
+        sizes = np.ascontiguousarray(bits[:, VALUES // 2 :]).view(np.uint32)[:, 0].astype(float)
+        drawn = VALUES * -np.expm1(-sizes / VALUES)  # values of small sets repeat each other
+        likeness = least - ERRORS * np.sqrt(max(least * (1 - least), 0.05) / drawn)
+        most = VALUES * 15 / 16 * (1 - likeness)  # differing values; one in 16 is equal by chance
+        label = np.arange(len(batch))
+        a = np.flatnonzero(left > 1)
+        for step in range(1, int(left.max())):
+            a = a[left[a] > step]
+            one = a[label[a] != label[a + step]]
+            other = one + step
+            fit = 100 * np.minimum(sizes[one], sizes[other]) >= percent * np.maximum(sizes[one], sizes[other])
+            one, other = one[fit], other[fit]
+            differ = words[one] ^ words[other]
+            differ |= differ >> np.uint64(2)
+            differ |= differ >> np.uint64(1)
+            count = np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1)
+            hit = count <= np.minimum(most[one], most[other])
+            if hit.any():
+                label = _unite(label, one[hit], other[hit])
+        yield _star(batch.column("id"), label)
+
+
+def _groups(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one of its group: sets are linked if they are ``percent`` alike.
+
+    Every member of a group is compared with all sets that no group has yet.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "a_text", rows=500):
-                sets = [np.split(h, first[1:-1]) for h, first in (distinct_shingles(part.column(c), size) for c in ("a_text", "b_text"))]
-                common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets, strict=True)])
-                union = np.array([len(a) + len(b) for a, b in zip(*sets, strict=True)]) - common
-                yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
-
-    left, right = pairs.join(texts.toDF("a", "a_text"), "a"), pairs.join(texts.toDF("b", "b_text"), "b")
-    return stored(left.join(right, ["a", "b"]).mapInArrow(run, _PAIR))
+    label = np.arange(len(sizes))
+    numbers = np.unique(hashes, return_inverse=True)[1]
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    marked = np.zeros(len(hashes), bool)
+    rest, flat = np.arange(1, len(sizes)), numbers[first[1] :]
+    members = [0]
+    while len(rest):
+        if not members:
+            members, flat, rest = [int(rest[0])], flat[sizes[rest[0]] :], rest[1:]
+            continue
+        row = members.pop()
+        own = numbers[first[row] : first[row + 1]]
+        marked[own] = True
+        n = sizes[rest]
+        common = np.add.reduceat(marked[flat], np.cumsum(n) - n, dtype=np.int64)
+        marked[own] = False
+        hit = 100 * common >= percent * (n + sizes[row] - common)
+        if hit.any():
+            label[rest[hit]] = label[row]
+            members.extend(rest[hit].tolist())
+            flat, rest = flat[np.repeat(~hit, n)], rest[~hit]
+    return label
+
+
+def _alike(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the texts of each cell whose full shingle sets are ``percent`` alike."""
+    for batch in _whole(batches, ("part", "cell")):
+        parts = [distinct_shingles(piece.column("text"), size) for piece in slices(batch, "text", rows=2000)]
+        hashes = np.concatenate([h for h, _ in parts])
+        sizes = np.concatenate([np.diff(first) for _, first in parts])
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = _cuts(batch, ("part", "cell"))
+        label = [at + _groups(hashes[first[at] : first[to]], sizes[at:to], percent) for at, to in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield _star(batch.column("id"), np.concatenate(label))
+
+
+_LINK = "a binary, b binary"
+
+
+def _few(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table, to be broadcast if it is short, and its number of rows."""
+    table = stored(table)
+    n = table.count()
+    return (F.broadcast(table) if n <= MOST_BROADCAST else table), n
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -280,11 +280,45 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _joined(teams: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups (id, component) after new links (a, b): only the groups that these touch are labelled anew."""
-    ends = links.join(teams.toDF("a", "a_team"), "a").join(teams.toDF("b", "b_team"), "b")
-    merged = connected_components(ends.select(F.col("a_team").alias("a"), F.col("b_team").alias("b")).where("a != b")).toDF("component", "whole")
-    return stored(teams.join(merged, "component", "left").select("id", F.coalesce("whole", "component").alias("component")))
+def _loose_groups(classes: DataFrame, percent: int) -> DataFrame:
+    """Groups (id, component) of the classes (id, values) that look alike; classes without any such partner are left out."""
+    active, links = classes.select(F.lit(0).cast("bigint").alias("node"), "id", "values"), []
+    for level in range(LEVELS + 1):
+        members = _branch(active, level)
+        large, n_large = _few(members.groupBy("node").count().where(F.col("count") > BLOCK).select("node", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
+        placed = members.join(large, "node", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("node", "id"), "blocks"), F.lit(0)).cast("int"))
+        by_block = placed.select("node", "block", "id", "bits").repartition("node", "block").sortWithinPartitions("node", "block", "id")
+        links.append(stored(by_block.mapInArrow(partial(_look_alike, percent=percent), _LINK)))
+        if not n_large:
+            break
+        active = members.join(large, "node").select("node", "id").join(classes.select("id", "values"), "id").select("node", "id", "values")
+    return connected_components(reduce(DataFrame.unionByName, links))
+
+
+def _links(documents: DataFrame, loose: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the texts of each loose group whose full shingle sets are ``percent`` alike.
+
+    ``loose`` has the group of each class (id, component), the row of ``documents`` that
+    holds its text (doc_id, text_key) and n_shingles.  A group above ``PART`` is cut into
+    parts at random, and every two parts meet in a cell of their own.
+    """
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+    large, _ = _few(loose.groupBy("component").agg(parts.alias("parts")).where("parts > 1"))
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != F.col("own"))
+    cell = lambda other: F.least("own", other).cast("bigint") * F.col("parts") + F.greatest("own", other)
+    cells = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(F.transform(others, cell))
+    wanted = (
+        loose.join(large, "component", "left").withColumn("own", own)
+        .select("id", "doc_id", "text_key", F.xxhash64("component").alias("part"), F.explode(cells).alias("cell"))
+    )
+    # Stored, so that Spark knows its size: a short list is then broadcast and only the texts on it are moved.
+    wanted = stored(wanted).alias("w")
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").alias("d")
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
+    texts = rows.join(wanted, same_row).select("part", "cell", "id", "text").repartition("part", "cell")
+    once = texts.dropDuplicates(["part", "cell", "id"]).sortWithinPartitions("part", "cell", "id")
+    return stored(once.mapInArrow(partial(_alike, size=size, percent=percent), _LINK))
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -301,63 +335,11 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     sketches = stored(_sketch(documents, size))
     classes = stored(
         sketches.where("n_shingles > 0").groupBy("id")
-        .agg(F.first("values").alias("values"), F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("row"))
-        .select("id", "values", "least_id", "row.*")
+        .agg(F.first("values").alias("values"), F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("row"))
+        .select("id", "values", "n_shingles", "least_id", "row.*")
     )
-
-    def by_block(members: DataFrame) -> DataFrame:
-        return members.repartition("node", "block").sortWithinPartitions("node", "block")
-
-    def partners(members: DataFrame, most: int | None) -> DataFrame:
-        """Likely links among the members (node, block, id, team, bits, lead, lead_bits) of each block."""
-        return by_block(members).mapInArrow(partial(_partners, percent=percent, most=most), _PARTNERS)
-
-    active, named = classes.select(F.lit(0).cast("bigint").alias("node"), "id", "values"), []
-    for level in range(LEVELS + 1):
-        members = _branch(active, level)
-        large = stored(members.groupBy("node").count().where(F.col("count") > BLOCK).select("node", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-        n_large = large.count()
-        few = F.broadcast if n_large <= MOST_BROADCAST else lambda table: table
-        placed = members.join(few(large), "node", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("node", "id"), "blocks"), F.lit(0)).cast("int"))
-        inside = placed.where("blocks is not null").select("node", "block", "id", "bits")
-        # The most central member leads a large node: it links most near copies at once.
-        central = by_block(inside).mapInArrow(_central, "node bigint, agree bigint, id binary, bits binary")
-        leads = stored(central.groupBy("node").agg(F.max(F.struct("agree", "id", "bits")).alias("lead")).select("node", F.col("lead.id").alias("lead"), F.col("lead.bits").alias("lead_bits")))
-        led = placed.drop("blocks").withColumn("team", F.xxhash64("id")).join(few(leads), "node", "left")
-        named.append(stored(partners(led, PARTNERS[0])))
-        if not n_large:
-            break
-        active = inside.select("node", "id").join(classes.select("id", "values"), "id").select("node", "id", "values")
-
-    likely = stored(reduce(DataFrame.unionByName, named))
-    # Stored, so that Spark knows its size: a short list is then broadcast and only the texts on it are moved.
-    wanted = stored(likely.select("id").union(likely.select("partner")).distinct().join(classes, "id").select("id", "doc_id", "text_key")).alias("w")
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").alias("d")
-    same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
-    texts = stored(rows.join(wanted, same_row).select("w.id", "text").dropDuplicates(["id"]))
-
-    best = F.max(F.struct("score", "partner_known", "partner"))
-    pairs = likely.groupBy("id").agg(best.alias("best")).select(F.col("best.partner").alias("a"), F.col("id").alias("b"))
-    teams, tested = texts.select("id", F.col("id").alias("component")), None
-    for most in (*PARTNERS[1:], None):
-        # A pair named from both sides is confirmed once.
-        once = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min(F.struct("a", "b")).alias("pair"))
-        if tested is not None:
-            once = once.join(tested, ["low", "high"], "leftanti")
-        once = stored(once)
-        tested = once.select("low", "high") if tested is None else tested.unionByName(once.select("low", "high"))
-        teams = _joined(teams, _confirm(once.select("pair.*"), texts, size, percent))
-        # Blocks whose likely links are not all in one group by now are compared again.
-        hashed = teams.select("id", F.xxhash64("component").alias("team"))
-        members = likely.select("node", "block", "id").distinct().join(hashed, "id")
-        split = members.groupBy("node", "block").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low != high").select("node", "block")
-        apart = stored(likely.join(hashed, "id").join(hashed.toDF("partner", "partner_team"), "partner").where("team != partner_team").select("partner", "id", "score", "partner_known"))
-        split = stored(split)
-        if split.isEmpty() and apart.isEmpty():
-            break
-        again = members.join(split, ["node", "block"]).join(classes.select("id", "values"), "id").select("node", "block", "id", "team", "values", *(F.lit(None).cast("binary").alias(c) for c in ("lead", "lead_bits")))
-        further = partners(again.mapInArrow(_with_bits, "node bigint, block int, id binary, team bigint, lead binary, lead_bits binary, bits binary"), most)
-        pairs = further.select(F.col("partner").alias("a"), F.col("id").alias("b")).union(apart.select("partner", "id") if most is None else apart.groupBy("id").agg(best.alias("best")).select("best.partner", "id"))
+    loose = _loose_groups(classes, percent).join(classes.select("id", "n_shingles", "doc_id", "text_key"), "id")
+    teams = connected_components(_links(documents, stored(loose), size, percent))
 
     grouped = classes.select("id", "least_id").join(teams, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -125,6 +125,28 @@ def test_groups_beyond_one_block_are_led_by_their_centre(spark):
     assert {(r.component_id, r["count"]) for r in found.groupBy("component_id").count().collect()} == {(0, len(copies)), (10_000, 2)}
 
 
+def test_groups_of_many_borderline_copies_are_exact_without_listing_all_pairs(spark, monkeypatch):
+    rng, base = random.Random(11), prose(10, 100).split()
+    rows = []
+    for i in range(300):
+        words = list(base)
+        for _ in range(1 + i % 4):
+            words[rng.randrange(100)] = f"new{rng.random()}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(96)} for _, t in rows]
+    group = list(range(300))
+    for i in range(300):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    sizes, stored = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda table: sizes.append((made := stored(table)).count()) or made)
+    monkeypatch.setattr(near_duplicates, "PART", 80)  # so that the group is cut into parts
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert max(sizes) <= near_duplicates.ROOTS * len(rows)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(bytes([i]), bytes([i + 1])) for i in range(40)], "a binary, b binary")
     assert {bytes(r.component) for r in near_duplicates.connected_components(links).collect()} == {b"\x00"}
