@@ -142,31 +142,32 @@ def _probability(candidates: DataFrame, trees: GBTClassificationModel) -> DataFr
     return trees.transform(vectors).withColumn("probability", vector_to_array("probability")[1])
 
 
-def train(candidates: DataFrame, sample_size: int = 20_000, precision: float = 0.99) -> CandidateModel:
-    """Fit the trees on about ``sample_size`` different matches of the base patterns, told apart by their checks.
-
-    Valid and failing matches of each kind are drawn separately, so that many of
-    one sort do not crowd out another.  The threshold is the least probability, in
-    steps of a hundredth, from which the share of valid matches in a held-out
-    quarter reaches ``precision``.  The trees judge no kind with fewer than 20 valid
-    or 20 failing matches, and none at all if they do not reach ``precision``.
+def train(candidates: DataFrame, precision: float = 0.99) -> CandidateModel:
+    """Fit the trees on all different matches of the base patterns, told apart by their checks.
+
+    Matches with equal features are counted together, so the trees learn from a short
+    table of weighted rows whatever the number of texts.  The threshold is the least
+    probability, in steps of a hundredth, from which the share of valid matches in a
+    held-out quarter reaches ``precision``.  The trees judge no kind with fewer than 20
+    valid or 20 failing matches, and none at all if they do not reach ``precision``.
     """
-    base = candidates.where("base").select("kind", "value", "before", "valid", F.xxhash64("value", "before").alias("key"))
-    share = F.lit(0.0)
-    for sort in base.groupBy("kind", "valid").agg(F.approx_count_distinct("key").alias("n")).collect():
-        drawn = min(1.0, sample_size / (2 * len(KINDS) * sort["n"]))
-        share = F.when((F.col("kind") == sort["kind"]) & (F.col("valid") == sort["valid"]), drawn).otherwise(share)
-    rows = base.where(F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53 < share).distinct().checkpoint()
-    counts = {(r["kind"], r["valid"]): r["count"] for r in rows.groupBy("kind", "valid").count().collect()}
+    base = candidates.where("base").withColumn("key", F.xxhash64("value", "before"))
+    rows = (
+        _with_features(base).groupBy("kind", "valid", (F.col("key") % 4 == 0).alias("held_out"), *FEATURES)
+        .agg(F.count_distinct("key").cast("double").alias("weight")).checkpoint()
+    )
+    counts = {(r["kind"], r["valid"]): r["n"] for r in rows.groupBy("kind", "valid").agg(F.sum("weight").alias("n")).collect()}
     kinds = tuple(kind for kind in KINDS if min(counts.get((kind, True), 0), counts.get((kind, False), 0)) >= 20)
     if not kinds:
         return CandidateModel(None, 1.0, ())
-    rows = rows.where(F.col("kind").isin(*kinds))
-    labelled = rows.withColumn("label", F.col("valid").cast("double"))
-    fitted = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_with_features(labelled.where("key % 4 != 0")))
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(fitted)
-    held_out = _probability(labelled.where("key % 4 = 0"), trees)
-    steps = held_out.groupBy(F.floor(F.col("probability") * 100).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
+    labelled = rows.where(F.col("kind").isin(*kinds)).withColumn("label", F.col("valid").cast("double"))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7, weightCol="weight").fit(vectors.where("not held_out"))
+    held_out = trees.transform(vectors.where("held_out")).withColumn("probability", vector_to_array("probability")[1])
+    steps = (
+        held_out.groupBy(F.floor(F.col("probability") * 100).alias("step"))
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).collect()
+    )
     right = total = 0
     threshold = None
     for step in sorted(steps, key=lambda r: -r["step"]):

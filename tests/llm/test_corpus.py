@@ -277,6 +277,18 @@ def test_wider_candidates_are_found_whatever_else_the_table_holds(spark):
             ("phone", "(555) 010-9999"), ("email", "ann [at] host [dot] org"), ("card", "4111.1111.1111.1111")]
 
 
+def test_candidates_are_judged_by_all_matches(spark, monkeypatch):
+    # All numbers are made up: 30,000 valid and 30,000 failing ones.
+    weights, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: weights.append(rows.agg(F.sum("weight")).first()[0]) or fit(self, rows))
+    number = F.concat(F.lit("+1 555 "), F.lpad(F.col("id").cast("string"), 5, "0"), F.when(F.col("id") % 2 == 0, "77").otherwise(""))
+    candidates = spark.range(60_000).select(
+        F.lit("phone").alias("kind"), number.alias("value"), F.lit("call ").alias("before"), F.lit(True).alias("base"), (F.col("id") % 2 == 0).alias("valid"))
+    model = personal_data.train(candidates)
+    assert weights == [candidates.where(F.xxhash64("value", "before") % 4 != 0).count()]
+    assert model.kinds == ("phone",)
+
+
 def test_toxicity_is_learnt_and_neutral_mentions_are_not(spark, nothing):
     rng = random.Random(9)
     rows = []  # made-up texts; "blorf" stands for an insult, and insults often name a group
