@@ -8,12 +8,15 @@ change of score, so that a neutral mention of a group does not count as toxic.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,22 +66,13 @@ def _swaps() -> dict[int, np.ndarray]:
     return out
 
 
-def fit(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, fairness: float = 10.0, l2: float = 2e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray, float]:
-    """Weights of the telling buckets and an intercept, from (text, bucket) pairs and a 0/1 label for each text.
+def _intercept(share: float) -> float:
+    return float(np.log(share / (1 - share)))
 
-    Buckets are kept if their share of texts differs between the labels by more
-    than chance allows among so many buckets (chi-squared above 30).
-    """
-    n, positive = len(labels), labels.sum()
-    if not 0 < positive < n:  # one label only: its share, smoothed, is all there is to learn
-        share = (positive + 0.1) / (n + 10)
-        return np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share)))
-    every = np.bincount(buckets, minlength=BUCKETS).astype(float)
-    toxic = np.bincount(buckets, weights=labels[rows], minlength=BUCKETS)
-    share = positive / n
-    chi = np.where(every >= 5, (toxic - every * share) ** 2 / np.maximum(every * share * (1 - share) * (1 - every / n), 1e-9), 0)
-    swaps = _swaps()
-    kept = np.union1d(np.flatnonzero(chi > 30), np.fromiter(swaps, np.int64))
+
+def fit(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, kept: np.ndarray, share: float, fairness: float = 10.0, l2: float = 2e-4, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Weights of the ``kept`` buckets and an intercept, from (text, bucket) pairs and a 0/1 label for each text; ``share`` of all texts are toxic."""
+    n, swaps = len(labels), _swaps()
     place = np.full(BUCKETS, -1)
     place[kept] = np.arange(len(kept))
     own = place[buckets] >= 0
@@ -90,7 +84,7 @@ def fit(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, fairness: flo
     changes += [(row, int(place[x]), 1.0) for row, column, _ in list(changes) for x in swaps[int(kept[column])]]
     dr, dc, dv = (np.array(x) for x in zip(*changes, strict=True)) if changes else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
-    w, intercept = np.zeros(len(kept)), float(np.log(share / (1 - share)))
+    w, intercept = np.zeros(len(kept)), _intercept(share)
     mean, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     for step in range(1, steps + 1):
         logit = intercept + np.bincount(r, weights=w[c], minlength=n)
@@ -105,7 +99,7 @@ def fit(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, fairness: flo
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         w, intercept = w - move[:-1], intercept - move[-1]
-    return kept, w, float(intercept)
+    return w, float(intercept)
 
 
 @dataclass(frozen=True)
@@ -123,46 +117,73 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -40, 40)))
 
 
-def _gather_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a task each bucket stands, and in how many toxic ones."""
+    every, toxic = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
     for batch in batches:
         for part in slices(batch, "text"):
             rows, buckets = features(part.column("text"))
-            first = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(first), pa.array(buckets.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), lists], names=["toxic", "buckets"])
+            np.add.at(every, buckets, 1)
+            np.add.at(toxic, buckets, part.column("toxic").to_numpy()[rows])
+    found = np.flatnonzero(every)
+    for at in range(0, len(found), 100_000):
+        some = found[at : at + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(every[some].astype(np.int64)), pa.array(toxic[some].astype(np.int64))], names=["bucket", "every", "toxic"])
 
 
-def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(batches, pa.schema([("toxic", pa.int32()), ("buckets", pa.list_(pa.int32()))])).combine_chunks()
-    lists = table.column("buckets")
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(lists).to_numpy())
-    buckets, weights, intercept = fit(rows, pc.list_flatten(lists).to_numpy(), table.column("toxic").to_numpy().astype(float))
-    yield pa.RecordBatch.from_pydict({"bucket": np.append(buckets, -1), "weight": np.append(weights, intercept)})
+def _keep_features(batches: Iterator[pa.RecordBatch], kept: np.ndarray) -> Iterator[pa.RecordBatch]:
+    known = np.zeros(BUCKETS, bool)
+    known[kept] = True
+    for batch in batches:
+        for part in slices(batch, "text"):
+            rows, buckets = features(part.column("text"), known)
+            first = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(first), pa.array(buckets.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column("part"), part.column("doc_id").cast(pa.string()), part.column("toxic"), lists], names=["part", "doc_id", "toxic", "buckets"])
 
 
-def train(documents: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, part_size: int = 20_000) -> ToxicityModel:
     """Fit the classifier on ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1).
 
-    At most ``sample_size`` labelled ids take part, chosen by a hash of the id,
-    so one task holds the sample at any corpus size.  Rows without id or label
-    are left out; an id labelled twice is toxic if either label says so; of
-    documents with one id the longest text counts.  Without labels of both
+    All labelled documents take part.  Buckets are kept if their share of texts differs
+    between the labels by more than chance allows among so many buckets (chi-squared
+    above 30).  Labels above ``part_size`` are dealt into parts of about that size; each is
+    fitted in a task of its own, and the weights are the means over all parts.
+    Rows without id or label are left out; an id labelled twice is toxic if either label
+    says so; of documents with one id the longest text counts.  Without labels of both
     kinds every text gets the same score, near 0 if none is toxic.
     """
-    sample = (
-        labels.where("doc_id is not null and toxic is not null")
-        .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id")).limit(sample_size)
-    )
+    labelled = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts = (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(sample), "doc_id")  # at most sample_size short rows
+        .join(labelled, "doc_id")
         .groupBy("doc_id").agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text"), F.max("toxic").alias("toxic"))
+        .persist(StorageLevel.DISK_ONLY)
     )
-    features_of = texts.select("text", "toxic").mapInArrow(_gather_features, "toxic int, buckets array<int>")
-    fitted = features_of.repartition(1).mapInArrow(_fit_sample, "bucket bigint, weight double").toPandas().sort_values("bucket")
-    if fitted.empty:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(fit(*[np.zeros(0, np.int64)] * 2, np.zeros(0))[2]))
+    try:
+        n, positive = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+        if not 0 < positive < n:  # one label only: its share, smoothed, is all there is to learn
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _intercept((positive + 0.1) / (n + 10)))
+        share = positive / n
+        counted = texts.select("text", "toxic").mapInArrow(_count_features, "bucket bigint, every bigint, toxic bigint")
+        sums = counted.groupBy("bucket").agg(F.sum("every").cast("double").alias("every"), F.sum("toxic").alias("toxic")).where("every >= 5")
+        expected = F.col("every") * share * (1 - share) * (1 - F.col("every") / n)
+        telling = sums.where(F.pow(F.col("toxic") - F.col("every") * share, 2) / F.greatest(expected, F.lit(1e-9)) > 30).select("bucket").toPandas().bucket
+        kept = np.union1d(telling.to_numpy(np.int64), np.fromiter(_swaps(), np.int64))
+
+        def fit_part(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("doc_id")
+            counts = rows.buckets.map(len).to_numpy()
+            weights, intercept = fit(np.repeat(np.arange(len(rows)), counts), np.concatenate(rows.buckets.to_list()).astype(np.int64), rows.toxic.to_numpy(float), kept, share)
+            return pd.DataFrame({"bucket": np.append(kept, -1), "weight": np.append(weights, intercept)})
+
+        parts = math.ceil(n / part_size)
+        dealt = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+        short = dealt.mapInArrow(partial(_keep_features, kept=kept), "part int, doc_id string, toxic int, buckets array<int>")
+        means = short.groupBy("part").applyInPandas(fit_part, "bucket bigint, weight double").groupBy("bucket").agg(F.avg("weight").alias("weight"))
+        fitted = means.toPandas().sort_values("bucket")
+    finally:
+        texts.unpersist()
     return ToxicityModel(fitted.bucket.to_numpy()[1:], fitted.weight.to_numpy()[1:], float(fitted.weight.iloc[0]))
 
 

@@ -289,6 +289,16 @@ def test_candidates_are_judged_by_all_matches(spark, monkeypatch):
     assert model.kinds == ("phone",)
 
 
+def test_toxicity_is_learnt_from_all_labels(spark):
+    # Made-up texts; "blorf" stands for an insult.
+    rows = [(i, f"plain words {'blorf' if i % 2 else 'table'} here", i % 2) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    whole = toxicity.train(df, df.select("doc_id", "toxic"))
+    parts = toxicity.train(df, df.select("doc_id", "toxic"), part_size=500)
+    assert set(parts.buckets) == set(whole.buckets)
+    assert abs(parts.weights - whole.weights).max() < 0.2
+
+
 def test_toxicity_is_learnt_and_neutral_mentions_are_not(spark, nothing):
     rng = random.Random(9)
     rows = []  # made-up texts; "blorf" stands for an insult, and insults often name a group
