@@ -153,6 +153,20 @@ def test_late_rows_and_open_windows(spark):
     assert "#late" not in tags and "#z" not in tags
 
 
+def test_large_batches_are_stored_by_more_tasks_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "TASK_BYTES", 100_000)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, start, start, i, "made-up post " * 20) for i in range(10_000)]
+    spark.createDataFrame(rows, streams.POST_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each part were large
+    try:
+        stored = streams.ingest_posts(spark, str(tmp_path / "landing"), str(tmp_path / "work"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stored.count() == len(rows)
+    assert len(stored.inputFiles()) > 30
+
+
 def test_late_copies_restarts_and_a_declared_end(spark):
     # Made-up feed: the later copy of a post comes first in its file, and another copy comes 11 hours later.
     base = dt.datetime(2024, 1, 1)
