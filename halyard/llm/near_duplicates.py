@@ -210,32 +210,54 @@ def _look_alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         yield _star(batch.column("id"), label)
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes from each start on, as many as its size says, one run after another."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def _groups(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first one of its group: sets are linked if they are ``percent`` alike.
 
-    Every member of a group is compared with all sets that no group has yet.
+    With every set sorted from rare to frequent hashes, two such sets share one of the
+    first: those that a set could miss in the other, and one more.  So each member of a
+    group is compared only with sets that have no group yet and share such a hash.
     """
-    label = np.arange(len(sizes))
-    numbers = np.unique(hashes, return_inverse=True)[1]
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(len(hashes), bool)
-    rest, flat = np.arange(1, len(sizes)), numbers[first[1] :]
-    members = [0]
-    while len(rest):
-        if not members:
-            members, flat, rest = [int(rest[0])], flat[sizes[rest[0]] :], rest[1:]
-            continue
-        row = members.pop()
-        own = numbers[first[row] : first[row + 1]]
-        marked[own] = True
-        n = sizes[rest]
-        common = np.add.reduceat(marked[flat], np.cumsum(n) - n, dtype=np.int64)
-        marked[own] = False
-        hit = 100 * common >= percent * (n + sizes[row] - common)
-        if hit.any():
-            label[rest[hit]] = label[row]
-            members.extend(rest[hit].tolist())
-            flat, rest = flat[np.repeat(~hit, n)], rest[~hit]
+    label, first = np.arange(len(sizes)), np.concatenate([[0], np.cumsum(sizes)])
+    _, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    rows = np.repeat(label, sizes)
+    order = np.lexsort((numbers, counts[numbers], rows))
+    n_rare = sizes + percent * sizes // -100 + 1
+    at = order[_runs(first[:-1], n_rare)]
+    rare, first_rare = numbers[at], np.concatenate([[0], np.cumsum(n_rare)])
+    holders = rows[at][np.argsort(rare, kind="stable")]
+    n_holders = np.bincount(rare, minlength=len(counts))
+    first_holder = np.cumsum(n_holders) - n_holders
+
+    free, n_free = np.ones(len(sizes), bool), len(hashes)  # sets without a group, and all their hashes
+    marked = np.zeros(len(counts), bool)
+    for seed in range(len(sizes)):
+        members = [seed] if free[seed] else []
+        n_free -= int(sizes[members].sum())
+        free[members] = False
+        while members and n_free:
+            row = members.pop()
+            keys = rare[first_rare[row] : first_rare[row + 1]]
+            if n_holders[keys].sum() < n_free:
+                found = holders[_runs(first_holder[keys], n_holders[keys])]
+                others = np.unique(found[free[found]])
+            else:
+                others = np.flatnonzero(free)
+            others = others[100 * np.minimum(sizes[others], sizes[row]) >= percent * np.maximum(sizes[others], sizes[row])]
+            if not len(others):
+                continue
+            own, n = numbers[first[row] : first[row + 1]], sizes[others]
+            marked[own] = True
+            common = np.add.reduceat(marked[numbers[_runs(first[others], n)]], np.cumsum(n) - n, dtype=np.int64)
+            marked[own] = False
+            hit = others[100 * common >= percent * (n + sizes[row] - common)]
+            label[hit], free[hit] = seed, False
+            n_free -= int(sizes[hit].sum())
+            members.extend(hit.tolist())
     return label
 
 

@@ -8,6 +8,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,17 @@ def test_groups_of_many_borderline_copies_are_exact_without_listing_all_pairs(sp
     assert max(sizes) <= near_duplicates.ROOTS * len(rows)
 
 
+def test_sets_that_share_only_frequent_shingles_are_hardly_compared(monkeypatch):
+    rng, looked_up, runs = np.random.default_rng(4), [], near_duplicates._runs
+    monkeypatch.setattr(near_duplicates, "_runs", lambda starts, sizes: looked_up.append(int(sizes.sum())) or runs(starts, sizes))
+    frame = np.arange(60, dtype=np.uint64)  # in every set, but two sets need 75 % in common
+    sets = [np.append(frame, rng.integers(100, 2**60, 40).astype(np.uint64)) for _ in range(500)]
+    sets += [np.append(s[:-3], rng.integers(100, 2**60, 3).astype(np.uint64)) for s in sets]
+    label = near_duplicates._groups(np.concatenate(sets), np.full(1000, 100), 75)
+    assert label.tolist() == [*range(500), *range(500)]
+    assert sum(looked_up) < 10 * 1000 * 100  # comparing all with all looks up 25 million
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(bytes([i]), bytes([i + 1])) for i in range(40)], "a binary, b binary")
     assert {bytes(r.component) for r in near_duplicates.connected_components(links).collect()} == {b"\x00"}
