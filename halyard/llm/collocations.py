@@ -31,7 +31,8 @@ from halyard.llm.words import Words, hash_ranges, mix, slices, split_words
 from halyard.sources.tables import work_root
 
 LONGEST = 4
-SLICE_BYTES = 4 << 20
+#: Text that a task takes at once; what is derived from it needs about 50 times as much memory.
+SLICE_BYTES = 2 << 20
 #: Bits that mark the frequent pairs: 32 MB, whatever the size of the corpus.
 MARKS = 1 << 28
 _BREAKS = np.zeros(256, bool)
@@ -49,7 +50,7 @@ def _positions(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np
     """The words of some texts, the number of each word's text, whether the next word follows in the same piece, and a hash of both."""
     words = split_words(batch.column("text"), lower=True, separator=_SEPARATORS)
     row = np.repeat(np.arange(len(batch)), words.counts)
-    piece = np.cumsum(_BREAKS[words.data])[words.starts] + row
+    piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.starts] + row
     follows = np.append(piece[1:] == piece[:-1], False)[: len(row)]
     names = [x.encode() for x in batch.column("lang").to_pylist()]
     ends = np.cumsum([len(x) for x in names]).astype(np.int64)

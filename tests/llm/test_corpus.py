@@ -6,13 +6,15 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halyard.llm import bpe, decontamination, fingerprints, html, near_duplicates, personal_data, repeated_phrases, sharding, suffixes, toxicity
+from halyard.llm import bpe, collocations, decontamination, fingerprints, html, near_duplicates, personal_data, repeated_phrases, sharding, suffixes, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -345,3 +347,14 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     drawn = spark.range(40_000).select(sharding.hypergeometric(total, marked, taken, (F.col("id") + 0.5) / 40_000).alias("x"))
     mean, variance = drawn.agg(F.avg("x"), F.var_pop("x")).first()
     assert abs(mean - 4) < 0.01 and abs(variance - 10 * 0.4 * 0.6 * 20 / 29) < 0.01
+
+
+def test_phrases_of_large_partitions_are_counted_in_little_memory():
+    texts = pa.record_batch({"text": ["a few plain words, and more " * 40] * 8000, "lang": ["en"] * 8000})
+    tracemalloc.start()
+    try:
+        for part in collocations._large_slices(iter([texts])):
+            collocations.count_pairs(part)
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
