@@ -23,15 +23,14 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
 
     Copies received at the same instant are ordered so that one with text
     wins over one without, then by text, so the choice never depends on
-    input order.  A grouped ``min_by`` combines partially before the shuffle
-    on post id.
+    input order.  A grouped ``min`` combines partially before the shuffle
+    on post id, and moves each text once.
     """
-    payload = F.struct(*[F.col(c) for c in POST_COLUMNS])
-    order = F.struct("received_at", F.col("text").isNull(), "text", "ts", "user_id")
+    copy = F.struct("received_at", F.col("text").isNull().alias("no_text"), "text", "ts", "user_id")
     return (
         posts.groupBy("post_id")
-        .agg(F.min_by(payload, order).alias("p"))
-        .select(*[F.col(f"p.{c}").alias(c) for c in POST_COLUMNS])
+        .agg(F.min(copy).alias("p"))
+        .select("post_id", *[F.col(f"p.{c}").alias(c) for c in POST_COLUMNS[1:]])
     )
 
 

@@ -167,6 +167,22 @@ def test_large_batches_are_stored_by_more_tasks_however_well_they_compress(spark
     assert len(stored.inputFiles()) > 30
 
 
+def test_large_tasks_that_store_posts_are_not_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "TASK_BYTES", 2 << 20)
+    noise = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(8)])  # made-up text that hardly compresses
+    rows = spark.range(20_000).select(
+        F.col("id").alias("post_id"), F.timestamp_seconds("id").alias("ts"), F.timestamp_seconds("id").alias("received_at"),
+        F.col("id").alias("user_id"), noise.alias("text"))
+    rows.write.parquet(str(tmp_path / "landing"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")  # as if there were few cores
+    try:
+        stored = streams.ingest_posts(spark, str(tmp_path / "landing"), str(tmp_path / "work"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+    assert stored.count() == 20_000
+    assert len(stored.inputFiles()) >= 8
+
+
 def test_late_copies_restarts_and_a_declared_end(spark):
     # Made-up feed: the later copy of a post comes first in its file, and another copy comes 11 hours later.
     base = dt.datetime(2024, 1, 1)
