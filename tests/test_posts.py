@@ -183,6 +183,38 @@ def test_large_tasks_that_store_posts_are_not_merged(spark, tmp_path, monkeypatc
     assert len(stored.inputFiles()) >= 8
 
 
+def test_a_batch_is_stored_in_no_more_files_than_window_jobs_take_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "TASK_BYTES", 1000)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, start, start, i, "made-up post") for i in range(10_000)]
+    spark.createDataFrame(rows, streams.POST_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each part were large
+    try:
+        stored = streams.ingest_posts(spark, str(tmp_path / "landing"), str(tmp_path / "work"), files_per_batch=20)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stored.count() == len(rows)
+    assert len(stored.inputFiles()) == 20
+
+
+def test_many_waiting_posts_get_more_state_partitions_which_a_restart_keeps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_POSTS", 100)
+    landing, work = tmp_path / "landing", tmp_path / "work"
+
+    def deliver(first):
+        ids = spark.range(first, first + 1000)
+        times = F.timestamp_seconds(F.col("id") % 50)
+        ids.select(F.col("id").alias("post_id"), times.alias("ts"), times.alias("received_at"), F.col("id").alias("user_id"),
+                   F.lit("made-up #tag").alias("text")).write.mode("append").parquet(str(landing))
+
+    deliver(0)
+    streams.hashtag_counts(spark, str(landing), str(work), "10 seconds")
+    deliver(1000)
+    counts = streams.hashtag_counts(spark, str(landing), str(work), "10 seconds", close=True)
+    assert len([p for p in (work / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]) == 10
+    assert counts.agg(F.sum("n")).first()[0] == 2 * 2000
+
+
 def test_late_copies_restarts_and_a_declared_end(spark):
     # Made-up feed: the later copy of a post comes first in its file, and another copy comes 11 hours later.
     base = dt.datetime(2024, 1, 1)
