trending_hashtags_arrival and other window streams: read each state row once

Symptom: Counting tags in windows cost far more CPU time than reading and shuffling the posts.
Evidence: With 1.2 million posts, updating and emptying the window state took 109 of 158 CPU seconds. RocksDB looked up every key a second time when it was written or removed, only to report the number of state rows.
Fix: Streams no longer track the number of state rows, which Spark then reports as 0. Windows and counts are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2726 -> 1938 s, shuffle 4.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 14.12 -> 14.12 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 12712 -> 9324 s, shuffle 23.97 -> 23.86 GB, spill 7.13 -> 7.72 GB, read 83.52 -> 83.52 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 1007 -> 919 MB; with hot keys, at 1 GB of input CPU 2950 -> 2190 s, shuffle 4.19 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 13.99 -> 13.99 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -56,6 +56,8 @@ END_MARKER = "_end_of_input"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# RocksDB looks up every key once more when it is written or removed, only to report the number of rows.
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 # Keeps operator state in RocksDB on local disk instead of on the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -65,12 +67,13 @@ def start_with_partitions(
 ):
     """Start a streaming query with ``partitions`` state partitions and the given state store.
 
-    Both settings are fixed in the query's checkpoint at its first start.  The
-    query keeps its own copy of the session settings, so the session's values
-    are restored right after the start.
+    Both are fixed in the query's checkpoint at its first start.  The query does
+    not count the rows of its state, which would double the reads.  It keeps its
+    own copy of the session settings, so the session's values are restored right
+    after the start.
     """
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    settings = {_SHUFFLE_PARTITIONS: str(n), _STATE_PROVIDER: state_store}
+    settings = {_SHUFFLE_PARTITIONS: str(n), _STATE_PROVIDER: state_store, _COUNT_STATE_ROWS: "false"}
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)

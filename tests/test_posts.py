@@ -215,6 +215,20 @@ def test_many_waiting_posts_get_more_state_partitions_which_a_restart_keeps(spar
     assert counts.agg(F.sum("n")).first()[0] == 2 * 2000
 
 
+def test_state_rows_are_read_once_when_they_change(spark, tmp_path):
+    # Made-up posts with 500 tags in one window.
+    tags = spark.range(2000).select(F.timestamp_seconds(F.lit(1)).alias("ts"), F.concat(F.lit("#"), F.col("id") % 500).alias("tag"))
+    tags.write.parquet(str(tmp_path / "tags"))
+    stream = spark.readStream.schema(tags.schema).parquet(str(tmp_path / "tags")).withWatermark("ts", "1 hour")
+    writer = (po.window_counts(stream, "5 seconds").writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+              .format("noop").trigger(availableNow=True))
+    query = streams.start_with_partitions(spark, writer, 2)
+    query.awaitTermination()
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numRowsUpdated"] == 500
+    assert state["customMetrics"]["rocksdbGetCount"] == 500
+
+
 def test_late_copies_restarts_and_a_declared_end(spark):
     # Made-up feed: the later copy of a post comes first in its file, and another copy comes 11 hours later.
     base = dt.datetime(2024, 1, 1)
