@@ -229,6 +229,23 @@ def test_state_rows_are_read_once_when_they_change(spark, tmp_path):
     assert state["customMetrics"]["rocksdbGetCount"] == 500
 
 
+@pytest.mark.parametrize("files_per_batch,batches", [(1000, 2), (1, None)])
+def test_the_end_of_the_input_is_declared_with_the_last_posts(spark, tmp_path, files_per_batch, batches):
+    # Made-up feed of ten hours; its oldest posts come last, one has no text and one comes twice.
+    start = dt.datetime(2024, 1, 1)
+    for i, hours in enumerate([(9, 10), (5, 6), (0, 1)]):
+        rows = [(h, start + dt.timedelta(hours=h), start + dt.timedelta(hours=12, minutes=i), 1, f"#a #{h}") for h in hours]
+        rows += [(20 + i, start, start + dt.timedelta(hours=12), 1, None), (9, start, start + dt.timedelta(hours=13), 1, "#again")]
+        spark.createDataFrame(rows, streams.POST_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"landing/{i}"))
+    job = streams.PostStreamJob(spark, str(tmp_path / "landing/*"), str(tmp_path / "job"), streams.hashtag_counts_stream("5 seconds"),
+                                per_batch=po.distinct_tags, files_per_batch=files_per_batch, lateness="12 hours")
+    job.run_available(close=True)
+    got = sorted((r.window_start.hour, r.distinct_tags, r.occurrences) for r in job.result(streams.DISTINCT_SCHEMA).collect())
+    assert got == [(h, 2, 2) for h in (0, 1, 5, 6, 9, 10)]
+    if batches:
+        assert len([*(tmp_path / "job/output").glob("batch=*")]) == batches
+
+
 def test_late_copies_restarts_and_a_declared_end(spark):
     # Made-up feed: the later copy of a post comes first in its file, and another copy comes 11 hours later.
     base = dt.datetime(2024, 1, 1)
