post_sentiment_stream: score only the posts that mention the keyword

Symptom: Every arriving post was scored, though only posts with the keyword are returned, and every text was shuffled twice.
Evidence: With 1.2 million posts, joining the scores back moved 120 MB of texts again, after 110 MB to find repeated posts, and unique posts were worked out twice. On small inputs Spark can broadcast the scores instead, so the second shuffle starts only as data grows.
Fix: Unique posts are stored first. Those with the keyword are then streamed from that table, scored and added to a table of their own, with tasks sized by the stored posts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1119 -> 644 s, shuffle 3.38 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 15.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4736 -> 2645 s, shuffle 20.56 -> 14.11 GB, spill 0.00 -> 0.00 GB, read 84.07 -> 89.79 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 981 -> 734 s, shuffle 3.38 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 14.08 -> 15.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -298,12 +298,42 @@ def sentiment_windows(
 def keyword_sentiment(
     spark: SparkSession, landing: str, work_dir: str, lexicon: DataFrame, word: str = "india"
 ) -> DataFrame:
-    """Sentiment of every post mentioning ``word``, stored as posts arrive, however late."""
-    def prepare(posts: DataFrame) -> DataFrame:
-        return po.score_sentiment(posts.withColumn("mentioned", tx.mentions_word(F.col("text"), word)), lexicon)
+    """Sentiment of every post mentioning ``word``, stored as posts arrive, however late.
 
-    scored = ingest_posts(spark, landing, work_dir, prepare=prepare)
-    return scored.where("mentioned").select(*SENTIMENT_ROW_SCHEMA.fieldNames())
+    Only posts with the word are scored: they are streamed from the table of unique
+    posts and added to a table of their own.
+    """
+    posts = ingest_posts(spark, landing, work_dir, prepare=lambda new: new.withColumn("mentioned", tx.mentions_word(F.col("text"), word)))
+    labelled = posixpath.join(work_dir, "labelled")
+    columns = SENTIMENT_ROW_SCHEMA.fieldNames()
+    files = len(posts.inputFiles())
+    if not files:  # no file has arrived yet
+        return spark.createDataFrame([], SENTIMENT_ROW_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _deal_to_tasks(batch, min(files, FILES_PER_BATCH))  # a stored file holds the posts of one task
+        scored = po.score_sentiment(batch, lexicon).select(*columns)
+        scored.write.mode("overwrite").parquet(posixpath.join(labelled, "output", f"batch={batch_id}"))
+
+    writer = (
+        spark.readStream.schema(posts.schema)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .parquet(posixpath.join(work_dir, "output", "batch=*"))
+        .where("mentioned")
+        .select("post_id", "ts", "text")
+        .writeStream.option("checkpointLocation", posixpath.join(labelled, "checkpoint"))
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+    )
+    start_with_partitions(spark, writer, None).awaitTermination()
+    return spark.read.schema(SENTIMENT_ROW_SCHEMA).parquet(posixpath.join(labelled, "output")).select(*columns)
+
+
+def _deal_to_tasks(batch: DataFrame, tasks: int) -> None:
+    """Let shuffles of a micro-batch without state go to ``tasks`` tasks, or one per core if that is more."""
+    session = batch.sparkSession
+    session.conf.set(_SHUFFLE_PARTITIONS, str(max(session.sparkContext.defaultParallelism, tasks)))
+    session.conf.set(_MERGED_BYTES, str(TASK_BYTES))  # else Spark merges tasks of this size again
 
 
 def ingest_posts(
@@ -331,9 +361,7 @@ def ingest_posts(
         # Files of similar posts are compressed to a small part of what a shuffle moves, so posts are measured.
         size = batch.agg(F.sum(F.lit(64) + F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
         # Each task writes a file; window jobs must get all files of a batch at once, for their posts are in no order of time.
-        tasks = max(spark.sparkContext.defaultParallelism, min(math.ceil(size / TASK_BYTES), files_per_batch))
-        batch.sparkSession.conf.set(_SHUFFLE_PARTITIONS, str(tasks))
-        batch.sparkSession.conf.set(_MERGED_BYTES, str(TASK_BYTES))  # else Spark merges tasks of this size again
+        _deal_to_tasks(batch, min(math.ceil(size / TASK_BYTES), files_per_batch))
         fresh = po.dedupe_posts(batch)
         stored = read_stored(spark, table)
         if stored is not None:

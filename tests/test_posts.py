@@ -246,6 +246,25 @@ def test_the_end_of_the_input_is_declared_with_the_last_posts(spark, tmp_path, f
         assert len([*(tmp_path / "job/output").glob("batch=*")]) == batches
 
 
+def test_only_posts_with_the_keyword_are_scored(spark, tmp_path, monkeypatch):
+    # Made-up posts: one has no id, one no text, one comes again in the second delivery with other words.
+    start, scored, score = dt.datetime(2024, 1, 1), [], po.score_sentiment
+    lexicon = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, score int")
+    monkeypatch.setattr(po, "score_sentiment", lambda posts, words: scored.append(posts.count()) or score(posts, words))
+
+    def labels(*rows):
+        spark.createDataFrame([(i, start, start, 1, text) for i, text in rows], streams.POST_SCHEMA).write.mode("append").parquet(str(tmp_path / "landing"))
+        out = streams.keyword_sentiment(spark, str(tmp_path / "landing"), str(tmp_path / "work"), lexicon)
+        assert out.schema == streams.SENTIMENT_ROW_SCHEMA
+        return {r.post_id: r.sentiment for r in out.collect()}
+
+    assert labels() == {}
+    first = {1: "Positive", None: "Negative"}
+    assert labels((1, "good India"), (None, "Bad. bad #india"), (2, "good Indiana"), (3, None), (4, "bad")) == first
+    assert labels((2, "bad India"), (5, "INDIA good good"), (None, "good India")) == first | {5: "Very Positive"}
+    assert sum(scored) == 3
+
+
 def test_late_copies_restarts_and_a_declared_end(spark):
     # Made-up feed: the later copy of a post comes first in its file, and another copy comes 11 hours later.
     base = dt.datetime(2024, 1, 1)
