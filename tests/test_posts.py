@@ -229,8 +229,8 @@ def test_state_rows_are_read_once_when_they_change(spark, tmp_path):
     assert state["customMetrics"]["rocksdbGetCount"] == 500
 
 
-@pytest.mark.parametrize("files_per_batch,batches", [(1000, 2), (1, None)])
-def test_the_end_of_the_input_is_declared_with_the_last_posts(spark, tmp_path, files_per_batch, batches):
+@pytest.mark.parametrize("files_per_batch,batches", [(1000, 3), (1, None)])
+def test_the_end_of_the_input_takes_one_pass_less_over_the_windows(spark, tmp_path, files_per_batch, batches):
     # Made-up feed of ten hours; its oldest posts come last, one has no text and one comes twice.
     start = dt.datetime(2024, 1, 1)
     for i, hours in enumerate([(9, 10), (5, 6), (0, 1)]):
